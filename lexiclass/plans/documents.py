@@ -14,6 +14,8 @@ from lexiclass.operators.corpus import corpus_from_table, require_labels
 from lexiclass.operators.evaluation import accuracy_row, confusion_counts
 from lexiclass.operators.scoring import predict
 from lexiclass.operators.training import fit
+from lexiclass.plans.files import classify_files, export_corpus_lines
+from lexiclass.session import work_dir
 from lexiclass.sources.tables import read_table
 
 
@@ -79,3 +81,19 @@ def classify_documents_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def classify_documents_toxic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict the two-class toxicity label of held-out documents."""
     return _classify_labelled(spark, base_dir, "toxic")
+
+
+def documents_lines_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export documents as line files, read them back and classify them.
+
+    Rows go to training files for ``doc_id % 5 <> 0`` and to test files
+    otherwise, as ``doc_id:lang,text``; the files then run through
+    :func:`lexiclass.plans.files.classify_files`.  Ids come back as strings.
+    """
+    folder = work_dir(spark, "documents-lines")
+    docs = read_table(spark, base_dir, "documents")
+    corpus = corpus_from_table(docs, "doc_id", "lang", "text").withColumn(
+        "label", F.coalesce(F.col("label"), F.lit(""))
+    )
+    export_corpus_lines(corpus, f"{folder}/train", f"{folder}/test", 5)
+    return classify_files(spark, f"{folder}/train", f"{folder}/test", f"{folder}/out")

@@ -15,6 +15,7 @@ from lexiclass.operators import corpus as C
 from lexiclass.operators import evaluation as E
 from lexiclass.operators import profiling as P
 from lexiclass.operators import scoring as S
+from lexiclass.operators import sketches as K
 from lexiclass.operators import training as T
 from lexiclass.sources.tables import test_lines, train_lines
 
@@ -277,3 +278,21 @@ def line_format_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct(P.digest("line")).alias("n_distinct"),
     )
+
+
+# Sketches -----------------------------------------------------------------------
+
+def approx_class_vocabulary_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.approx_class_vocabulary_sizes(train_records(spark, base_dir))
+
+
+def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.approx_top_words(train_records(spark, base_dir), 10)
+
+
+def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.approx_score_quantiles(predict(spark, base_dir))
+
+
+def sketched_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.sketched_word_counts(train_records(spark, base_dir))
