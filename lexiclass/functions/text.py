@@ -79,7 +79,8 @@ def malformed_reason(value: str | Column, require_id: bool) -> Column:
 
 def clean_table_text(text: str | Column) -> Column:
     """Text of a table row as a line would hold it: NULL as '' and CR, LF as spaces."""
-    return F.translate(F.coalesce(_col(text), F.lit("")), "\r\n", "  ")
+    t = F.coalesce(_col(text), F.lit(""))
+    return F.replace(F.replace(t, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
 def training_words(text: str | Column) -> Column:

@@ -13,9 +13,22 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table written as one large row group is read by a single task; text
+    work on it (tokenizing, exploding) would then run on one core.  Inputs
+    of many files already have enough partitions and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def train_lines(spark: SparkSession, base_dir: str) -> DataFrame:
