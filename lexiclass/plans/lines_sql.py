@@ -211,3 +211,86 @@ LEFT JOIN (
   SELECT doc_id, count(*) AS n_tokens,
          count_if(word NOT IN (SELECT word FROM terms)) AS n_oov
   FROM tokens GROUP BY doc_id) o USING (doc_id)"""
+
+_ALL = (TRAIN_RECORDS, TEST_RECORDS, MODEL, TOKENS, SCORES)
+
+READ_LINES_SQL = "SELECT value FROM train_lines"
+
+CLASSIFY_FILES_SQL = _with(*_ALL) + (
+    "SELECT b.doc_id, t.label, b.predicted, b.score FROM best b JOIN truth t USING (doc_id)"
+)
+
+EVALUATE_FILES_SQL = ACCURACY_SQL
+
+TRAIN_MODEL_FILES_SQL = FIT_SQL
+
+SCORE_WITH_SAVED_MODEL_SQL = PREDICT_SQL
+
+TOKEN_LIKELIHOODS_SQL = _with(TRAIN_RECORDS, TEST_RECORDS, MODEL) + """
+SELECT t.doc_id, (t.pos - 1)::INTEGER AS pos, t.word, c.label, coalesce(w.prob, c.unseen_prob) AS prob
+FROM (SELECT doc_id, unnest(toks) AS word, unnest(generate_series(1, len(toks))) AS pos
+      FROM (SELECT doc_id,
+                   CASE WHEN text <> '' AND rtrim(text, ' ') = '' THEN []::VARCHAR[]
+                        ELSE string_split(rtrim(text, ' '), ' ') END AS toks FROM test)) t
+CROSS JOIN classes c
+LEFT JOIN words w ON w.label = c.label AND w.word = t.word"""
+
+_RANKED = """,
+class_best AS (SELECT doc_id, label, max(score) AS score FROM scores GROUP BY doc_id, label),
+ranked AS (
+  SELECT doc_id, label, score,
+         row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 6) DESC, label DESC, score DESC) AS rank
+  FROM class_best)
+"""
+
+TOP_THREE_CLASSES_SQL = _with(*_ALL) + _RANKED + (
+    "SELECT doc_id, rank::INTEGER AS rank, label, score FROM ranked WHERE rank <= 3"
+)
+
+PREDICTION_MARGIN_SQL = _with(*_ALL) + _RANKED + """
+SELECT doc_id, max(CASE WHEN rank = 1 THEN label END) AS predicted,
+       max(CASE WHEN rank = 1 THEN score END) - max(CASE WHEN rank = 2 THEN score END) AS margin
+FROM ranked GROUP BY doc_id"""
+
+MISCLASSIFIED_DOCS_SQL = _with(*_ALL) + """
+SELECT b.doc_id, t.label, b.predicted, b.score,
+       (SELECT max(s.score) FROM scores s WHERE s.doc_id = b.doc_id AND s.label = t.label) AS true_score
+FROM best b JOIN truth t USING (doc_id) WHERE b.predicted <> t.label"""
+
+PER_CLASS_METRICS_SQL = _with(*_ALL) + """,
+rows AS (SELECT t.label, b.predicted FROM best b JOIN truth t USING (doc_id)),
+cls AS (SELECT label AS cls FROM rows UNION SELECT predicted FROM rows)
+SELECT label, tp, n_true, n_pred,
+       tp::DOUBLE / nullif(n_pred, 0) AS precision,
+       tp::DOUBLE / nullif(n_true, 0) AS recall,
+       2.0 * tp / (n_true + n_pred) AS f1
+FROM (
+  SELECT c.cls AS label,
+         (SELECT count(*) FROM rows r WHERE r.label = c.cls AND r.predicted = c.cls)::BIGINT AS tp,
+         (SELECT count(*) FROM rows r WHERE r.label = c.cls)::BIGINT AS n_true,
+         (SELECT count(*) FROM rows r WHERE r.predicted = c.cls)::BIGINT AS n_pred
+  FROM cls c)"""
+
+ACCURACY_BY_LENGTH_SQL = _with(*_ALL) + """,
+lengths AS (
+  SELECT doc_id, max(len(CASE WHEN text <> '' AND rtrim(text, ' ') = '' THEN []::VARCHAR[]
+                             ELSE string_split(rtrim(text, ' '), ' ') END)) AS n
+  FROM test_lines_distinct GROUP BY doc_id),
+banded AS (
+  SELECT CASE WHEN l.n < 10 THEN '0-9' WHEN l.n < 100 THEN '10-99' WHEN l.n < 1000 THEN '100-999'
+              ELSE '1000+' END AS band, b.predicted = t.label AS hit
+  FROM best b JOIN truth t USING (doc_id) JOIN lengths l USING (doc_id))
+SELECT band, count(*)::BIGINT AS n_total, count_if(hit)::BIGINT AS n_correct,
+       count_if(hit)::DOUBLE / count(*) AS accuracy
+FROM banded GROUP BY band"""
+
+INCREMENTAL_MODEL_UPDATE_SQL = """
+WITH """ + TRAIN_RECORDS.replace("train AS (", "line_train AS (") + """,
+batch_p AS (SELECT value, instr(value, ':') AS i, instr(value, ',') AS k FROM test_lines),
+batch AS (
+  SELECT CASE WHEN i > 0 THEN substr(value, 1, i - 1) END AS doc_id,
+         substr(value, i + 1, k - i - 1) AS label, substr(value, k + 1) AS text
+  FROM batch_p WHERE k > 0 AND NOT (i > 0 AND k < i)),
+train AS (SELECT doc_id, label, text FROM line_train
+          UNION ALL SELECT doc_id, label, text FROM batch WHERE label <> ''),""" + MODEL + """
+SELECT label, word, doc_freq, prob FROM words"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -14,14 +15,29 @@ TABLES = ["train_lines", "test_lines", "labelled_docs", "doc_stream", "label_fee
 def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET enable_progress_bar = false")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     return con.execute(sql).fetchdf()
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        if pd.isna(v):
+            return None
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        if v == v.normalize():
+            return v.date().isoformat()
+        return v.isoformat()
+    if isinstance(v, (datetime.datetime, datetime.date)):
+        if isinstance(v, datetime.datetime):
+            if v.tzinfo is not None:
+                v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+            return _norm(pd.Timestamp(v))
+        return v.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
