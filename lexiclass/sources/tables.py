@@ -7,6 +7,7 @@ filters reach the Parquet scan through Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -17,12 +18,14 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A table written as one large row group is read by a single task; text
-    work on it (tokenizing, exploding) would then run on one core.  Inputs
+    work on it (tokenizing, exploding) would then run on one core.  Rows are
+    hashed by their position in the scan, so copies of one line still land
+    on different cores, and no sort is needed as round-robin would.  Inputs
     of many files already have enough partitions and are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 
