@@ -15,8 +15,11 @@ classes x vocabulary and a frequent word joins once per line, not once per
 occurrence.
 
 A line is identified by ``(doc_id, text_key)``, where ``text_key`` is the
-MD5 digest of its text: lines sharing an id stay separate, identical lines
-collapse, and the text itself crosses the shuffle only once.
+MD5 digest of its text: lines sharing an id stay separate and identical
+lines collapse.  Copies are not removed before scoring, which would move
+every text through a shuffle; instead each copy contributes its terms and
+one base row per class, and the sum is divided by the number of base rows.
+Only tokens and 16-byte keys cross the shuffle, never the raw text.
 """
 
 from __future__ import annotations
@@ -37,13 +40,16 @@ def scoring_token_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def keyed_lines(records: DataFrame, keys: list[str] = ()) -> DataFrame:
+    """``(doc_id, text_key, text)`` for every record with an id, copies kept."""
+    return records.where(F.col("doc_id").isNotNull()).select(
+        *keys, "doc_id", F.unhex(F.md5(F.col("text"))).alias("text_key"), "text"
+    )
+
+
 def scoring_lines(records: DataFrame) -> DataFrame:
     """Distinct ``(doc_id, text)`` lines with an id, keyed by ``text_key``."""
-    return (
-        records.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.unhex(F.md5(F.col("text"))).alias("text_key"), "text")
-        .dropDuplicates(LINE_KEY)
-    )
+    return keyed_lines(records).dropDuplicates(LINE_KEY)
 
 
 def line_term_frequencies(lines: DataFrame) -> DataFrame:
@@ -60,41 +66,63 @@ def line_token_counts(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEY, F.size(scoring_tokens("text")).alias("n_tokens"))
 
 
-def _class_terms(model: Model) -> DataFrame:
+def _class_terms(model: Model, keys: list[str] = ()) -> DataFrame:
     return model.classes.select(
+        *keys,
         "label",
         F.log(F.col("prior")).alias("log_prior"),
         F.log(F.col("n_docs") + 2).alias("log_denom"),
     )
 
 
-def line_class_scores(lines: DataFrame, model: Model) -> DataFrame:
+def line_class_scores(lines: DataFrame, model: Model, keys: list[str] = ()) -> DataFrame:
     """``(doc_id, text_key, label, score)`` for every distinct line and class.
 
-    ``lines`` comes from :func:`scoring_lines`.  The lines x classes part is
-    a cross join with the class table, which the planner broadcasts when its
+    ``lines`` comes from :func:`keyed_lines` or :func:`scoring_lines`; copies
+    of a line are allowed and score once.  The lines x classes part is a
+    cross join with the class table, which the planner broadcasts when its
     measured size allows (adaptive execution re-checks it at run time).
+
+    With ``keys``, lines and model tables share key columns (one model per
+    key value, as in cross-validation) and each line meets only its own
+    key's model: the class side becomes an equi-join on the keys.
     """
-    base = line_token_counts(lines).crossJoin(_class_terms(model)).select(
-        *LINE_KEY, "label",
+    keys = list(keys)
+    sizes = line_token_counts_keyed(lines, keys)
+    classes = _class_terms(model, keys)
+    base = (sizes.join(classes, keys) if keys else sizes.crossJoin(classes)).select(
+        *keys, *LINE_KEY, "label",
         (F.col("log_prior") - F.col("n_tokens") * F.col("log_denom")).alias("part"),
+        F.lit(1).alias("copies"),
     )
-    seen = line_term_frequencies(lines).join(
-        model.words.select("word", "label", F.log(F.col("doc_freq") + 1).alias("log_num")),
-        "word",
-    ).select(*LINE_KEY, "label", (F.col("tf") * F.col("log_num")).alias("part"))
+    seen = line_term_frequencies_keyed(lines, keys).join(
+        model.words.select(*keys, "word", "label", F.log(F.col("doc_freq") + 1).alias("log_num")),
+        [*keys, "word"],
+    ).select(*keys, *LINE_KEY, "label", (F.col("tf") * F.col("log_num")).alias("part"),
+             F.lit(0).alias("copies"))
     return (
         base.unionByName(seen)
-        .groupBy(*LINE_KEY, "label")
-        .agg(F.sum("part").alias("score"))
+        .groupBy(*keys, *LINE_KEY, "label")
+        .agg((F.sum("part") / F.sum("copies")).alias("score"))
     )
 
 
+def line_term_frequencies_keyed(lines: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        lines.select(*keys, *LINE_KEY, F.explode(scoring_tokens("text")).alias("word"))
+        .groupBy(*keys, *LINE_KEY, "word")
+        .agg(F.count(F.lit(1)).alias("tf"))
+    )
+
+
+def line_token_counts_keyed(lines: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.select(*keys, *LINE_KEY, F.size(scoring_tokens("text")).alias("n_tokens"))
+
+
 def class_scores(records: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, text, label, score)`` for every distinct line and class."""
-    lines = scoring_lines(records)
-    scores = line_class_scores(lines, model)
-    return scores.join(lines, LINE_KEY).select("doc_id", "text", "label", "score")
+    scores = line_class_scores(keyed_lines(records), model)
+    return scores.join(scoring_lines(records), LINE_KEY).select("doc_id", "text", "label", "score")
 
 
 def _rank_key(score: str = "score", label: str = "label") -> F.Column:
@@ -114,7 +142,7 @@ def best_per_id(line_scores: DataFrame) -> DataFrame:
 
 def predict(records: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, predicted, score)``, one row per distinct id with a line."""
-    return best_per_id(line_class_scores(scoring_lines(records), model))
+    return best_per_id(line_class_scores(keyed_lines(records), model))
 
 
 def token_likelihoods(records: DataFrame, model: Model) -> DataFrame:
@@ -174,7 +202,7 @@ def posterior_probabilities(records: DataFrame, model: Model) -> DataFrame:
     normalised with a max-shifted softmax.
     """
     lines = scoring_lines(records)
-    scores = line_class_scores(lines, model)
+    scores = line_class_scores(keyed_lines(records), model)
     best = best_per_id(scores).select(
         "doc_id", "predicted", F.round("score", 6).alias("best_round")
     )

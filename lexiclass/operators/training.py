@@ -90,16 +90,29 @@ def likelihood_table(word_probs: DataFrame, unseen_probs: DataFrame) -> DataFram
     return word_probs.select("label", "word", "prob").unionByName(fallback)
 
 
-def model_from_counts(class_counts: DataFrame, word_counts: DataFrame) -> Model:
-    """The model from ``(label, n_docs)`` and ``(label, word, doc_freq)``."""
-    total = class_counts.select(F.sum("n_docs")).scalar()
-    classes = class_counts.select(
+def model_from_counts(class_counts: DataFrame, word_counts: DataFrame, keys: list[str] = ()) -> Model:
+    """The model from ``(label, n_docs)`` and ``(label, word, doc_freq)``.
+
+    With ``keys``, the tables hold one model per key value (for example a
+    cross-validation fold) and priors are taken within each key.
+    """
+    keys = list(keys)
+    if keys:
+        totals = class_counts.groupBy(*keys).agg(F.sum("n_docs").alias("total"))
+        with_total = class_counts.join(totals, keys)
+        total = F.col("total")
+    else:
+        with_total = class_counts
+        total = class_counts.select(F.sum("n_docs")).scalar()
+    classes = with_total.select(
+        *keys,
         "label",
         "n_docs",
         (F.col("n_docs") / total).alias("prior"),
         (F.lit(1.0) / (F.col("n_docs") + 2)).alias("unseen_prob"),
     )
-    words = word_counts.join(class_counts.select("label", "n_docs"), "label").select(
+    words = word_counts.join(class_counts.select(*keys, "label", "n_docs"), [*keys, "label"]).select(
+        *keys,
         "label",
         "word",
         "doc_freq",

@@ -102,7 +102,7 @@ def predict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _line_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = S.scoring_lines(test_records(spark, base_dir))
+    lines = S.keyed_lines(test_records(spark, base_dir))
     return S.line_class_scores(lines, trained_model(spark, base_dir))
 
 
@@ -156,7 +156,7 @@ def misclassified_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wrong predictions with the best score the true class reached."""
     records = test_records(spark, base_dir)
     model = trained_model(spark, base_dir)
-    scores = S.line_class_scores(S.scoring_lines(records), model)
+    scores = S.line_class_scores(S.keyed_lines(records), model)
     rows = E.labelled_predictions(S.best_per_id(scores), C.true_labels(records))
     true_scores = S.class_best_scores(scores).withColumnRenamed("score", "true_score")
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.functions.text import clean_table_text
+from lexiclass.functions.text import clean_table_text, training_words
 from lexiclass.operators import corpus as C
 from lexiclass.operators import evaluation as E
 from lexiclass.operators import scoring as S
@@ -80,18 +80,40 @@ def fold_of(doc_id: str = "doc_id", n_folds: int = N_FOLDS) -> F.Column:
 
 
 def cross_validate(records: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
-    """``(fold, n_total, n_correct, accuracy)``: train on the other folds, test on one."""
-    with_fold = records.where(F.col("doc_id").isNotNull()).withColumn("fold", fold_of("doc_id", n_folds))
-    results = None
-    for fold in range(n_folds):
-        train = with_fold.where(F.col("fold") != fold)
-        test = with_fold.where(F.col("fold") == fold)
-        preds = S.predict(test, T.fit(train))
-        acc = E.accuracy(preds, C.true_labels(test)).select(
-            F.lit(fold).alias("fold"), "n_total", "n_correct", "accuracy"
-        )
-        results = acc if results is None else results.unionByName(acc)
-    return results
+    """``(fold, n_total, n_correct, accuracy)``: train on the other folds, test on one.
+
+    All fold models come from one pass: counts are taken per fold, and the
+    model that holds fold ``f`` out is the total minus fold ``f``'s counts.
+    Each line is then scored only against the model of its own fold, with
+    ``fold`` as an extra join key, so the training data is read once.
+    """
+    rows = records.where(F.col("doc_id").isNotNull()).withColumn("fold", fold_of("doc_id", n_folds))
+    folds = F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("fold")
+    fold_classes = rows.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n_in"))
+    terms = rows.select("fold", "label", F.explode(training_words("text")).alias("word"))
+    fold_words = terms.groupBy("fold", "label", "word").agg(F.count(F.lit(1)).alias("df_in"))
+    all_classes = fold_classes.groupBy("label").agg(F.sum("n_in").alias("n_all"))
+    all_words = fold_words.groupBy("label", "word").agg(F.sum("df_in").alias("df_all"))
+    held_classes = (
+        all_classes.select("label", "n_all", folds)
+        .join(fold_classes, ["fold", "label"], "left")
+        .select("fold", "label", (F.col("n_all") - F.coalesce("n_in", F.lit(0))).alias("n_docs"))
+        .where(F.col("n_docs") > 0)
+    )
+    held_words = (
+        all_words.select("label", "word", "df_all", folds)
+        .join(fold_words, ["fold", "label", "word"], "left")
+        .select("fold", "label", "word", (F.col("df_all") - F.coalesce("df_in", F.lit(0))).alias("doc_freq"))
+        .where(F.col("doc_freq") > 0)
+    )
+    model = T.model_from_counts(held_classes, held_words, keys=["fold"])
+    scores = S.line_class_scores(S.keyed_lines(rows, ["fold"]), model, keys=["fold"])
+    preds = S.best_per_id(scores.drop("fold")).withColumn("fold", fold_of("doc_id", n_folds))
+    truth = C.true_labels(rows)
+    hit = F.coalesce(F.col("predicted") == F.col("label"), F.lit(False))
+    return preds.join(truth, "doc_id", "left").groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n_total"), F.count_if(hit).cast("bigint").alias("n_correct")
+    ).select("fold", "n_total", "n_correct", (F.col("n_correct") / F.col("n_total")).alias("accuracy"))
 
 
 def cross_validate_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:

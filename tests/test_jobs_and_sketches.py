@@ -165,3 +165,19 @@ def test_documents_round_trip_matches_table_route(spark, data_root):
         F.col("doc_id").cast("bigint"), "predicted", F.round("score", 8).alias("score"))
     table = D.classify_documents_by_lang(spark, base).select("doc_id", "predicted", F.round("score", 8).alias("score"))
     assert files.exceptAll(table).count() == 0 and table.exceptAll(files).count() == 0
+
+
+def test_cross_validation_equals_one_model_per_fold(spark, data_root):
+    from lexiclass.operators import evaluation as E
+    from lexiclass.operators import scoring as S
+    from lexiclass.plans.model_updates import cross_validate, fold_of
+
+    for folder in ("sf0.01", "odd"):
+        records = L.train_records(spark, os.path.join(data_root, folder)).where(F.col("doc_id").isNotNull())
+        fast = {r.fold: (r.n_total, r.n_correct) for r in cross_validate(records).collect()}
+        with_fold = records.withColumn("fold", fold_of("doc_id"))
+        for fold in range(5):
+            train = with_fold.where(F.col("fold") != fold)
+            test = with_fold.where(F.col("fold") == fold)
+            acc = E.accuracy(S.predict(test, T.fit(train)), C.true_labels(test)).first()
+            assert fast[fold] == (acc.n_total, acc.n_correct)
