@@ -294,3 +294,13 @@ batch AS (
 train AS (SELECT doc_id, label, text FROM line_train
           UNION ALL SELECT doc_id, label, text FROM batch WHERE label <> ''),""" + MODEL + """
 SELECT label, word, doc_freq, prob FROM words"""
+
+POSTERIOR_PROBABILITIES_SQL = _with(*_ALL) + """,
+chosen AS (
+  SELECT s.doc_id, max(s.text) AS text
+  FROM scores s JOIN best b ON s.doc_id = b.doc_id AND s.label = b.predicted
+                            AND round(s.score, 6) = round(b.score, 6)
+  GROUP BY s.doc_id),
+picked AS (SELECT s.doc_id, s.label, s.score FROM scores s JOIN chosen c ON s.doc_id = c.doc_id AND s.text = c.text)
+SELECT doc_id, label, e / sum(e) OVER (PARTITION BY doc_id) AS posterior
+FROM (SELECT doc_id, label, exp(score - max(score) OVER (PARTITION BY doc_id)) AS e FROM picked)"""

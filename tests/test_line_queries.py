@@ -37,6 +37,7 @@ CASES = [
     ("corpus_class_profile", SQL.CORPUS_CLASS_PROFILE_SQL),
     ("line_format_report", SQL.LINE_FORMAT_REPORT_SQL),
     ("oov_token_rates", SQL.OOV_TOKEN_RATES_SQL),
+    ("posterior_probabilities", SQL.POSTERIOR_PROBABILITIES_SQL),
 ]
 
 
