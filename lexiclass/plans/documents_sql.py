@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the documents-table classifiers.
+"""Expected-result SQL (DuckDB dialect) for the documents-table classifiers.
 
 The literal per-token formula over a view named ``documents``; it relies on
 ids being unique, as the table promises.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the line-table queries.
+"""Expected-result SQL (DuckDB dialect) for the line-table queries.
 
 Each constant states, over views named ``train_lines`` and ``test_lines``,
 what the query of the same name in :mod:`lexiclass.plans.lines` returns,

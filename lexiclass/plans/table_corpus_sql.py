@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the revision-log and feedback queries.
+"""Expected-result SQL (DuckDB dialect) for the revision-log and feedback queries.
 
 Views: ``labelled_docs``, ``label_feedback``, ``doc_stream``, ``train_lines``
 and ``test_lines``; the session time zone is UTC.

@@ -1,4 +1,4 @@
-"""Classifiers over the documents table against their reference SQL."""
+"""Classifiers over the documents table against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, name, query, sql):
+def test_matches_expected_sql(spark, data_root, name, query, sql):
     base = os.path.join(data_root, "sf0.01")
     compare(query(spark, base), base, sql)
 

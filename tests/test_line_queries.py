@@ -1,4 +1,4 @@
-"""Line-table queries against their reference SQL, on the sf0.01 and odd tables."""
+"""Line-table queries against their expected-result SQL, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, sql):
+def test_matches_expected_sql(spark, data_root, folder, name, sql):
     base = os.path.join(data_root, folder)
     compare(getattr(Q, name)(spark, base), base, sql)
 

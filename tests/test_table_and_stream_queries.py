@@ -1,4 +1,4 @@
-"""Revision-log, feedback and streaming queries against their reference SQL."""
+"""Revision-log, feedback and streaming queries against their expected-result SQL."""
 
 from __future__ import annotations
 
