@@ -304,3 +304,21 @@ chosen AS (
 picked AS (SELECT s.doc_id, s.label, s.score FROM scores s JOIN chosen c ON s.doc_id = c.doc_id AND s.text = c.text)
 SELECT doc_id, label, e / sum(e) OVER (PARTITION BY doc_id) AS posterior
 FROM (SELECT doc_id, label, exp(score - max(score) OVER (PARTITION BY doc_id)) AS e FROM picked)"""
+
+MACRO_METRICS_SQL = _with(*_ALL) + """,
+rows AS (SELECT t.label, b.predicted FROM best b JOIN truth t USING (doc_id)),
+cls AS (SELECT label AS cls FROM rows UNION SELECT predicted FROM rows),
+counts AS (
+  SELECT c.cls,
+         (SELECT count(*) FROM rows r WHERE r.label = c.cls AND r.predicted = c.cls) AS tp,
+         (SELECT count(*) FROM rows r WHERE r.label = c.cls) AS n_true,
+         (SELECT count(*) FROM rows r WHERE r.predicted = c.cls) AS n_pred
+  FROM cls c),
+per_class AS (
+  SELECT tp::DOUBLE / nullif(n_pred, 0) AS precision, tp::DOUBLE / nullif(n_true, 0) AS recall,
+         2.0 * tp / (n_true + n_pred) AS f1
+  FROM counts)
+SELECT count(*)::BIGINT AS n_classes, avg(precision) AS macro_precision, avg(recall) AS macro_recall,
+       avg(f1) AS macro_f1,
+       (SELECT count_if(predicted = label)::DOUBLE / nullif(count(*), 0) FROM rows) AS accuracy
+FROM per_class"""

@@ -181,3 +181,20 @@ def test_cross_validation_equals_one_model_per_fold(spark, data_root):
             test = with_fold.where(F.col("fold") == fold)
             acc = E.accuracy(S.predict(test, T.fit(train)), C.true_labels(test)).first()
             assert fast[fold] == (acc.n_total, acc.n_correct)
+
+
+def test_quarantine_keeps_every_line(spark, data_root):
+    from tests.oracle import compare
+    from lexiclass.plans import lines_sql as LS
+
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        train, test = work_dir(spark, "train"), work_dir(spark, "test")
+        write_lines(read_table(spark, base, "train_lines"), train)
+        write_lines(read_table(spark, base, "test_lines"), test)
+        out = work_dir(spark, "quarantine")
+        quarantine = J.quarantine_lines(spark, train, test, out)
+        compare(quarantine, base, LS.QUARANTINE_MALFORMED_LINES_SQL)
+        corpus = commit_log.read_snapshot(spark, out, "corpus")
+        total = read_table(spark, base, "train_lines").count() + read_table(spark, base, "test_lines").count()
+        assert corpus.count() + quarantine.count() == total

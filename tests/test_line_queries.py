@@ -38,6 +38,7 @@ CASES = [
     ("line_format_report", SQL.LINE_FORMAT_REPORT_SQL),
     ("oov_token_rates", SQL.OOV_TOKEN_RATES_SQL),
     ("posterior_probabilities", SQL.POSTERIOR_PROBABILITIES_SQL),
+    ("macro_metrics", SQL.MACRO_METRICS_SQL),
 ]
 
 
