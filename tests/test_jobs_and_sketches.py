@@ -198,3 +198,24 @@ def test_quarantine_keeps_every_line(spark, data_root):
         corpus = commit_log.read_snapshot(spark, out, "corpus")
         total = read_table(spark, base, "train_lines").count() + read_table(spark, base, "test_lines").count()
         assert corpus.count() + quarantine.count() == total
+
+
+def test_approx_top_words_are_near_the_top(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        records = L.train_records(spark, os.path.join(data_root, folder))
+        n_docs = {r.label: r.n_docs for r in T.class_doc_counts(records).collect()}
+        by_class = {}
+        for r in T.class_word_doc_counts(records).collect():
+            by_class.setdefault(r.label, {})[r.word] = r.doc_freq
+        returned = {}
+        for r in K.approx_top_words(records).collect():
+            returned.setdefault(r.label, set()).add(r.word)
+        for label, words in by_class.items():
+            got = returned.get(label, set())
+            if len(words) < 10:
+                assert got == set(words)
+                continue
+            assert len(got) == 10
+            tenth = sorted(words.values(), reverse=True)[9]
+            for word in got:
+                assert words[word] >= tenth - 0.002 * n_docs[label] - 2
