@@ -219,3 +219,23 @@ def test_approx_top_words_are_near_the_top(spark, data_root):
             tenth = sorted(words.values(), reverse=True)[9]
             for word in got:
                 assert words[word] >= tenth - 0.002 * n_docs[label] - 2
+
+
+def test_live_model_in_one_batch_equals_retrained_model(spark, data_root):
+    from lexiclass.functions.text import clean_table_text
+    from lexiclass.operators import scoring as S
+    from lexiclass.plans import streams as ST
+    from lexiclass.plans.model_updates import feedback_corpus
+
+    base = os.path.join(data_root, "odd")
+    live = ST.stream_classify_live_model(spark, base).select(
+        "doc_id", "predicted", F.round("score", 8).alias("score"))
+    messages = read_table(spark, base, "doc_stream")
+    extra = feedback_corpus(messages, read_table(spark, base, "label_feedback"))
+    model = T.fit(L.train_records(spark, base).select("doc_id", "label", "text").unionByName(
+        extra.select(F.col("doc_id").cast("string").alias("doc_id"), "label", "text")))
+    first = messages.groupBy("doc_id").agg(F.min_by("text", "received_at").alias("text"))
+    expected = S.predict(first.select("doc_id", clean_table_text("text").alias("text")), model).select(
+        "doc_id", "predicted", F.round("score", 8).alias("score"))
+    assert live.count() == expected.count()
+    assert live.exceptAll(expected).count() == 0
