@@ -239,3 +239,18 @@ def test_live_model_in_one_batch_equals_retrained_model(spark, data_root):
         "doc_id", "predicted", F.round("score", 8).alias("score"))
     assert live.count() == expected.count()
     assert live.exceptAll(expected).count() == 0
+
+
+def test_upsert_job_applies_batches_in_any_order_once(spark, base):
+    from lexiclass.plans.table_corpus import upsert_revisions
+
+    log = read_table(spark, base, "labelled_docs")
+    march = log.where(F.month("revised_at") == 3)
+    later = log.where(F.month("revised_at") != 3)
+    whole = current_state(log)
+    for first, second in ((march, later), (later, march)):
+        table = work_dir(spark, "current")
+        upsert_revisions(spark, table, first)
+        upsert_revisions(spark, table, second)
+        result = upsert_revisions(spark, table, second)
+        assert result.exceptAll(whole).count() == 0 and whole.exceptAll(result).count() == 0
