@@ -254,3 +254,24 @@ def test_upsert_job_applies_batches_in_any_order_once(spark, base):
         upsert_revisions(spark, table, second)
         result = upsert_revisions(spark, table, second)
         assert result.exceptAll(whole).count() == 0 and whole.exceptAll(result).count() == 0
+
+
+def test_classifying_stream_restart_emits_each_id_once(spark, base):
+    from lexiclass.plans.streams import _line_model
+
+    source = work_dir(spark, "arrivals")
+    messages = read_table(spark, base, "doc_stream")
+    parts = messages.randomSplit([1.0, 1.0], seed=11)
+    parts[0].coalesce(1).write.parquet(source)
+    model, out, checkpoint = _line_model(spark, base), work_dir(spark, "out"), work_dir(spark, "checkpoint")
+    SJ.classify_messages(spark, read_stream(spark, source), model, out, checkpoint)
+    parts[1].coalesce(1).write.mode("append").parquet(source)
+    for _ in range(2):
+        SJ.classify_messages(spark, read_stream(spark, source), model, out, checkpoint)
+    rows = commit_log.read_log(spark, out, "predictions")
+    n_ids = messages.select("doc_id").distinct().count()
+    assert rows.count() == rows.select("doc_id").distinct().count() == n_ids
+    hourly = SJ.summed(spark, out, "hourly", ["window_start", "predicted"]).agg(F.sum("n_docs")).first()[0]
+    in_window = rows.where(F.col("sent_at").isNotNull() & (
+        F.unix_micros("first_received_at") - F.unix_micros("sent_at") <= SJ.LATE_LIMIT_US)).count()
+    assert hourly == in_window
