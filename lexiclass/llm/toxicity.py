@@ -22,7 +22,7 @@ from lexiclass.llm.common import labelled_sample, slices
 
 SENTENCE = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
-BITS = 18
+BITS = 20
 # Lengths of the word beginnings that are features beside the whole word.
 PREFIXES = (4, 5, 6)
 CACHED_WORDS = 400_000
@@ -65,8 +65,15 @@ class SentenceModel:
         return float(-np.expm1(np.log1p(-np.minimum(p, 1 - 1e-12)).sum())), int(p.argmax())
 
 
-def fit(texts: list[str], labels: list[int], epochs: int = 8, rate: float = 0.3, batch: int = 64) -> SentenceModel:
-    """Fit sentence weights from document labels by AdaGrad on the noisy-or likelihood."""
+def fit(
+    texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0.2, batch: int = 64, support: int = 5,
+    decay: float = 1e-3, lift: float = 3.0,
+) -> SentenceModel:
+    """Fit sentence weights from document labels by AdaGrad on the noisy-or likelihood.
+
+    A feature counts only if ``support`` toxic documents or more share it, ``lift``
+    times as often as clean ones do; others could only explain single documents.
+    """
     known: dict[str, list[int]] = {}
     docs = []
     for text in texts:
@@ -82,6 +89,11 @@ def fit(texts: list[str], labels: list[int], epochs: int = 8, rate: float = 0.3,
                 sizes.append(len(row))
         docs.append((np.array(features, np.int64), np.array(sizes, np.int64)))
     y = np.array(labels, float)
+    shared = np.zeros((2, 1 << BITS))
+    for label, (features, _) in zip(labels, docs):
+        shared[int(label), np.unique(features)] += 1
+    toxic = max(1, sum(labels))
+    free = (shared[1] >= support) & (shared[1] / toxic >= lift * (shared[0] + 1) / (len(labels) - toxic + 1))
     usable = np.array([i for i, (_, sizes) in enumerate(docs) if len(sizes)], np.int64)
     weights, seen, bias = np.zeros(1 << BITS), np.full(1 << BITS, 1e-2), -4.0
     order = np.random.default_rng(7)
@@ -100,8 +112,9 @@ def fit(texts: list[str], labels: list[int], epochs: int = 8, rate: float = 0.3,
             # d loss / d z: p for a clean document, -p (1 - P) / P for a toxic one.
             blame = np.where(y[chosen] > 0, -(1 - whole) / np.maximum(whole, 1e-9), 1.0)
             step = p * np.repeat(blame, sentences)
-            touched, where = np.unique(features, return_inverse=True)
-            gradient = np.bincount(where, np.repeat(step, sizes)) + 1e-4 * weights[touched]
+            kept = free[features]
+            touched, where = np.unique(features[kept], return_inverse=True)
+            gradient = np.bincount(where, np.repeat(step, sizes)[kept], len(touched)) + decay * weights[touched]
             seen[touched] += gradient**2
             weights[touched] -= rate * gradient / np.sqrt(seen[touched])
             bias -= 0.002 * float(np.clip(step.sum(), -5, 5))
