@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.llm import decontamination, quality, toxicity
+from lexiclass.llm import decontamination, packing, quality, token_files, toxicity
 from lexiclass.llm.common import fold, read_table
+from lexiclass.session import work_dir
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,3 +48,21 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every document's ids lie in training sequences of 1024 ids."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(read_table(spark, sf_dir, "documents"), path, length=1024, end=0)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_file_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Write every document's ids to seekable files, then list what the files hold."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = work_dir(spark, "token-files")
+    token_files.write_documents(read_table(spark, sf_dir, "documents"), path, folder, end=2)
+    found = token_files.read_documents(spark, folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
