@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.llm import decontamination, packing, quality, token_files, toxicity
+from lexiclass.llm import decontamination, jaccard, packing, quality, token_files, toxicity
 from lexiclass.llm.common import fold, read_table
 from lexiclass.session import work_dir
 
@@ -66,3 +66,8 @@ def token_file_documents(spark: SparkSession, sf_dir: str, tokenizers: str | Non
     token_files.write_documents(read_table(spark, sf_dir, "documents"), path, folder, end=2)
     found = token_files.read_documents(spark, folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class and link count of every document at a five-word shingle similarity of 0.8."""
+    return jaccard.similar_documents(read_table(spark, sf_dir, "documents"))
