@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.llm import decontamination, jaccard, packing, quality, token_files, toxicity
+from lexiclass.llm import decontamination, jaccard, packing, quality, repeats, token_files, toxicity
 from lexiclass.llm.common import fold, read_table
 from lexiclass.session import work_dir
 
@@ -71,3 +71,16 @@ def token_file_documents(spark: SparkSession, sf_dir: str, tokenizers: str | Non
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class and link count of every document at a five-word shingle similarity of 0.8."""
     return jaccard.similar_documents(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once strings of 200 bytes that occur elsewhere are gone."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.remove_repeats(docs, length=200).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("repeat_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
