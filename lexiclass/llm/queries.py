@@ -76,11 +76,10 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document once strings of 200 bytes that occur elsewhere are gone."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return repeats.remove_repeats(docs, length=200).select(
         "doc_id",
-        size.alias("n_bytes"),
-        (size - F.octet_length("kept")).alias("n_removed"),
-        F.size("repeat_spans").cast("long").alias("n_spans"),
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.coalesce(F.array_size("repeat_spans"), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -28,155 +29,135 @@ from lexiclass.session import work_dir
 ANCHOR = 32
 TILE = 8_000
 ARRAY_BYTES = 4 << 20
-SEPARATOR = b"\xff"
 
 
-def sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
-    """``pick`` over each window of ``width`` values, from block-wise running results."""
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of each window of ``width`` values, from block-wise running minima."""
     size = -(-(len(values) + width) // width) * width
-    blocks = np.full(size, fill, values.dtype)
+    blocks = np.full(size, np.iinfo(values.dtype).max, values.dtype)
     blocks[: len(values)] = values
     blocks = blocks.reshape(-1, width)
-    ahead = pick.accumulate(blocks, axis=1).ravel()
-    behind = pick.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return pick(behind[: len(values)], ahead[width - 1 : width - 1 + len(values)])
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()[width - 1 : width - 1 + len(values)]
+    return np.minimum(np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()[: len(values)], ahead)
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Text number, position, hash and hash of the surroundings of every anchor."""
+    """The strings of ``length`` bytes, gathered by the anchor that each of them chooses.
+
+    Neighbouring strings choose the same anchor, the first of the smallest hashes inside
+    them, and so share one row: text number, first byte and end of the stretch that they
+    cover, hash of the anchor, hash of the stretch.
+    """
     raw = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(text) for text in texts], np.int64)
     ends = np.cumsum(sizes)
     if not len(raw) or sizes.max() < length:
-        return (np.zeros(0, np.int64),) * 4
-    width = length - ANCHOR + 1
+        return (np.zeros(0, np.int64),) * 5
     up, down = POWERS.get(len(raw) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(MIX[raw] * up[:-1], dtype=np.uint64)])
     n = len(raw) - ANCHOR + 1
-    order = ((sums[ANCHOR:] - sums[:n]) * down[:n] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
-    order = np.maximum(order, 1)
-    least = sliding(order, width, np.minimum, 2**32 - 1)
-    # Strings that would run past the end of their text choose nothing.
+    order = (sums[ANCHOR:] - sums[:n]) * down[:n] * np.uint64(0xD6E8FEB86659FD93)
+    order &= np.uint64(0xFFFFFFFF00000000)
+    order |= np.arange(n, dtype=np.uint64)
+    chosen = (smallest(order, length - ANCHOR + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    whole = np.ones(n, bool)
     for end, size in zip(ends.tolist(), sizes.tolist()):
-        least[max(end - size, end - length + 1) : end] = 0
-    # The largest choice among the strings that hold a position is its own value if one chose it.
-    most = sliding(least[::-1], width, np.maximum, 0)[::-1]
-    at = np.flatnonzero(most == order)
-    text = np.searchsorted(ends, at, "right")
+        whole[max(end - size, end - length + 1) : end] = False
+    at = np.flatnonzero(whole)
+    chosen = chosen[at]
+    turn = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (at[1:] != at[:-1] + 1)]))
+    start, anchor = at[turn], chosen[turn]
+    end = at[np.append(turn[1:], len(at)) - 1] + length
+    text = np.searchsorted(ends, start, "right")
     first = ends[text] - sizes[text]
-    a, b = np.maximum(first, at - (length - ANCHOR)), np.minimum(ends[text], at + length)
-    key = (sums[at + ANCHOR] - sums[at]) * down[at]
-    around = (sums[b] - sums[a]) * down[a]
-    around ^= (at - a).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (b - a).astype(np.uint64)
-    return text, at - first, key.view(np.int64), around.view(np.int64)
+    key = (sums[anchor + ANCHOR] - sums[anchor]) * down[anchor]
+    around = (sums[end] - sums[start]) * down[start]
+    around ^= (anchor - start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (end - start).astype(np.uint64)
+    return text, start - first, end - first, key.view(np.int64), around.view(np.int64)
 
 
-def suffix_array(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes in the order of their first ``depth`` bytes, and common prefixes of neighbours.
+def maximal_repeats(suffixes: list[tuple[bytes, int, int]], length: int) -> Iterator[tuple[int, list[int]]]:
+    """Maximal repeats among suffixes that agree on their first ``length`` bytes.
 
-    The second array has the length shared with the suffix before, exact from 64 bytes
-    up to ``depth`` and 0 where it is below 64.
+    A suffix is its further bytes, the byte before it and its number.  In sorted order,
+    a stack holds the open intervals of the common prefix lengths of neighbours.  An
+    interval is maximal, and given out as its size and the numbers of all its
+    occurrences, if different bytes come before them.
     """
-    n = len(data)
-    raw = np.frombuffer(data + bytes(16 + depth), np.uint8)
-    eight = np.zeros(n + depth + 8, np.uint64)
-    for i in range(8):
-        eight = (eight << np.uint64(8)) | raw[i : i + len(eight)]
-    order = np.argsort(eight[:n], kind="stable")
-    rank = np.zeros(n + depth, np.int64)
-    fresh = np.concatenate([[True], eight[order[1:]] != eight[order[:-1]]])
-    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n), 0)) + 1
-    near, known = None, 8
-    while known < depth:
-        if known == 64:
-            near = ~fresh
-        open_ = np.flatnonzero(~(fresh & np.concatenate([fresh[1:], [True]])))
-        if not len(open_):
-            break
-        suffixes = order[open_]
-        key = rank[suffixes] * (n + 2) + rank[suffixes + known]
-        to = np.argsort(key, kind="stable")
-        key, suffixes = key[to], suffixes[to]
-        order[open_] = suffixes
-        fresh = fresh.copy()
-        fresh[open_] = np.concatenate([[True], key[1:] != key[:-1]])
-        rank[suffixes] = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))[open_] + 1
-        known *= 2
-    shared = np.zeros(n, np.int64)
-    pair = np.flatnonzero(near if near is not None else np.zeros(n, bool))
-    a, b, same = order[pair], order[pair - 1], np.full(len(pair), 64)
-    live = np.arange(len(pair))
-    while len(live):
-        x = eight[a[live] + same[live]] ^ eight[b[live] + same[live]]
-        equal = x == 0
-        for bits in range(8, 65, 8):
-            same[live] += (x >> np.uint64(64 - bits)) == 0
-        live = live[equal & (same[live] < depth)]
-    shared[pair] = np.minimum(same, depth)
-    return order, shared
-
-
-def maximal_repeats(
-    order: np.ndarray, shared: np.ndarray, before: np.ndarray, place: np.ndarray, length: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Maximal repeats of ``length`` bytes or more: their size and all their occurrences.
-
-    ``before`` holds the byte before each position, negative and unique where nothing
-    comes before; ``place`` tells where a position lies in the corpus, since the
-    same bytes may have been fetched twice.  A stack holds the open intervals of the
-    common prefix array; an interval is maximal if its occurrences follow different bytes.
-    """
-    high = shared >= length
-    starts = np.flatnonzero(high & ~np.concatenate([[False], high[:-1]])) - 1
-    ends = np.flatnonzero(high & ~np.concatenate([high[1:], [False]])) + 1
-    if not len(starts):
-        return
-    cuts = np.stack([starts, ends], 1).ravel()
-    varied = lambda values: (lambda v: np.minimum.reduceat(v, cuts)[::2] != np.maximum.reduceat(v, cuts)[::2])(
-        np.append(values[order], values[order[-1]])
-    )
-    # An interval without variety has none inside it either.
-    for start, end in zip(*(x[varied(before) & varied(place)].tolist() for x in (starts, ends))):
-        stack: list[tuple[int, int]] = []
-        for i in range(start + 1, end + 1):
-            size = int(shared[i]) if i < end else 0
-            left = i - 1
-            while stack and stack[-1][0] > size:
-                held, left = stack.pop()
-                found = order[left:i]
-                if np.ptp(before[found]) and np.ptp(place[found]):
-                    yield held, found
-            if size and (not stack or stack[-1][0] < size):
-                stack.append((size, left))
+    suffixes.sort()
+    stack: list[tuple[int, int]] = []
+    for i in range(1, len(suffixes) + 1):
+        size = 0
+        if i < len(suffixes):
+            a, b = suffixes[i - 1][0], suffixes[i][0]
+            least = min(len(a), len(b))
+            differ = int.from_bytes(a[:least]) ^ int.from_bytes(b[:least])
+            size = length + least - (differ.bit_length() + 7) // 8
+        left = i - 1
+        while stack and stack[-1][0] > size:
+            held, left = stack.pop()
+            found = suffixes[left:i]
+            if any(f[1] != found[0][1] for f in found):
+                yield held, [f[2] for f in found]
+        if size and (not stack or stack[-1][0] < size):
+            stack.append((size, left))
 
 
 def covered(contexts: list[tuple[int, int, bytes]], length: int) -> list[list[tuple[int, int]]]:
-    """The parts of each context, given as text id, first byte and bytes, that occur elsewhere too."""
-    data = SEPARATOR.join(c[2] for c in contexts) + SEPARATOR
-    firsts = np.cumsum([0, *(len(c[2]) + 1 for c in contexts)])
-    depth = -(-max(len(c[2]) for c in contexts) // 8) * 8
-    order, shared = suffix_array(data, depth)
-    owner = np.repeat(np.arange(len(contexts)), np.diff(firsts))
-    left = firsts[1:][owner] - 1 - np.arange(len(data))
-    shared = np.minimum(shared, left[order])
-    before = np.concatenate([[-1], np.frombuffer(data, np.uint8)[:-1].astype(np.int64)])
-    before[firsts[:-1]] = -1 - np.arange(len(contexts))
-    texts = {t: i for i, t in enumerate(dict.fromkeys(c[0] for c in contexts))}
-    base = np.array([(texts[c[0]] << 40) + c[1] for c in contexts]) - firsts[:-1]
-    place = base[owner] + np.arange(len(data))
+    """The parts of each context, given as text id, first byte and bytes, that occur elsewhere too.
+
+    The suffixes are ordered by their first ``length`` bytes, of which only equality
+    matters; those that stand alone, or all follow the same byte, drop out before
+    the rest is sorted in full.  Contexts must not share a starting point.
+    """
+    data = b"".join(c[2] for c in contexts)
+    sizes = np.array([len(c[2]) for c in contexts], np.int64)
+    ends = np.cumsum(sizes)
+    firsts = ends - sizes
+    raw = np.frombuffer(data, np.uint8)
+    whole = np.ones(len(raw), bool)
+    for end in ends.tolist():
+        whole[end - length + 1 : end] = False
+    at = np.flatnonzero(whole)
+    up, down = POWERS.get(len(raw) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(MIX[raw] * up[:-1], dtype=np.uint64)])
+    prefix = (sums[at + length] - sums[at]) * down[at]
+    order = np.argsort(prefix)
+    prefix, at = prefix[order], at[order]
+    before = np.concatenate([[0], raw[:-1].astype(np.int64)])
+    # Nothing that could be compared comes before a context.
+    before[firsts] = -1 - np.arange(len(contexts))
+    cuts = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
+    varied = np.minimum.reduceat(before[at], cuts) != np.maximum.reduceat(before[at], cuts)
     marks = np.zeros(len(data) + 1, np.int64)
-    for size, found in maximal_repeats(order, shared, before, place, length):
-        np.add.at(marks, found, 1)
-        np.add.at(marks, found + size, -1)
-    inside = np.concatenate([[0], (np.cumsum(marks) > 0).astype(np.int8)])
-    turns = np.flatnonzero(np.diff(inside))
+    stops = np.append(cuts[1:], len(at))
+    for a, b in zip(cuts[varied].tolist(), stops[varied].tolist()):
+        found = at[a:b]
+        limits = ends[np.searchsorted(ends, found, "right")].tolist()
+        rows = [(data[i + length : end], c, i) for i, end, c in zip(found.tolist(), limits, before[found].tolist())]
+        for size, places in maximal_repeats(rows, length):
+            for i in places:
+                marks[i] += 1
+                marks[i + size] -= 1
+    inside = np.cumsum(marks)[:-1] > 0
+    # Runs end with their context.
+    turn = np.diff(np.concatenate([[0], inside.astype(np.int8), [0]]))
+    begins = np.union1d(np.flatnonzero(turn == 1), firsts[inside[firsts]])
+    closes = np.union1d(np.flatnonzero(turn == -1), ends[inside[ends - 1]])
     result: list[list[tuple[int, int]]] = [[] for _ in contexts]
-    for a, b in zip(turns[::2].tolist(), turns[1::2].tolist()):
-        i = int(owner[a])
-        result[i].append((a - int(firsts[i]) + contexts[i][1], b - int(firsts[i]) + contexts[i][1]))
+    for a, b, i in zip(begins.tolist(), closes.tolist(), np.searchsorted(ends, begins, "right").tolist()):
+        shift = contexts[i][1] - int(firsts[i])
+        result[i].append((a + shift, b + shift))
     return result
 
 
+@F.pandas_udf(BinaryType())
+def packed(text: pd.Series) -> pd.Series:
+    """Each text as compressed UTF-8, so that joins move a third of its bytes."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pd.Series([pack((value or "").encode()) for value in text])
+
+
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Byte ranges of each document inside a string of ``length`` bytes that starts elsewhere too.
 
@@ -188,47 +169,50 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     source = docs.select(F.col("doc_id").cast("long"), "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, 4 << 20):
-            text, at, key, around = anchors(text_bytes(batch.column(1)), length)
+        for batch in slices(batches, 1, 2 << 20):
+            text, start, end, key, around = anchors(text_bytes(batch.column(1)), length)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text)), pa.array(at.astype(np.int32)), pa.array(key), pa.array(around)],
-                ["doc_id", "at", "key", "around"],
+                [batch.column(0).take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
+                 pa.array(key), pa.array(around)],
+                ["doc_id", "start", "end", "key", "around"],
             )
 
-    source.mapInArrow(find, "doc_id bigint, at int, key bigint, around bigint").write.parquet(f"{folder}/anchors")
+    schema = "doc_id bigint, start int, end int, key bigint, around bigint"
+    source.mapInArrow(find, schema).write.parquet(f"{folder}/anchors")
     found = spark.read.parquet(f"{folder}/anchors")
     twice = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     found.join(twice, "key", "left_semi").write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")
 
     repeated.groupBy("key", "around").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at")
-    ).write.parquet(f"{folder}/surroundings")
-    kinds = spark.read.parquet(f"{folder}/surroundings")
-    # Surroundings that occur as a whole more than once are repeats from end to end.
-    whole = repeated.join(kinds.where("n > 1").select("key", "around"), ["key", "around"], "left_semi").select(
-        "doc_id", F.greatest(F.lit(0), F.col("at") - (length - ANCHOR)).alias("start"), (F.col("at") + length).alias("end")
-    )
+        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("start", "doc_id").alias("start"),
+        F.min(F.col("end") - F.col("start")).alias("size"),
+    ).write.parquet(f"{folder}/stretches")
+    kinds = spark.read.parquet(f"{folder}/stretches")
+    # Stretches that occur as a whole more than once are repeats from end to end.
+    whole = repeated.join(kinds.where("n > 1").select("key", "around"), ["key", "around"], "left_semi")
 
     groups = kinds.groupBy("key").agg(F.count("*").alias("m"), F.min("n").alias("least")).where("m > 1 and least = 1")
     wanted = (
         kinds.join(groups, "key")
         .withColumn("tiles", F.ceil(F.col("m") / TILE).cast("int"))
-        .select("doc_id", F.struct("at", "key", "tiles", (F.col("n") == 1).alias("single")).alias("place"))
+        .select("doc_id", F.struct("start", "size", "key", "tiles", (F.col("n") == 1).alias("single")).alias("place"))
         .groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2, 4 << 20):
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in slices(batches, 2, 1 << 20):
             rows = []
-            for doc_id, places, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), text_bytes(batch.column(2))):
+            for doc_id, places, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                text = unpack(packed)
                 for p in places:
-                    start = max(0, p["at"] - (length - ANCHOR))
-                    rows.append((p["key"], doc_id, start, p["tiles"], p["single"], text[start : p["at"] + length]))
+                    start = p["start"]
+                    rows.append((p["key"], doc_id, start, p["tiles"], p["single"], text[start : start + p["size"]]))
             kinds_ = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), kinds_)), ["key", "doc_id", "start", "tiles", "single", "text"])
 
-    texts = wanted.join(source, "doc_id").mapInArrow(
+    texts = wanted.join(source.select("doc_id", packed("text").alias("text")), "doc_id").mapInArrow(
         fetch, "key bigint, doc_id bigint, start int, tiles int, single boolean, text binary"
     )
     tile = F.pmod(F.xxhash64("doc_id", "start"), F.col("tiles")).cast("int")
@@ -280,16 +264,17 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, kind)], ["doc_id", "spans"])
 
-    spans = whole.unionByName(parts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = whole.select("doc_id", "start", "end").unionByName(parts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return spans.mapInArrow(merge, "doc_id bigint, spans array<struct<start:int,end:int>>")
 
 
 @F.pandas_udf(BinaryType())
 def without_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
-    """The UTF-8 bytes of each text outside its spans."""
+    """The bytes of each compressed text outside its spans."""
+    unpack = zstandard.ZstdDecompressor().decompress
     kept = []
     for value, cuts in zip(text, spans):
-        data, at, parts = (value or "").encode(), 0, []
+        data, at, parts = unpack(value), 0, []
         for cut in cuts if cuts is not None else ():
             parts.append(data[at : cut["start"]])
             at = cut["end"]
@@ -298,12 +283,13 @@ def without_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs`` with ``repeat_spans`` and ``kept``, the remaining UTF-8 bytes of the text.
+    """``docs`` without ``text`` but with ``n_bytes``, ``repeat_spans`` and ``kept``.
 
-    A document without repeats has no spans (an empty list) and keeps its text; a null
-    text gives empty bytes.
+    ``kept`` holds the bytes of the text outside its spans, ``n_bytes`` is the size of the
+    whole text.  A document without repeats has no spans (null) and keeps all its
+    bytes; a null text counts as empty.
     """
     spans = repeated_spans(docs, length).select(F.col("doc_id").alias("repeat_doc_id"), F.col("spans").alias("repeat_spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("repeat_doc_id"), "left").drop("repeat_doc_id")
-    joined = joined.withColumn("repeat_spans", F.coalesce("repeat_spans", F.array().cast("array<struct<start:int,end:int>>")))
-    return joined.withColumn("kept", without_spans("text", "repeat_spans"))
+    light = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).withColumn("text", packed("text"))
+    joined = light.join(spans, F.col("doc_id") == F.col("repeat_doc_id"), "left").drop("repeat_doc_id")
+    return joined.withColumn("kept", without_spans("text", "repeat_spans")).drop("text")
