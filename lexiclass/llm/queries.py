@@ -80,6 +80,6 @@ def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.coalesce(F.array_size("repeat_spans"), F.lit(0)).cast("long").alias("n_spans"),
+        "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )

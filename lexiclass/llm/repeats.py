@@ -19,7 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lexiclass.llm.common import slices, text_bytes
 from lexiclass.llm.word_windows import MIX, POWERS
@@ -28,7 +28,7 @@ from lexiclass.session import work_dir
 # Bytes of an anchor, surroundings in one tile of a large group, and bytes in one suffix array.
 ANCHOR = 32
 TILE = 8_000
-ARRAY_BYTES = 4 << 20
+ARRAY_BYTES = 2 << 20
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -161,7 +161,7 @@ def packed(text: pd.Series) -> pd.Series:
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Byte ranges of each document inside a string of ``length`` bytes that starts elsewhere too.
 
-    Returns ``doc_id`` and ``spans``, merged and in order, for documents that have any.
+    Returns ``doc_id`` and ``spans``, which may overlap, for documents that have any.
     Texts are taken as UTF-8; null and short texts have no spans.  ``doc_id`` must be unique.
     """
     spark = docs.sparkSession
@@ -250,46 +250,34 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
     parts = tiled.mapInArrow(compare, "doc_id bigint, start int, end int")
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            merged = []
-            for spans in batch.column(1).to_pylist():
-                runs: list[list[int]] = []
-                for a, b in sorted((s["start"], s["end"]) for s in spans):
-                    if runs and a <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], b)
-                    else:
-                        runs.append([a, b])
-                merged.append([{"start": a, "end": b} for a, b in runs])
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, kind)], ["doc_id", "spans"])
+    spans = whole.select("doc_id", "start", "end").unionByName(parts)
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
-    spans = whole.select("doc_id", "start", "end").unionByName(parts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return spans.mapInArrow(merge, "doc_id bigint, spans array<struct<start:int,end:int>>")
 
-
-@F.pandas_udf(BinaryType())
-def without_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
-    """The bytes of each compressed text outside its spans."""
+@F.pandas_udf(StructType([StructField("kept", BinaryType()), StructField("n_spans", LongType())]))
+def without_spans(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    """The bytes of each compressed text outside its spans, and how many runs were cut out."""
     unpack = zstandard.ZstdDecompressor().decompress
-    kept = []
+    rows = []
     for value, cuts in zip(text, spans):
         data, at, parts = unpack(value), 0, []
-        for cut in cuts if cuts is not None else ():
-            parts.append(data[at : cut["start"]])
-            at = cut["end"]
-        kept.append(b"".join(parts) + data[at:])
-    return pd.Series(kept)
+        for start, end in sorted((c["start"], c["end"]) for c in cuts) if cuts is not None else ():
+            if start > at or not parts:
+                parts.append(data[at:start])
+            at = max(at, end)
+        rows.append((b"".join(parts) + data[at:], len(parts)))
+    return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs`` without ``text`` but with ``n_bytes``, ``repeat_spans`` and ``kept``.
+    """``docs`` without ``text`` but with ``n_bytes``, ``kept`` and ``n_spans``.
 
-    ``kept`` holds the bytes of the text outside its spans, ``n_bytes`` is the size of the
-    whole text.  A document without repeats has no spans (null) and keeps all its
-    bytes; a null text counts as empty.
+    ``kept`` holds the bytes of the text outside its repeated spans, ``n_spans`` counts the
+    runs that are gone, ``n_bytes`` is the size of the whole text.  A null text counts
+    as empty.
     """
     spans = repeated_spans(docs, length).select(F.col("doc_id").alias("repeat_doc_id"), F.col("spans").alias("repeat_spans"))
     light = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).withColumn("text", packed("text"))
-    joined = light.join(spans, F.col("doc_id") == F.col("repeat_doc_id"), "left").drop("repeat_doc_id")
-    return joined.withColumn("kept", without_spans("text", "repeat_spans")).drop("text")
+    joined = light.join(spans, F.col("doc_id") == F.col("repeat_doc_id"), "left")
+    left = joined.withColumn("left", without_spans("text", "repeat_spans"))
+    return left.select(*(c for c in light.columns if c != "text"), "left.kept", "left.n_spans")
