@@ -11,14 +11,16 @@ and the fitted model can point at them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from lexiclass.llm.common import labelled_sample, slices
+from lexiclass.llm.common import labelled_sample
 
 SENTENCE = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -130,25 +132,31 @@ def train(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0,
     return fit([text or "" for text in rows["text"]], rows["label"].tolist())
 
 
+def scorer(spark: SparkSession, model: SentenceModel) -> Callable[[str], Column]:
+    """A column function from a text column to a struct of ``score`` and ``worst``."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf(StructType([StructField("score", DoubleType()), StructField("worst", IntegerType())]))
+    def run(text: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.document(value or "") for value in text], columns=["score", "worst"])
+
+    return run
+
+
 def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
     """One row per document: ``doc_id``, ``score`` and the worst sentence.
 
     ``worst`` is the position of the most toxic sentence among those that hold
     words, -1 for a null, empty or wordless text, which scores 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
-        for batch in slices(batches, 1):
-            found = [fitted.document(text or "") for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.int32())],
-                ["doc_id", "score", "worst"],
-            )
-
-    source = docs.select("doc_id", "text")
-    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, score double, worst int")
+    return docs.select("doc_id", scorer(docs.sparkSession, model)("text").alias("found")).select("doc_id", "found.*")
+
+
+def without_toxic(docs: DataFrame, model: SentenceModel, least: float = 0.5) -> DataFrame:
+    """``docs`` with all columns, without the documents that score ``least`` or more."""
+    scores = scorer(docs.sparkSession, model)
+    marked = docs.withColumn("toxicity_found", scores("text"))
+    return marked.where(F.col("toxicity_found.score") < least).drop("toxicity_found")
 
 
 def offending_sentences(text: str, model: SentenceModel, least: float = 0.5) -> list[tuple[str, float]]:
