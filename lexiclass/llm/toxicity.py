@@ -68,13 +68,14 @@ class SentenceModel:
 
 
 def fit(
-    texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0.2, batch: int = 64, support: int = 5,
-    decay: float = 1e-3, lift: float = 3.0,
+    texts: list[str], labels: list[int], epochs: int = 12, rate: float = 0.2, batch: int = 64, support: int = 4,
+    decay: float = 1e-3, excess: float = 4.0,
 ) -> SentenceModel:
     """Fit sentence weights from document labels by AdaGrad on the noisy-or likelihood.
 
-    A feature counts only if ``support`` toxic documents or more share it, ``lift``
-    times as often as clean ones do; others could only explain single documents.
+    A feature counts only if ``support`` toxic documents or more share it, and that is
+    ``excess`` standard deviations above what its frequency in all documents suggests;
+    others would explain single documents or chance.
     """
     known: dict[str, list[int]] = {}
     docs = []
@@ -95,9 +96,12 @@ def fit(
     for label, (features, _) in zip(labels, docs):
         shared[int(label), np.unique(features)] += 1
     toxic = max(1, sum(labels))
-    free = (shared[1] >= support) & (shared[1] / toxic >= lift * (shared[0] + 1) / (len(labels) - toxic + 1))
+    expected = shared.sum(axis=0) * toxic / max(1, len(labels))
+    free = (shared[1] >= support) & (shared[1] - expected >= excess * np.sqrt(expected))
     usable = np.array([i for i, (_, sizes) in enumerate(docs) if len(sizes)], np.int64)
-    weights, seen, bias = np.zeros(1 << BITS), np.full(1 << BITS, 1e-2), -4.0
+    weights, seen, bias = np.zeros(1 << BITS), np.full(1 << BITS, 1e-2), 0.0
+    # Plain sentences start so low that a whole document of them stays below one in twenty.
+    bias = float(np.log(0.05 / max(1.0, np.mean([len(sizes) for _, sizes in docs] or [1]))))
     order = np.random.default_rng(7)
     for _ in range(epochs):
         for chosen in np.array_split(order.permutation(usable), max(1, len(usable) // batch)):
