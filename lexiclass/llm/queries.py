@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.llm import decontamination, jaccard, packing, quality, repeats, token_files, toxicity
+from lexiclass.llm import decontamination, embedding_dedup, jaccard, packing, quality, repeats, token_files, toxicity
 from lexiclass.llm.common import fold, read_table
 from lexiclass.session import work_dir
 
@@ -83,3 +83,8 @@ def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link count and group of every embedding at a cosine of 0.95."""
+    return embedding_dedup.similar_vectors(read_table(spark, sf_dir, "embeddings"), least=0.95)
