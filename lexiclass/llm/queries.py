@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.llm import decontamination, embedding_dedup, jaccard, packing, quality, repeats, token_files, toxicity
+from lexiclass.llm import decontamination, embedding_dedup, html_text, jaccard, packing, quality, repeats, token_files, toxicity
 from lexiclass.llm.common import fold, read_table
 from lexiclass.session import work_dir
 
@@ -88,3 +88,10 @@ def repeated_text_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link count and group of every embedding at a cosine of 0.95."""
     return embedding_dedup.similar_vectors(read_table(spark, sf_dir, "embeddings"), least=0.95)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, sf_dir, "pages")
+    text = html_text.main_text(pages, html_text.train(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
