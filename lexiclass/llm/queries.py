@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.llm import decontamination, embedding_dedup, html_text, jaccard, packing, quality, repeats, token_files, toxicity
+from lexiclass.llm import decontamination, embedding_dedup, html_text, jaccard, ngram_lm, packing, quality, repeats, token_files, toxicity
 from lexiclass.llm.common import fold, read_table
 from lexiclass.session import work_dir
 
@@ -95,3 +95,15 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_table(spark, sf_dir, "pages")
     text = html_text.main_text(pages, html_text.train(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score of every document under a trigram model of the documents outside fold 2 of 7."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    model = ngram_lm.train(docs.where(~held_out))
+    found = ngram_lm.score(docs, model)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
