@@ -110,6 +110,14 @@ class Vocabulary:
         return result
 
 
+def in_order(pair: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """The order of entries by pair, then by third word."""
+    order = np.argsort(pair)
+    ordered = pair[order]
+    group = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]])).astype(np.uint64)
+    return order[np.argsort(group << np.uint64(32) | third[order].astype(np.uint64))]
+
+
 def shard_of(pair: np.ndarray, shards: int) -> np.ndarray:
     return ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int64) % shards
 
@@ -181,7 +189,8 @@ def train(docs: DataFrame) -> Model:
             pair = ids[at].astype(np.uint64) << np.uint64(32) | ids[at + 1].astype(np.uint64)
             third = ids[at + 2].astype(np.uint32)
             shard = shard_of(pair, shards)
-            order = np.lexsort((third, pair, shard))
+            order = in_order(pair, third)
+            order = order[np.argsort(shard[order].astype(np.uint16 if shards < 65536 else np.int64), kind="stable")]
             pair, third, shard = pair[order], third[order], shard[order]
             fresh = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (third[1:] != third[:-1])]))
             n = np.diff(np.append(fresh, len(pair))).astype(np.uint32)
@@ -205,7 +214,7 @@ def train(docs: DataFrame) -> Model:
         def code(shard: int) -> pa.RecordBatch:
             pair, third, n = (np.concatenate(x) for x in zip(*held))
             held.clear()
-            order = np.lexsort((third, pair))
+            order = in_order(pair, third)
             pair, third, n = pair[order], third[order], n[order]
             fresh = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (third[1:] != third[:-1])]))
             pair, third, n = pair[fresh], third[fresh], np.add.reduceat(n.astype(np.int64), fresh)
@@ -283,15 +292,18 @@ class Scorer:
         ask = np.flatnonzero(own & (ids > 0) & (before > 0))
         pair = before[ask].astype(np.uint64) << np.uint64(32) | ids[ask].astype(np.uint64)
         shard = shard_of(pair, self.shards)
-        order = np.argsort(shard, kind="stable")
+        order = np.argsort(shard.astype(np.uint16 if self.shards < 65536 else np.int64), kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(self.shards + 1))
         width = np.uint64(model.size + 1)
         for k, (pairs, triples) in self.levels.items():
             at = ask[order[cuts[k] : cuts[k + 1]]]
             if not len(at):
                 continue
-            keys, where = np.unique(before[at].astype(np.uint64) * width + ids[at].astype(np.uint64), return_inverse=True)
-            place = pairs.find(keys)[where]
+            keys = before[at].astype(np.uint64) * width + ids[at].astype(np.uint64)
+            # Ascending keys read the mapped files from front to back.
+            ascending = np.argsort(keys)
+            at = at[ascending]
+            place = pairs.find(keys[ascending])
             at, place = at[place >= 0], place[place >= 0]
             shares[0, at] = SHARES[self.files[k]["pair_share"][place]]
             # What follows the pair is scored in the pair's own shard.
@@ -303,7 +315,7 @@ class Scorer:
             child = triples.find(place.astype(np.uint64) * width + ids[at].astype(np.uint64))
             hit = (child >= 0) & (ids[at] > 0)
             shares[1, at[hit]] = SHARES[self.files[k]["triple_share"][child[hit]]]
-        trust = np.where(before > 0, model.pair[word_kind(self.vocabulary.count(before))], 0)
+        trust = np.where(before > 0, model.pair[word_kind(np.roll(count, 1))], 0)
         chance = (1 - trust) * base + trust * shares[0]
         trust = np.where(kind < 255, model.triple[np.minimum(kind, PAIR_KINDS - 1)], 0)
         chance = (1 - trust) * chance + trust * shares[1]
