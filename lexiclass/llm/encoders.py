@@ -16,8 +16,9 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
 MARKS = ",.;:!?|*&#$%()\"-"
-ODD_BYTE_LEVEL = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z")
-ODD_WORD_END = re.compile(r"[\x1c-\x1f]")
+SPACE = re.compile(r"\s")
+# Python takes these for white space, the tokenizers don't.
+NOT_SPACE = re.compile(r"[\x1c-\x1f]")
 
 
 def load(path: str) -> Tokenizer:
@@ -37,11 +38,15 @@ class WordCache:
         """The ids of each text, equal to those of the tokenizer itself."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        words = [None if self.odd.search(text) else self.split(text) for text in texts]
-        self._learn(set().union(*(w for w in words if w)).difference(self.known))
-        get = self.known.__getitem__
-        return [self._whole(text) if w is None else np.frombuffer(b"".join(map(get, w)), "<u4")[self.skip :] if w else
-                np.zeros(0, "<u4") for text, w in zip(texts, words)]
+        words = [self.split(text) for text in texts]
+        self._learn(set().union(*words).difference(self.known))
+        get, found = self.known.__getitem__, []
+        for text, parts in zip(texts, words):
+            try:
+                found.append(np.frombuffer(b"".join(map(get, parts)), "<u4")[self.skip :])
+            except TypeError:  # a word without ids of its own
+                found.append(self._whole(text))
+        return found
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -49,6 +54,9 @@ class WordCache:
     def _learn(self, new: set[str]) -> None:
         known, stems, rest = self.known, {}, []
         for word in new:
+            if self.strange(word):
+                known[word] = None
+                continue
             stem = word.rstrip(MARKS)
             if self.letters(stem):
                 stems[word] = self.stem(stem), word[len(stem) :]
@@ -74,7 +82,7 @@ class WordCache:
 class ByteLevelCache(WordCache):
     """For byte-level tokenizers, where a word includes the space or line break before it."""
 
-    odd, skip = ODD_BYTE_LEVEL, 1
+    skip = 1
 
     def __init__(self, path: str):
         super().__init__(path)
@@ -85,6 +93,8 @@ class ByteLevelCache(WordCache):
 
     # Every text is taken with a line break before it, whose one id is skipped.
     split = staticmethod(lambda text: ("\n" + text).replace("\n", " \n").split(" ")[1:] if text else [])
+    # White space other than single spaces and line breaks between words leaves such parts.
+    strange = staticmethod(lambda word: word in ("", "\n") or bool(SPACE.search(word, 1 if word[0] == "\n" else 0)))
     letters = staticmethod(lambda stem: stem.isalpha() or (stem[:1] == "\n" and stem[1:].isalpha()))
     stem = staticmethod(lambda stem: stem)
     raw = staticmethod(lambda word: word if word[:1] == "\n" else " " + word)
@@ -97,7 +107,7 @@ class ByteLevelCache(WordCache):
 class WordEndCache(WordCache):
     """For lower-casing tokenizers that drop white space and mark word ends."""
 
-    odd, skip = ODD_WORD_END, 0
+    skip = 0
 
     def __init__(self, path: str):
         super().__init__(path)
@@ -105,7 +115,8 @@ class WordEndCache(WordCache):
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    split = staticmethod(str.split)
+    split = staticmethod(lambda text: [text] if NOT_SPACE.search(text) else text.split())
+    strange = staticmethod(lambda word: bool(NOT_SPACE.search(word)))
     # These two letters change their length or shape with their neighbours when lowered.
     letters = staticmethod(lambda stem: stem.isalpha() and "Σ" not in stem and "İ" not in stem)
     stem = staticmethod(str.lower)
