@@ -16,16 +16,18 @@ MICROS_PER_DAY = 86_400_000_000
 
 def read_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``folder`` matching ``pattern``.
+    """A streaming DataFrame over the tables of ``folder`` whose names match ``pattern``.
 
-    The schema is taken from the files present when the stream starts.
+    A table may be one Parquet file or a folder of part files.  The schema is
+    taken from what is present when the stream starts; it is an error if nothing is.
     """
     folder = folder.rstrip("/")
     schema = spark.read.parquet(f"{folder}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes a single file only as the match of a glob.
+    return reader.parquet(f"{folder}/{pattern}*")
 
 
 def utc_hour(ts: str | Column) -> Column:
