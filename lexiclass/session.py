@@ -8,7 +8,7 @@ new folder below it, so runs never collide and nothing has to be cleared.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -43,14 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
-    Only when neither is set (a local session) is a private folder created
-    and registered, so ``Dataset.checkpoint`` works too.
+    Only a local session may leave both unset: it gets a private folder.  On a
+    cluster such a folder would differ from machine to machine, so that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="lexiclass-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -62,15 +65,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/lexiclass/{name}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote file systems."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

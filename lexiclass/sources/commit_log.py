@@ -18,6 +18,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +51,14 @@ def _commits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def has_commits(spark: SparkSession, root: str) -> bool:
+    """Whether anything was ever committed; a commit that can't be read is an error."""
     try:
-        return _commits(spark, root).limit(1).count() > 0
-    except Exception:
-        return False
+        commits = _commits(spark, root)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return commits.agg(F.count("attempt")).first()[0] > 0
 
 
 def latest_attempt(spark: SparkSession, root: str) -> str | None:
@@ -90,10 +95,3 @@ def read_log(spark: SparkSession, root: str, name: str, schema: str | None = Non
     )
     data = reader.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}/attempt=*")
     return data.join(chosen, "attempt", "left_semi").drop("attempt")
-
-
-def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """``(batch_id)`` of every committed batch."""
-    if not has_commits(spark, root):
-        return spark.createDataFrame([], "batch_id bigint")
-    return _commits(spark, root).select("batch_id").distinct()
