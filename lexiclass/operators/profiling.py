@@ -58,22 +58,20 @@ def top_words_per_class(words: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def distinctive_words_per_class(words: DataFrame, classes: DataFrame, k: int = 10,
-                                min_doc_freq: int = 2) -> DataFrame:
+def distinctive_words_per_class(words: DataFrame, classes: DataFrame, k: int = 10) -> DataFrame:
     """``(label, rank, word, doc_freq, other_doc_freq, log_odds)``.
 
     ``log_odds`` compares the smoothed share of the class's lines containing
     the word with the same share over all other classes:
     ``ln((df + 1) / (N_c + 2)) - ln((df_rest + 1) / (N - N_c + 2))``.
-    Words seen in fewer than ``min_doc_freq`` lines of the class are skipped,
-    so one-off words do not crowd the list.
+    Every class that has words is listed; smoothing keeps one-off words low in
+    classes of many lines.
     """
     totals = words.groupBy("word").agg(F.sum("doc_freq").alias("word_total"))
     n_all = classes.select(F.sum("n_docs")).scalar()
     scored = (
         words.join(totals, "word")
         .join(classes.select("label", "n_docs"), "label")
-        .where(F.col("doc_freq") >= min_doc_freq)
         .select(
             "label", "word", "doc_freq",
             (F.col("word_total") - F.col("doc_freq")).alias("other_doc_freq"),

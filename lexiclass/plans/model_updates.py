@@ -37,13 +37,15 @@ def latest_feedback(feedback: DataFrame) -> DataFrame:
 def feedback_corpus(messages: DataFrame, feedback: DataFrame) -> DataFrame:
     """``(doc_id, label, text)``: one training row per message id with a human label.
 
-    All deliveries of an id carry the same text, so any one stands for it.
+    Deliveries of an id may differ in text; the first to arrive counts, and of
+    those that arrive together the smallest text.
     Feedback for ids that never arrived is ignored.
     """
     labels = latest_feedback(feedback).select("doc_id", "label")
     texts = (
         messages.join(labels.select("doc_id"), "doc_id", "left_semi")
-        .groupBy("doc_id").agg(F.any_value("text").alias("text"))
+        .groupBy("doc_id").agg(F.min(F.struct("received_at", "text")).alias("first"))
+        .select("doc_id", "first.text")
     )
     return texts.join(labels, "doc_id").select("doc_id", "label", clean_table_text("text").alias("text"))
 
