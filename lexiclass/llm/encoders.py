@@ -14,7 +14,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 MARKS = ",.;:!?|*&#$%()\"-"
 SPACE = re.compile(r"\s")
 # Python takes these for white space, the tokenizers don't.
@@ -130,6 +130,11 @@ class WordEndCache(WordCache):
 _loaded: dict[str, WordCache] = {}
 
 
+def release() -> None:
+    """Drop the encoders of this process; workers outlive the step that needed them."""
+    _loaded.clear()
+
+
 def encoder(path: str) -> WordCache:
     """The process's encoder for a tokenizer file of one of the two kinds above."""
     if path not in _loaded:

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from lexiclass.llm.common import labelled_sample
+from lexiclass.llm.encoders import release
 
 SENTENCE = re.compile(r"[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 BITS = 20
 # Lengths of the word beginnings that are features beside the whole word.
 PREFIXES = (4, 5, 6)
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 def word_features(word: str) -> list[int]:
@@ -142,6 +143,7 @@ def scorer(spark: SparkSession, model: SentenceModel) -> Callable[[str], Column]
 
     @F.pandas_udf(StructType([StructField("score", DoubleType()), StructField("worst", IntegerType())]))
     def run(text: pd.Series) -> pd.DataFrame:
+        release()
         return pd.DataFrame([shared.value.document(value or "") for value in text], columns=["score", "worst"])
 
     return run
