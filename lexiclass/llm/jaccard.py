@@ -127,7 +127,7 @@ def similar_documents(
     source = docs.select(F.col("doc_id").cast("long"), "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, 4 << 20):
+        for batch in slices(batches, 1, 1 << 20):
             sets = shingles(text_bytes(batch.column(1)), size)
             full = [i for i, s in enumerate(sets) if len(s)]
             keys: list = [None] * len(sets)
@@ -163,7 +163,7 @@ def similar_documents(
     wanted = members.select(F.col("id").alias("doc_id"), "component", "copies", "tile", "tiles")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 5, 4 << 20):
+        for batch in slices(batches, 5, 1 << 20):
             sets = [s.tobytes() for s in shingles(text_bytes(batch.column(5)), size)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sets, pa.binary())], names)
 

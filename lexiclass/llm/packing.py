@@ -48,7 +48,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 0) -> D
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, total = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in slices(batches, 1, 4 << 20):
+        for batch in slices(batches, 1, 1 << 20):
             found = [np.append(ids, np.uint32(end)).astype("<u4") for ids in words.encode([t or "" for t in batch.column(1).to_pylist()])]
             sizes = [len(ids) for ids in found]
             starts = list(accumulate(sizes, initial=total))
@@ -68,7 +68,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 0) -> D
 
     def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = shared.value
-        for batch in slices(batches, 4, 4 << 20):
+        for batch in slices(batches, 4, 1 << 20):
             rows: list[tuple] = []
             _, parts, places, sizes, blobs = (c.to_pylist() for c in batch.columns)
             for i, (part, place, size, blob) in enumerate(zip(parts, places, sizes, blobs)):

@@ -28,7 +28,7 @@ from lexiclass.session import work_dir
 # Bytes of an anchor, surroundings in one tile of a large group, and bytes in one suffix array.
 ANCHOR = 32
 TILE = 8_000
-ARRAY_BYTES = 2 << 20
+ARRAY_BYTES = 1 << 20
 
 
 def smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -169,7 +169,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     source = docs.select(F.col("doc_id").cast("long"), "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, 2 << 20):
+        for batch in slices(batches, 1, 1 << 20):
             text, start, end, key, around = anchors(text_bytes(batch.column(1)), length)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),

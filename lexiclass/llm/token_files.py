@@ -131,7 +131,7 @@ def write_documents(docs: DataFrame, tokenizer: str, folder: str, end: int = 2)
         words = encoder(tokenizer)
 
         def rows() -> Iterator[tuple[int, np.ndarray]]:
-            for batch in slices(batches, 1, 4 << 20):
+            for batch in slices(batches, 1, 1 << 20):
                 texts = [text or "" for text in batch.column(1).to_pylist()]
                 for doc_id, ids in zip(batch.column(0).to_pylist(), words.encode(texts)):
                     yield doc_id, np.append(ids, np.uint32(end))
