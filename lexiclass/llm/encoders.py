@@ -14,7 +14,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 MARKS = ",.;:!?|*&#$%()\"-"
 SPACE = re.compile(r"\s")
 # Python takes these for white space, the tokenizers don't.
@@ -52,19 +52,28 @@ class WordCache:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, new: set[str]) -> None:
-        known, stems, rest = self.known, {}, []
+        known, wanted, stems, rest = self.known, set(), {}, []
+        letters, shape = self.letters, self.stem
         for word in new:
-            if self.strange(word):
+            if letters(word):
+                stem = shape(word)
+                if stem == word:
+                    wanted.add(word)
+                else:
+                    stems[word] = stem, ""
+            elif self.strange(word):
                 known[word] = None
-                continue
-            stem = word.rstrip(MARKS)
-            if self.letters(stem):
-                stems[word] = self.stem(stem), word[len(stem) :]
             else:
-                rest.append(word)
-        wanted = list({stem for stem, _ in stems.values()}.difference(known))
+                stem = word.rstrip(MARKS)
+                if letters(stem):
+                    stems[word] = shape(stem), word[len(stem) :]
+                else:
+                    rest.append(word)
+        wanted.update({stem for stem, _ in stems.values()}.difference(known))
         if wanted:
-            ids = np.array(self.tokenizer.encode(self.join(wanted), add_special_tokens=False).ids, "<u4")
+            text = self.join(wanted)
+            # The fast call leaves out the places of ids in the text.
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             cuts = self.cuts(ids)
             raw = ids.tobytes()
             if len(cuts) != len(wanted) + 1:
