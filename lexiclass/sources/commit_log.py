@@ -30,15 +30,21 @@ def _attempt_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def commit(spark: SparkSession, root: str, parts: dict[str, DataFrame], batch_id: int | None = None) -> str:
+def commit(spark: SparkSession, root: str, parts: dict[str, DataFrame], batch_id: int | None = None,
+           based_on: str | None = None) -> str:
     """Write each named part into a new attempt, then commit it.
 
     Returns the attempt id.  Without ``batch_id`` the attempt becomes the
-    latest snapshot.
+    latest snapshot.  A snapshot derived from an earlier one names it in
+    ``based_on``: if another commit has come in between, this one is refused,
+    as it would undo the other.  The check comes right before the commit row is
+    written; writers that reach that point at the same moment need a lock of their own.
     """
     attempt = _attempt_id()
     for name, frame in parts.items():
         frame.write.mode("errorifexists").parquet(f"{root}/{name}/attempt={attempt}")
+    if based_on is not None and (latest := latest_attempt(spark, root)) != based_on:
+        raise RuntimeError(f"{root} has moved on from {based_on} to {latest}; read it again and retry")
     if batch_id is None:
         batch_id = time.time_ns()
     row = [(int(batch_id), attempt, time.time_ns(), sorted(parts))]

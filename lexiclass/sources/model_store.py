@@ -21,15 +21,19 @@ WORD_COLUMNS = ["label", "word", "doc_freq", "prob"]
 BATCH_SCHEMA = "batch string"
 
 
-def save_model(spark: SparkSession, root: str, model: Model, batches: DataFrame | None = None) -> str:
-    """Write ``model`` as the new current version; returns its attempt id."""
+def save_model(spark: SparkSession, root: str, model: Model, batches: DataFrame | None = None,
+               based_on: str | None = None) -> str:
+    """Write ``model`` as the new current version; returns its attempt id.
+
+    A model derived from a stored version names that version in ``based_on``.
+    """
     if batches is None:
         batches = spark.createDataFrame([], BATCH_SCHEMA)
     return commit_log.commit(spark, root, {
         "words": model.words.select(*WORD_COLUMNS),
         "classes": model.classes.select(*CLASS_COLUMNS),
         "batches": batches.select("batch"),
-    })
+    }, based_on=based_on)
 
 
 def load_model(spark: SparkSession, root: str, attempt: str | None = None) -> Model:
@@ -41,21 +45,14 @@ def load_model(spark: SparkSession, root: str, attempt: str | None = None) -> Mo
     )
 
 
-def applied_batches(spark: SparkSession, root: str) -> DataFrame:
-    """``(batch)`` names already merged into the current model."""
-    attempt = commit_log.latest_attempt(spark, root)
-    if attempt is None:
-        return spark.createDataFrame([], BATCH_SCHEMA)
-    return commit_log.read_snapshot(spark, root, "batches", attempt)
-
-
 def merge_batch(spark: SparkSession, root: str, batch_name: str, class_counts: DataFrame,
                 word_counts: DataFrame) -> Model:
     """Add a batch's counts to the stored model and save the result.
 
     The batch name is recorded with the model; merging a batch that is
     already recorded leaves the model as it is, so a batch never counts
-    twice.  Returns the current model after the merge.
+    twice.  If another writer changes the model meanwhile, the merge fails and can
+    be repeated.  Returns the current model after the merge.
     """
     attempt = commit_log.latest_attempt(spark, root)
     stored = load_model(spark, root, attempt)
@@ -65,5 +62,5 @@ def merge_batch(spark: SparkSession, root: str, batch_name: str, class_counts: D
     classes, words = merge_counts([stored.classes, class_counts], [stored.words, word_counts])
     merged = model_from_counts(classes, words)
     known = batches.unionByName(spark.createDataFrame([(batch_name,)], BATCH_SCHEMA))
-    new_attempt = save_model(spark, root, merged, known)
+    new_attempt = save_model(spark, root, merged, known, based_on=attempt)
     return load_model(spark, root, new_attempt)

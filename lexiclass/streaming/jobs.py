@@ -93,6 +93,8 @@ def classify_messages(spark: SparkSession, messages: DataFrame, model_path: str,
     deltas.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Scoring reads the arrivals twice; the stateful step behind them should run once.
+        batch = batch.persist()
         model = load_model(spark, model_path)
         rows = classify_rows(batch, model).persist()
         in_window = F.col("sent_at").isNotNull() & (
@@ -103,6 +105,7 @@ def classify_messages(spark: SparkSession, messages: DataFrame, model_path: str,
         channels = rows.groupBy("channel", "predicted").agg(F.count(F.lit(1)).alias("n_docs"))
         commit_log.commit(spark, out_path, {"predictions": rows, "hourly": hourly, "channels": channels}, batch_id)
         rows.unpersist()
+        batch.unpersist()
 
     return run(first_arrivals(messages), handle, checkpoint, available_now=available_now)
 

@@ -73,6 +73,15 @@ def test_merging_a_batch_twice_counts_it_once(spark, base):
     assert load_model(spark, store).classes.exceptAll(together.classes.select(*once.classes.columns)).count() == 0
 
 
+def test_a_snapshot_is_never_committed_over_one_it_has_not_read(spark):
+    table, rows = work_dir(spark, "snapshots"), spark.range(3)
+    first = commit_log.commit(spark, table, {"rows": rows})
+    second = commit_log.commit(spark, table, {"rows": rows}, based_on=first)
+    with pytest.raises(RuntimeError, match="read it again"):
+        commit_log.commit(spark, table, {"rows": rows}, based_on=first)
+    assert commit_log.latest_attempt(spark, table) == second
+
+
 def test_revision_merge_is_order_free_and_idempotent(spark, base):
     log = read_table(spark, base, "labelled_docs")
     march = log.where(F.month("revised_at") == 3)
