@@ -32,7 +32,7 @@ from lexiclass.session import work_dir
 
 # Stands for the end of a document; no word contains a line break.
 END = b"\n"
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 TRUST = np.array([0, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.97, 0.995])
 PAIR_KINDS = 64
 CACHED_WORDS = 600_000
