@@ -105,3 +105,19 @@ def scoring_tokens(text: str | Column) -> Column:
     return F.when((trimmed == "") & (t != ""), F.array().cast("array<string>")).otherwise(
         F.split(trimmed, " ")
     )
+
+
+def term_counts(text: str | Column) -> Column:
+    """Distinct scoring tokens with their counts, as ``array<struct<word, tf>>``.
+
+    Equal tokens are neighbours once sorted; each run of them gives one entry.
+    """
+    def runs(tokens: Column) -> Column:
+        starts = F.array_compact(F.transform(
+            tokens, lambda token, i: F.when((i == 0) | (token != F.get(tokens, i - 1)), i)))
+        return F.transform(F.array(starts), lambda s: F.transform(s, lambda start, k: F.struct(
+            F.get(tokens, start).alias("word"),
+            (F.coalesce(F.get(s, k + 1), F.size(tokens)) - start).alias("tf"))))[0]
+
+    # Wrapping a value in an array names it, so that it is computed once a text.
+    return F.transform(F.array(F.array_sort(scoring_tokens(text))), runs)[0]

@@ -8,18 +8,14 @@ probability of a class shares the denominator ``N_c + 2``, so
     score(d, c) = ln P(c) - T_d * ln(N_c + 2) + sum_w tf(d, w) * ln(df(c, w) + 1)
 
 with ``T_d`` the token count and the sum over the words class ``c`` has seen.
-The first two terms come from lines x classes; the sum is an equi-join of
-per-line term counts with the sparse word table on ``word``.  Both are
-unioned and summed in one aggregation, so the model is never expanded to
-classes x vocabulary and a frequent word joins once per line, not once per
-occurrence.
+Classes are numbered and the word table holds one row per word, with the
+numbers and logarithms of the classes that saw it.  The join on ``word`` thus
+gives one row per line and distinct word; the rows of a line then meet in one
+task, where they are expanded to classes and summed.
 
 A line is identified by ``(doc_id, text_key)``, where ``text_key`` is the
 MD5 digest of its text: lines sharing an id stay separate and identical
-lines collapse.  Copies are not removed before scoring, which would move
-every text through a shuffle; instead each copy contributes its terms and
-one base row per class, and the sum is divided by the number of base rows.
-Only tokens and 16-byte keys cross the shuffle, never the raw text.
+lines are scored once.
 """
 
 from __future__ import annotations
@@ -27,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiclass.functions.text import scoring_tokens
+from lexiclass.functions.text import scoring_tokens, term_counts
 from lexiclass.operators.training import Model
 
 LINE_KEY = ["doc_id", "text_key"]
@@ -40,89 +36,80 @@ def scoring_token_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def keyed_lines(records: DataFrame, keys: list[str] = ()) -> DataFrame:
-    """``(doc_id, text_key, text)`` for every record with an id, copies kept."""
-    return records.where(F.col("doc_id").isNotNull()).select(
-        *keys, "doc_id", F.unhex(F.md5(F.col("text"))).alias("text_key"), "text"
-    )
-
-
 def scoring_lines(records: DataFrame) -> DataFrame:
-    """Distinct ``(doc_id, text)`` lines with an id, keyed by ``text_key``."""
-    return keyed_lines(records).dropDuplicates(LINE_KEY)
+    """``(doc_id, text_key, text)``: distinct lines with an id.
+
+    Copies within a task collapse before the shuffle.
+    """
+    lines = records.where(F.col("doc_id").isNotNull()).select("doc_id", "text").distinct()
+    return lines.select("doc_id", F.unhex(F.md5("text")).alias("text_key"), "text")
 
 
 def line_term_frequencies(lines: DataFrame) -> DataFrame:
     """``(doc_id, text_key, word, tf)`` over scoring tokens of distinct lines."""
-    return (
-        lines.select(*LINE_KEY, F.explode(scoring_tokens("text")).alias("word"))
-        .groupBy(*LINE_KEY, "word")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
+    return lines.select(*LINE_KEY, F.inline(term_counts("text")))
 
 
-def line_token_counts(lines: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, n_tokens)``; empty tokens count."""
-    return lines.select(*LINE_KEY, F.size(scoring_tokens("text")).alias("n_tokens"))
-
-
-def _class_terms(model: Model, keys: list[str] = ()) -> DataFrame:
-    return model.classes.select(
-        *keys,
-        "label",
-        F.log(F.col("prior")).alias("log_prior"),
-        F.log(F.col("n_docs") + 2).alias("log_denom"),
-    )
+def numbered_classes(labels: DataFrame) -> DataFrame:
+    """``(label, class)``: classes numbered from 1 in label order.
 
+    One task sorts the class table, which has a row per class only.
+    """
+    return labels.select("label", F.row_number().over(Window.orderBy("label")).alias("class"))
 
-def line_class_scores(lines: DataFrame, model: Model, keys: list[str] = ()) -> DataFrame:
-    """``(doc_id, text_key, label, score)`` for every distinct line and class.
 
-    ``lines`` comes from :func:`keyed_lines` or :func:`scoring_lines`; copies
-    of a line are allowed and score once.  The lines x classes part is a
-    cross join with the class table, which the planner broadcasts when its
-    measured size allows (adaptive execution re-checks it at run time).
+def sum_class_parts(lines: DataFrame, classes: DataFrame, words: DataFrame, keys: list[str] = (),
+                    log_nums: str | F.Column = "log_nums") -> DataFrame:
+    """``(doc_id, text_key, class, score)`` for every distinct line and class.
 
-    With ``keys``, lines and model tables share key columns (one model per
-    key value, as in cross-validation) and each line meets only its own
-    key's model: the class side becomes an equi-join on the keys.
+    ``classes`` has ``(class, log_prior, log_denom)`` and ``words`` one row
+    ``(word, classes, log_nums)`` per word.  With ``keys``, each line meets only
+    the classes of its own key values, and ``log_nums`` may pick the logarithms
+    that belong to them; a NULL logarithm stands for an unseen word.
     """
     keys = list(keys)
-    sizes = line_token_counts_keyed(lines, keys)
-    classes = _class_terms(model, keys)
-    base = (sizes.join(classes, keys) if keys else sizes.crossJoin(classes)).select(
-        *keys, *LINE_KEY, "label",
-        (F.col("log_prior") - F.col("n_tokens") * F.col("log_denom")).alias("part"),
-        F.lit(1).alias("copies"),
+    per_key = classes.groupBy(*keys).agg(
+        F.collect_list(F.struct("class", "log_prior", "log_denom")).alias("c"))
+    sizes = lines.select(*keys, *LINE_KEY, F.size(scoring_tokens("text")).alias("n_tokens"))
+    base = (sizes.join(per_key, keys) if keys else sizes.crossJoin(per_key)).select(
+        *LINE_KEY, F.col("c.class").alias("classes"),
+        F.transform("c", lambda c: c["log_prior"] - F.col("n_tokens") * c["log_denom"]).alias("parts"),
     )
-    seen = line_term_frequencies_keyed(lines, keys).join(
-        model.words.select(*keys, "word", "label", F.log(F.col("doc_freq") + 1).alias("log_num")),
-        [*keys, "word"],
-    ).select(*keys, *LINE_KEY, "label", (F.col("tf") * F.col("log_num")).alias("part"),
-             F.lit(0).alias("copies"))
+    seen = lines.select(*keys, *LINE_KEY, F.inline(term_counts("text"))).join(words, "word").select(
+        *LINE_KEY, "classes", F.transform(log_nums, lambda log_num: F.col("tf") * log_num).alias("parts"))
     return (
         base.unionByName(seen)
-        .groupBy(*keys, *LINE_KEY, "label")
-        .agg((F.sum("part") / F.sum("copies")).alias("score"))
+        .repartition(*LINE_KEY)
+        .select(*LINE_KEY, F.inline(F.arrays_zip("classes", "parts")).alias("class", "part"))
+        .where(F.col("part").isNotNull())
+        .groupBy(*LINE_KEY, "class")
+        .agg(F.sum("part").alias("score"))
     )
 
 
-def line_term_frequencies_keyed(lines: DataFrame, keys: list[str]) -> DataFrame:
-    return (
-        lines.select(*keys, *LINE_KEY, F.explode(scoring_tokens("text")).alias("word"))
-        .groupBy(*keys, *LINE_KEY, "word")
-        .agg(F.count(F.lit(1)).alias("tf"))
+def _numbered_scores(lines: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
+    """Scores by class number, and the ``(label, class)`` table."""
+    numbers = numbered_classes(model.classes)
+    classes = model.classes.join(numbers, "label").select(
+        "class", F.log("prior").alias("log_prior"), F.log(F.col("n_docs") + 2).alias("log_denom"))
+    words = (
+        model.word_counts.join(numbers, "label").groupBy("word")
+        .agg(F.collect_list(F.struct("class", F.log(F.col("doc_freq") + 1).alias("log_num"))).alias("c"))
+        .select("word", F.col("c.class").alias("classes"), F.col("c.log_num").alias("log_nums"))
     )
+    return sum_class_parts(lines, classes, words), numbers
 
 
-def line_token_counts_keyed(lines: DataFrame, keys: list[str]) -> DataFrame:
-    return lines.select(*keys, *LINE_KEY, F.size(scoring_tokens("text")).alias("n_tokens"))
+def line_class_scores(lines: DataFrame, model: Model) -> DataFrame:
+    """``(doc_id, text_key, label, score)`` for every line of :func:`scoring_lines` and class."""
+    scores, numbers = _numbered_scores(lines, model)
+    return scores.join(numbers, "class").select(*LINE_KEY, "label", "score")
 
 
 def class_scores(records: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, text, label, score)`` for every distinct line and class."""
-    scores = line_class_scores(keyed_lines(records), model)
-    return scores.join(scoring_lines(records), LINE_KEY).select("doc_id", "text", "label", "score")
+    lines = scoring_lines(records)
+    return line_class_scores(lines, model).join(lines, LINE_KEY).select("doc_id", "text", "label", "score")
 
 
 def _rank_key(score: str = "score", label: str = "label") -> F.Column:
@@ -130,9 +117,9 @@ def _rank_key(score: str = "score", label: str = "label") -> F.Column:
     return F.struct(F.round(F.col(score), 6).alias("r"), F.col(label).alias("l"), F.col(score).alias("s"))
 
 
-def best_per_id(line_scores: DataFrame) -> DataFrame:
+def best_per_id(line_scores: DataFrame, label: str = "label") -> DataFrame:
     """``(doc_id, predicted, score)``: the best (line, class) pair of each id."""
-    best = F.max_by(F.struct(F.col("label"), F.col("score")), _rank_key())
+    best = F.max_by(F.struct(F.col(label).alias("label"), F.col("score")), _rank_key(label=label))
     return (
         line_scores.groupBy("doc_id")
         .agg(best.alias("b"))
@@ -141,24 +128,31 @@ def best_per_id(line_scores: DataFrame) -> DataFrame:
 
 
 def predict(records: DataFrame, model: Model) -> DataFrame:
-    """``(doc_id, predicted, score)``, one row per distinct id with a line."""
-    return best_per_id(line_class_scores(keyed_lines(records), model))
+    """``(doc_id, predicted, score)``, one row per distinct id with a line.
+
+    Class numbers follow label order, so ties are settled before labels return.
+    """
+    scores, numbers = _numbered_scores(scoring_lines(records), model)
+    best = best_per_id(scores, "class").withColumnRenamed("predicted", "class")
+    return best.join(numbers, "class").select("doc_id", F.col("label").alias("predicted"), "score")
 
 
 def token_likelihoods(records: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, pos, word, label, prob)`` for every token and class.
 
     The literal form of the scoring rule: the class's probability of the
-    word if it saw the word, else its fallback.
+    word if it saw the word, else its fallback.  Tokens meet one row per word,
+    which holds the probabilities of all classes, and are expanded after that.
     """
-    tokens = scoring_token_rows(records)
-    classes = model.classes.select("label", F.col("unseen_prob"))
-    words = model.words.select("label", "word", F.col("prob").alias("seen_prob"))
+    classes = model.classes.agg(F.collect_list(F.struct("label", F.col("unseen_prob").alias("prob"))).alias("unseen"))
+    seen = model.words.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "prob"))).alias("seen"))
+    words = seen.crossJoin(classes).select("word", F.transform("unseen", lambda c: F.struct(
+        c["label"].alias("label"), F.coalesce(F.try_element_at("seen", c["label"]), c["prob"]).alias("prob"),
+    )).alias("probs"))
     return (
-        tokens.crossJoin(classes)
-        .join(words, ["label", "word"], "left")
-        .select("doc_id", "pos", "word", "label",
-                F.coalesce(F.col("seen_prob"), F.col("unseen_prob")).alias("prob"))
+        scoring_token_rows(records).join(words, "word", "left").crossJoin(classes)
+        .select("doc_id", "pos", "word", F.inline(F.coalesce("probs", "unseen")))
     )
 
 
@@ -202,7 +196,7 @@ def posterior_probabilities(records: DataFrame, model: Model) -> DataFrame:
     normalised with a max-shifted softmax.
     """
     lines = scoring_lines(records)
-    scores = line_class_scores(keyed_lines(records), model)
+    scores = line_class_scores(lines, model)
     best = best_per_id(scores).select(
         "doc_id", "predicted", F.round("score", 6).alias("best_round")
     )

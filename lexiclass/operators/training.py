@@ -8,8 +8,8 @@ lines of class ``c`` containing word ``w`` at least once:
 * any other word ``p(c, w) = 1 / (N_c + 2)``.
 
 The model stays distributed as two tables: ``classes(label, n_docs, prior,
-unseen_prob)`` and the sparse ``words(label, word, doc_freq, prob)``, with
-no row for pairs that never occur.
+unseen_prob)`` and the sparse ``word_counts(label, word, doc_freq)``, with
+no row for pairs that never occur.  ``words`` adds their probabilities.
 """
 
 from __future__ import annotations
@@ -27,10 +27,13 @@ class Model:
     """A trained classifier: the class table and the sparse word table."""
 
     classes: DataFrame  # label, n_docs, prior, unseen_prob
-    words: DataFrame  # label, word, doc_freq, prob
+    word_counts: DataFrame  # label, word, doc_freq
 
-    def persist(self) -> "Model":
-        return Model(self.classes.persist(), self.words.persist())
+    @property
+    def words(self) -> DataFrame:
+        """``(label, word, doc_freq, prob)`` with ``prob = (doc_freq + 1) / (n_docs + 2)``."""
+        return self.word_counts.join(self.classes.select("label", "n_docs"), "label").select(
+            "label", "word", "doc_freq", ((F.col("doc_freq") + 1) / (F.col("n_docs") + 2)).alias("prob"))
 
 
 def training_terms(corpus: DataFrame) -> DataFrame:
@@ -90,35 +93,16 @@ def likelihood_table(word_probs: DataFrame, unseen_probs: DataFrame) -> DataFram
     return word_probs.select("label", "word", "prob").unionByName(fallback)
 
 
-def model_from_counts(class_counts: DataFrame, word_counts: DataFrame, keys: list[str] = ()) -> Model:
-    """The model from ``(label, n_docs)`` and ``(label, word, doc_freq)``.
-
-    With ``keys``, the tables hold one model per key value (for example a
-    cross-validation fold) and priors are taken within each key.
-    """
-    keys = list(keys)
-    if keys:
-        totals = class_counts.groupBy(*keys).agg(F.sum("n_docs").alias("total"))
-        with_total = class_counts.join(totals, keys)
-        total = F.col("total")
-    else:
-        with_total = class_counts
-        total = class_counts.select(F.sum("n_docs")).scalar()
-    classes = with_total.select(
-        *keys,
+def model_from_counts(class_counts: DataFrame, word_counts: DataFrame) -> Model:
+    """The model from ``(label, n_docs)`` and ``(label, word, doc_freq)``."""
+    total = class_counts.select(F.sum("n_docs")).scalar()
+    classes = class_counts.select(
         "label",
         "n_docs",
         (F.col("n_docs") / total).alias("prior"),
         (F.lit(1.0) / (F.col("n_docs") + 2)).alias("unseen_prob"),
     )
-    words = word_counts.join(class_counts.select(*keys, "label", "n_docs"), [*keys, "label"]).select(
-        *keys,
-        "label",
-        "word",
-        "doc_freq",
-        ((F.col("doc_freq") + 1) / (F.col("n_docs") + 2)).alias("prob"),
-    )
-    return Model(classes, words)
+    return Model(classes, word_counts.select("label", "word", "doc_freq"))
 
 
 def fit(corpus: DataFrame) -> Model:
@@ -142,12 +126,3 @@ def merge_counts(class_counts: list[DataFrame], word_counts: list[DataFrame]) ->
         classes.groupBy("label").agg(F.sum("n_docs").alias("n_docs")),
         words.groupBy("label", "word").agg(F.sum("doc_freq").alias("doc_freq")),
     )
-
-
-def update_model(model: Model, corpus: DataFrame) -> Model:
-    """The model after adding a batch of labelled documents by merging counts."""
-    classes, words = merge_counts(
-        [model.classes, class_doc_counts(corpus)],
-        [model.words, class_word_doc_counts(corpus)],
-    )
-    return model_from_counts(classes, words)

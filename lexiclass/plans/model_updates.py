@@ -86,31 +86,34 @@ def cross_validate(records: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
 
     All fold models come from one pass: counts are taken per fold, and the
     model that holds fold ``f`` out is the total minus fold ``f``'s counts.
-    Each line is then scored only against the model of its own fold, with
-    ``fold`` as an extra join key, so the training data is read once.
+    A word's row carries the logarithms of all folds, and each line takes
+    those of its own.
     """
     rows = records.where(F.col("doc_id").isNotNull()).withColumn("fold", fold_of("doc_id", n_folds))
-    folds = F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("fold")
-    fold_classes = rows.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n_in"))
+
+    def others(keys: list[str], frame: DataFrame) -> DataFrame:
+        """Per key, an array with the rows outside each fold."""
+        return frame.groupBy(*keys).agg(F.array(*[F.count_if(F.col("fold") != f) for f in range(n_folds)]).alias("n"))
+
+    by_label = others(["label"], rows)
+    numbers = S.numbered_classes(by_label)
+    held = by_label.join(numbers, "label").select("class", F.posexplode("n").alias("fold", "n_docs"))
+    totals = held.groupBy("fold").agg(F.sum("n_docs").alias("total"))
+    classes = held.where(F.col("n_docs") > 0).join(totals, "fold").select(
+        "fold", "class", F.log(F.col("n_docs") / F.col("total")).alias("log_prior"),
+        F.log(F.col("n_docs") + 2).alias("log_denom"))
     terms = rows.select("fold", "label", F.explode(training_words("text")).alias("word"))
-    fold_words = terms.groupBy("fold", "label", "word").agg(F.count(F.lit(1)).alias("df_in"))
-    all_classes = fold_classes.groupBy("label").agg(F.sum("n_in").alias("n_all"))
-    all_words = fold_words.groupBy("label", "word").agg(F.sum("df_in").alias("df_all"))
-    held_classes = (
-        all_classes.select("label", "n_all", folds)
-        .join(fold_classes, ["fold", "label"], "left")
-        .select("fold", "label", (F.col("n_all") - F.coalesce("n_in", F.lit(0))).alias("n_docs"))
-        .where(F.col("n_docs") > 0)
-    )
-    held_words = (
-        all_words.select("label", "word", "df_all", folds)
-        .join(fold_words, ["fold", "label", "word"], "left")
-        .select("fold", "label", "word", (F.col("df_all") - F.coalesce("df_in", F.lit(0))).alias("doc_freq"))
-        .where(F.col("doc_freq") > 0)
+    words = (
+        others(["label", "word"], terms).join(numbers, "label").groupBy("word")
+        .agg(F.collect_list(F.struct("class", "n")).alias("c"))
+        .select("word", F.col("c.class").alias("classes"), "c.n")
     )
-    model = T.model_from_counts(held_classes, held_words, keys=["fold"])
-    scores = S.line_class_scores(S.keyed_lines(rows, ["fold"]), model, keys=["fold"])
-    preds = S.best_per_id(scores.drop("fold")).withColumn("fold", fold_of("doc_id", n_folds))
+    # Words that only the held-out fold has seen stay NULL.
+    log_nums = F.transform("n", lambda n: F.when(F.get(n, F.col("fold")) > 0, F.log(F.get(n, F.col("fold")) + 1)))
+    lines = S.scoring_lines(rows).withColumn("fold", fold_of("doc_id", n_folds))
+    scores = S.sum_class_parts(lines, classes, words, ["fold"], log_nums)
+    preds = S.best_per_id(scores, "class").join(numbers, F.col("predicted") == F.col("class")).select(
+        "doc_id", F.col("label").alias("predicted"), fold_of("doc_id", n_folds).alias("fold"))
     truth = C.true_labels(rows)
     hit = F.coalesce(F.col("predicted") == F.col("label"), F.lit(False))
     return preds.join(truth, "doc_id", "left").groupBy("fold").agg(

@@ -41,7 +41,7 @@ def load_model(spark: SparkSession, root: str, attempt: str | None = None) -> Mo
     attempt = attempt or commit_log.latest_attempt(spark, root)
     return Model(
         commit_log.read_snapshot(spark, root, "classes", attempt).select(*CLASS_COLUMNS),
-        commit_log.read_snapshot(spark, root, "words", attempt).select(*WORD_COLUMNS),
+        commit_log.read_snapshot(spark, root, "words", attempt).select("label", "word", "doc_freq"),
     )
 
 
@@ -59,7 +59,7 @@ def merge_batch(spark: SparkSession, root: str, batch_name: str, class_counts: D
     batches = commit_log.read_snapshot(spark, root, "batches", attempt)
     if batches.where(F.col("batch") == batch_name).limit(1).count() > 0:
         return stored
-    classes, words = merge_counts([stored.classes, class_counts], [stored.words, word_counts])
+    classes, words = merge_counts([stored.classes, class_counts], [stored.word_counts, word_counts])
     merged = model_from_counts(classes, words)
     known = batches.unionByName(spark.createDataFrame([(batch_name,)], BATCH_SCHEMA))
     new_attempt = save_model(spark, root, merged, known, based_on=attempt)

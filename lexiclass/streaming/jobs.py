@@ -228,7 +228,7 @@ def counted_model(spark: SparkSession, out_path: str, base: Model | None = None,
     class_parts, word_parts = [classes], [words]
     if base is not None:
         class_parts.insert(0, base.classes)
-        word_parts.insert(0, base.words)
+        word_parts.insert(0, base.word_counts)
     merged_classes, merged_words = T.merge_counts(class_parts, word_parts)
     return T.model_from_counts(merged_classes.where(F.col("n_docs") > 0),
                                merged_words.where(F.col("doc_freq") > 0))
@@ -281,7 +281,7 @@ def live_model_classification(spark: SparkSession, messages: DataFrame, feedback
             previous = counted_model(spark, out_path, base, before_batch=batch_id)
         else:
             previous = base
-        merged_classes, merged_words = T.merge_counts([previous.classes, classes], [previous.words, words])
+        merged_classes, merged_words = T.merge_counts([previous.classes, classes], [previous.word_counts, words])
         model = T.model_from_counts(merged_classes.where(F.col("n_docs") > 0),
                                     merged_words.where(F.col("doc_freq") > 0))
         arrivals = batch.where(F.col("kind") == "arrival").select(
