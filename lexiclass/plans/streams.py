@@ -46,26 +46,29 @@ def _classified(spark: SparkSession, base_dir: str) -> tuple[str, str]:
 def stream_classify_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each streamed message id classified once with the line model."""
     _, out = _classified(spark, base_dir)
-    return commit_log.read_log(spark, out, "predictions")
+    return J.current_rows(spark, out, "predictions")
 
 
 def stream_hourly_class_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents per UTC hour of sent time and predicted class."""
     _, out = _classified(spark, base_dir)
-    return J.summed(spark, out, "hourly", ["window_start", "predicted"])
+    table = work_dir(spark, "hourly-volume")
+    commit_log.commit(spark, table, {"windows": J.hourly_volume(J.current_rows(spark, out, "predictions"))})
+    return commit_log.read_snapshot(spark, table, "windows")
 
 
 def stream_channel_class_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents per channel and predicted class, with the class's share of the channel."""
     _, out = _classified(spark, base_dir)
-    return J.channel_mix(spark, out)
+    return J.channel_mix(J.current_rows(spark, out, "predictions"))
 
 
 def class_prior_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training prior of each class against its share of streamed predictions."""
     model_path, out = _classified(spark, base_dir)
     classes = load_model(spark, model_path).classes.select("label", "prior")
-    predicted = J.summed(spark, out, "channels", ["predicted"]).withColumnRenamed("predicted", "label")
+    predicted = (J.current_rows(spark, out, "predictions").groupBy(F.col("predicted").alias("label"))
+                 .agg(F.count(F.lit(1)).alias("n_docs")))
     total = predicted.select(F.sum("n_docs")).scalar()
     return classes.join(predicted, "label", "left").select(
         "label", "prior",
@@ -84,12 +87,12 @@ def _deduped(spark: SparkSession, base_dir: str) -> str:
 
 def stream_dedup_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first arrival of every message id."""
-    return commit_log.read_log(spark, _deduped(spark, base_dir), "arrivals")
+    return J.current_rows(spark, _deduped(spark, base_dir), "arrivals")
 
 
 def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages per UTC day of sent time and lateness band."""
-    return J.summed(spark, _deduped(spark, base_dir), "late", ["day", "band"])
+    return J.late_arrivals(J.current_rows(spark, _deduped(spark, base_dir), "arrivals"))
 
 
 def approx_stream_distinct_docs_hourly(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,10 +4,9 @@ Every job reads its inputs with ``readStream``, keeps its state in the
 checkpointed state store and writes each micro-batch through
 ``foreachBatch`` into a commit log keyed by the batch number (see
 :mod:`lexiclass.sources.commit_log`).  A batch replayed after a restart
-replaces its own rows, so outputs are exactly-once.  Aggregates that late
-data can change are written as per-batch *deltas* (counts of the documents
-first seen in that batch) and summed when read, so a late message simply
-adds to the window it belongs to.
+replaces its own rows, so outputs are exactly-once.  A row that later data
+can change is written again by the batch that changes it; readers take the
+latest, and counts over such rows follow from them.
 
 ``run`` starts a query with an ``availableNow`` trigger, which processes
 everything present and stops; with a processing-time trigger the same
@@ -56,20 +55,27 @@ def lateness_band(received: str, sent: str) -> F.Column:
 
 def dedup_messages(spark: SparkSession, messages: DataFrame, out_path: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Append the first arrival of every message id, and per-day lateness deltas.
+    """Keep the first arrival of every message id in the part ``arrivals``.
 
-    Parts: ``arrivals`` (the message columns) and ``late`` ``(day, band,
-    n_docs)`` over first arrivals with a ``sent_at``.
+    :func:`current_rows` reads it.  A delivery that turns up late but was received
+    earlier than the known one replaces it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        late = (batch.where(F.col("sent_at").isNotNull())
-                .groupBy(utc_day("sent_at").alias("day"), lateness_band("received_at", "sent_at").alias("band"))
-                .agg(F.count(F.lit(1)).alias("n_docs")))
-        commit_log.commit(spark, out_path, {"arrivals": batch, "late": late}, batch_id)
-        batch.unpersist()
+        commit_log.commit(spark, out_path, {"arrivals": batch.withColumn("batch_id", F.lit(batch_id))}, batch_id)
+
+    return run(first_arrivals(messages), handle, checkpoint, output_mode="update", available_now=available_now)
+
+
+def current_rows(spark: SparkSession, out_path: str, part: str) -> DataFrame:
+    """The latest row of each ``doc_id`` in ``part``."""
+    return latest_rows(commit_log.read_log(spark, out_path, part), ["doc_id"]).drop("batch_id")
+
 
-    return run(first_arrivals(messages), handle, checkpoint, available_now=available_now)
+def late_arrivals(arrivals: DataFrame) -> DataFrame:
+    """``(day, band, n_docs)`` of first arrivals with a ``sent_at``."""
+    return (arrivals.where(F.col("sent_at").isNotNull())
+            .groupBy(utc_day("sent_at").alias("day"), lateness_band("received_at", "sent_at").alias("band"))
+            .agg(F.count(F.lit(1)).alias("n_docs")))
 
 
 # Classification ---------------------------------------------------------------
@@ -85,40 +91,33 @@ def classify_rows(docs: DataFrame, model: Model) -> DataFrame:
 
 def classify_messages(spark: SparkSession, messages: DataFrame, model_path: str, out_path: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Classify each message id once, with the saved model at ``model_path``.
+    """Classify the first arrival of each message id with the saved model at ``model_path``.
 
-    Parts: ``predictions``, ``hourly`` ``(window_start, predicted, n_docs)``
-    deltas by hour of ``sent_at`` (messages without ``sent_at`` or more than
-    7 days late left out) and ``channels`` ``(channel, predicted, n_docs)``
-    deltas.
+    The part ``predictions`` is read with :func:`current_rows`.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Scoring reads the arrivals twice; the stateful step behind them should run once.
-        batch = batch.persist()
-        model = load_model(spark, model_path)
-        rows = classify_rows(batch, model).persist()
-        in_window = F.col("sent_at").isNotNull() & (
-            F.unix_micros("first_received_at") - F.unix_micros("sent_at") <= LATE_LIMIT_US
-        )
-        hourly = rows.where(in_window).groupBy(utc_hour("sent_at").alias("window_start"), "predicted").agg(
-            F.count(F.lit(1)).alias("n_docs"))
-        channels = rows.groupBy("channel", "predicted").agg(F.count(F.lit(1)).alias("n_docs"))
-        commit_log.commit(spark, out_path, {"predictions": rows, "hourly": hourly, "channels": channels}, batch_id)
-        rows.unpersist()
-        batch.unpersist()
+        # Scoring reads the arrivals more than once; written first, the stateful step behind them runs once.
+        attempt = commit_log.commit(spark, f"{out_path}/arrivals", {"rows": batch}, batch_id)
+        arrivals = commit_log.read_snapshot(spark, f"{out_path}/arrivals", "rows", attempt)
+        rows = classify_rows(arrivals, load_model(spark, model_path)).withColumn("batch_id", F.lit(batch_id))
+        commit_log.commit(spark, out_path, {"predictions": rows}, batch_id)
+
+    return run(first_arrivals(messages), handle, checkpoint, output_mode="update", available_now=available_now)
 
-    return run(first_arrivals(messages), handle, checkpoint, available_now=available_now)
 
+def hourly_volume(predictions: DataFrame) -> DataFrame:
+    """``(window_start, predicted, n_docs)`` by hour of ``sent_at``.
 
-def summed(spark: SparkSession, out_path: str, part: str, keys: list[str]) -> DataFrame:
-    """Sum the per-batch ``n_docs`` deltas of ``part`` by ``keys``."""
-    return commit_log.read_log(spark, out_path, part).groupBy(*keys).agg(
-        F.sum("n_docs").cast("bigint").alias("n_docs"))
+    Messages without ``sent_at`` or more than 7 days late are left out.
+    """
+    late = F.unix_micros("first_received_at") - F.unix_micros("sent_at")
+    return predictions.where(late <= LATE_LIMIT_US).groupBy(
+        utc_hour("sent_at").alias("window_start"), "predicted").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def channel_mix(spark: SparkSession, out_path: str) -> DataFrame:
-    """``(channel, predicted, n_docs, share)`` from the channel deltas."""
-    counts = summed(spark, out_path, "channels", ["channel", "predicted"])
+def channel_mix(predictions: DataFrame) -> DataFrame:
+    """``(channel, predicted, n_docs, share)``: each class's share of its channel."""
+    counts = predictions.groupBy("channel", "predicted").agg(F.count(F.lit(1)).alias("n_docs"))
     per_channel = Window.partitionBy("channel")
     return counts.withColumn("share", F.col("n_docs") / F.sum("n_docs").over(per_channel))
 

@@ -1,9 +1,10 @@
-"""Per-document streaming state, kept by ``applyInPandasWithState``.
+"""Streaming state per document id.
 
-Spark groups each micro-batch by ``doc_id`` and hands every group, with its
-stored state, to a small pandas function; the state lives in the state
-store and is checkpointed with the query, so a restart resumes exactly.
-The per-group Python work is a few comparisons on the rows of one id.
+First arrivals are a streaming aggregate.  The join of messages with human
+feedback keeps its state with ``applyInPandasWithState``: Spark groups each
+micro-batch by ``doc_id`` and hands every group, with its stored state, to a
+small pandas function.  Both live in the state store and are checkpointed with
+the query, so a restart resumes exactly.
 """
 
 from __future__ import annotations
@@ -15,36 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-ARRIVAL_COLUMNS = ["doc_id", "sent_at", "received_at", "channel", "text"]
-
-
-def _first_arrival_keeper(columns: list[str]):
-    """The state function behind :func:`first_arrivals`.
-
-    Built by a factory so that it travels to the Python workers with its
-    code, without the workers having to import this package.
-    """
-
-    def keep(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        state.update((True,))
-        yield rows.loc[[rows["received_at"].idxmin()], columns]
-
-    return keep
-
-
 def first_arrivals(messages: DataFrame) -> DataFrame:
-    """Each message id once, as its earliest-received row within the batch it first appears in.
+    """Each message id with its earliest-received row, as a streaming aggregate.
 
-    Redeliveries and copies in later batches are dropped by the stored
-    per-id flag.
+    Of rows received together, the one with the greatest ``sent_at``, then
+    ``channel``, then ``text`` counts, NULLs lowest.  In update mode an id comes
+    again when more of its rows arrive; the latest batch holds the row that counts.
     """
-    out_schema = messages.select(*ARRIVAL_COLUMNS).schema
-    return messages.select(*ARRIVAL_COLUMNS).groupBy("doc_id").applyInPandasWithState(
-        _first_arrival_keeper(list(ARRIVAL_COLUMNS)), out_schema, "seen boolean", "append",
-        GroupStateTimeout.NoTimeout
+    received = (-F.unix_micros("received_at")).alias("received")
+    return (
+        messages.groupBy("doc_id").agg(F.max(F.struct(received, "sent_at", "channel", "text")).alias("r"))
+        .select("doc_id", "r.sent_at", F.timestamp_micros(-F.col("r.received")).alias("received_at"),
+                "r.channel", "r.text")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lexiclass.operators import corpus as C
@@ -95,10 +96,12 @@ def test_revision_merge_is_order_free_and_idempotent(spark, base):
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, base):
-    # The arrival folder is filled from doc_stream in three parts, added between runs.
+    # The arrival folder is filled from doc_stream in three parts, the latest arrivals first.
     source = work_dir(spark, "arrivals")
     messages = read_table(spark, base, "doc_stream")
-    parts = messages.randomSplit([1.0, 1.0, 1.0], seed=7)
+    third = F.ntile(3).over(Window.orderBy(F.desc("received_at")))
+    numbered = messages.withColumn("third", third).persist()
+    parts = [numbered.where(F.col("third") == n).drop("third") for n in (1, 2, 3)]
     parts[0].coalesce(1).write.parquet(source)
     out, checkpoint = work_dir(spark, "out"), work_dir(spark, "checkpoint")
     SJ.dedup_messages(spark, read_stream(spark, source, max_files_per_trigger=1), out, checkpoint)
@@ -106,9 +109,12 @@ def test_stream_restart_neither_loses_nor_repeats(spark, base):
         part.coalesce(1).write.mode("append").parquet(source)
     for _ in range(2):
         SJ.dedup_messages(spark, read_stream(spark, source, max_files_per_trigger=1), out, checkpoint)
-    rows = commit_log.read_log(spark, out, "arrivals")
+    rows = SJ.current_rows(spark, out, "arrivals")
     n_ids = messages.select("doc_id").distinct().count()
     assert rows.count() == rows.select("doc_id").distinct().count() == n_ids
+    first = messages.groupBy("doc_id").agg(F.min("received_at").alias("received_at"))
+    assert first.exceptAll(rows.select("doc_id", "received_at")).count() == 0
+    assert rows.exceptAll(messages.select(rows.columns).distinct()).count() == 0
 
 
 def test_sketch_bounds(spark, base):
@@ -277,10 +283,10 @@ def test_classifying_stream_restart_emits_each_id_once(spark, base):
     parts[1].coalesce(1).write.mode("append").parquet(source)
     for _ in range(2):
         SJ.classify_messages(spark, read_stream(spark, source), model, out, checkpoint)
-    rows = commit_log.read_log(spark, out, "predictions")
+    rows = SJ.current_rows(spark, out, "predictions")
     n_ids = messages.select("doc_id").distinct().count()
     assert rows.count() == rows.select("doc_id").distinct().count() == n_ids
-    hourly = SJ.summed(spark, out, "hourly", ["window_start", "predicted"]).agg(F.sum("n_docs")).first()[0]
+    hourly = SJ.hourly_volume(rows).agg(F.sum("n_docs")).first()[0]
     in_window = rows.where(F.col("sent_at").isNotNull() & (
         F.unix_micros("first_received_at") - F.unix_micros("sent_at") <= SJ.LATE_LIMIT_US)).count()
     assert hourly == in_window
