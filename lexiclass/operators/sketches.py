@@ -26,7 +26,6 @@ from lexiclass.operators.training import class_doc_counts, training_terms
 HLL_LG_K = 16
 TOP_K_TRACKED = 1_000_000
 QUANTILE_ACCURACY = 10_000
-CMS_DEPTH = 4
 CMS_WIDTH = 1 << 20
 # Seeds of the count-min hash rows.
 CMS_SEEDS = [11, 23, 37, 41]
