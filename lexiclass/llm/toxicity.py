@@ -3,9 +3,10 @@
 Only whole documents carry labels, yet one sentence is enough to make a
 document toxic.  Each sentence gets a probability from a linear model over
 hashed words and word beginnings; a document's probability is the noisy-or of
-its sentences, ``1 - prod(1 - p)``.  Training pushes the document's error back
-through the noisy-or, so the blame settles on the sentences that explain it,
-and the fitted model can point at them.
+what its sentences add to a plain one, ``1 - prod(1 - p)``, so plain sentences
+count for nothing however many there are.  Training pushes the document's error
+back through the noisy-or, so the blame settles on the sentences that explain
+it, and the fitted model can point at them.
 """
 
 from __future__ import annotations
@@ -37,6 +38,11 @@ def word_features(word: str) -> list[int]:
     return [crc32(part.encode("utf-8", "replace")) >> (32 - BITS) for part in parts]
 
 
+def evidence(sums: np.ndarray, bias: float) -> np.ndarray:
+    """``-log(1 - p)`` of sentences by their sums of weights, above that of a sentence without any."""
+    return np.logaddexp(0, np.maximum(sums, 0) + bias) - np.logaddexp(0, bias)
+
+
 class SentenceModel:
     """Linear sentence scores; ``weights`` has one entry per hashed feature."""
 
@@ -55,17 +61,17 @@ class SentenceModel:
         return score
 
     def sentences(self, text: str) -> np.ndarray:
-        """The probability of each sentence that holds a word, in text order."""
+        """The probability of each sentence that holds a word, in text order; 0 without evidence."""
         found = (WORD.findall(part) for part in SENTENCE.split(text.lower()))
         sums = np.array([sum(map(self.word, words)) for words in found if words])
-        return 1 / (1 + np.exp(-np.clip(sums + self.bias, -30, 30)))
+        return -np.expm1(-evidence(sums, self.bias))
 
     def document(self, text: str) -> tuple[float, int]:
         """Noisy-or over the sentences, and the position of the worst one (-1 without words)."""
         p = self.sentences(text)
         if not len(p):
             return 0.0, -1
-        return float(-np.expm1(np.log1p(-np.minimum(p, 1 - 1e-12)).sum())), int(p.argmax())
+        return float(abs(np.expm1(np.log1p(-np.minimum(p, 1 - 1e-12)).sum()))), int(p.argmax())
 
 
 def fit(
@@ -103,6 +109,8 @@ def fit(
     weights, seen, bias = np.zeros(1 << BITS), np.full(1 << BITS, 1e-2), 0.0
     # Plain sentences start so low that a whole document of them stays below one in twenty.
     bias = float(np.log(0.05 / max(1.0, np.mean([len(sizes) for _, sizes in docs] or [1]))))
+    # In training, a document without evidence is as likely toxic as any other.
+    unexplained = toxic / max(1, len(labels))
     order = np.random.default_rng(7)
     for _ in range(epochs):
         for chosen in np.array_split(order.permutation(usable), max(1, len(usable) // batch)):
@@ -113,18 +121,19 @@ def fit(
             sentences = np.array([len(docs[i][1]) for i in chosen])
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             firsts = np.concatenate([[0], np.cumsum(sentences)[:-1]])
-            z = np.add.reduceat(weights[features], starts) + bias
-            p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-            whole = -np.expm1(np.add.reduceat(np.log1p(-np.minimum(p, 1 - 1e-12)), firsts))
+            z = np.add.reduceat(weights[features], starts)
+            p = np.where(z >= 0, 1 / (1 + np.exp(-np.clip(z + bias, -30, 30))), 0)
+            whole = 1 - (1 - unexplained) * np.exp(-np.add.reduceat(evidence(z, bias), firsts))
             # d loss / d z: p for a clean document, -p (1 - P) / P for a toxic one.
-            blame = np.where(y[chosen] > 0, -(1 - whole) / np.maximum(whole, 1e-9), 1.0)
+            blame = np.where(y[chosen] > 0, -(1 - whole) / whole, 1.0)
             step = p * np.repeat(blame, sentences)
             kept = free[features]
             touched, where = np.unique(features[kept], return_inverse=True)
             gradient = np.bincount(where, np.repeat(step, sizes)[kept], len(touched)) + decay * weights[touched]
             seen[touched] += gradient**2
             weights[touched] -= rate * gradient / np.sqrt(seen[touched])
-            bias -= 0.002 * float(np.clip(step.sum(), -5, 5))
+            background = np.where(z >= 0, 1 / (1 + np.exp(-bias)), 0)
+            bias -= 0.002 * float(np.clip(((p - background) * np.repeat(blame, sentences)).sum(), -5, 5))
     return SentenceModel(weights.astype(np.float32), bias)
 
 

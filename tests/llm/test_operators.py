@@ -180,6 +180,14 @@ def test_toxicity_learns_words_from_document_labels():
     assert model.document("") == (0.0, -1)
 
 
+def test_length_alone_makes_no_document_toxic():
+    # Made-up documents; "zork" stands for an insult.
+    rude, plain = ([words(i, 30) + end for i in range(start, start + 40)] for start, end in ((0, ". you zork."), (5000, ".")))
+    model = toxicity.fit(rude + plain, [1] * 40 + [0] * 40)
+    assert model.document("plain talk. " * 20_000)[0] < 0.01
+    assert model.document("plain talk. " * 20_000 + "you zork.")[0] >= 0.5
+
+
 def test_quality_learns_from_statistics():
     good, bad = [words(i, 60).encode() for i in range(80)], [words(i, 60).upper().encode() for i in range(80)]
     x = np.array([quality.describe(t) for t in good + bad])
