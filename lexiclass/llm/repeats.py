@@ -231,8 +231,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             size = 0
             for batch in batches:
                 for row in zip(*(c.to_pylist() for c in batch.columns)):
-                    # A new array starts between groups only.
-                    if size > ARRAY_BYTES and row[:3] != held[-1][:3]:
+                    # A new array starts between groups only, and always between two pairs of tiles
+                    # of one key, which can hold the same tile.
+                    if held and row[:3] != held[-1][:3] and (size > ARRAY_BYTES or row[0] == held[-1][0]):
                         yield held
                         held, size = [], 0
                     held.append(row)

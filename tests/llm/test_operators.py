@@ -125,6 +125,19 @@ def test_repeats_against_counted_windows(docs, texts):
         assert rows[i].n_spans == np.count_nonzero(np.diff(np.concatenate([[0], cut.astype(int)])) == 1)
 
 
+def test_text_around_a_common_passage_stays_when_its_group_is_split(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TILE", 4)
+    common = words(1, 60)[:120]
+    rows = [(i, words(10 + i, 80) + common + words(100 + i, 80)) for i in range(12)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(rows)
+
+
 def test_maximal_repeats_leave_out_those_that_extend_to_the_left():
     rows = lambda before: [(b"abcd", before[0], 1), (b"abce", before[1], 2), (b"abxx", before[2], 3)]
     assert sorted(repeats.maximal_repeats(rows([1, 2, 3]), 10)) == [(12, [1, 2, 3]), (13, [1, 2])]
