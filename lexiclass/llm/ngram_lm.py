@@ -4,7 +4,7 @@ The first level of the trie is the vocabulary, in order of word hashes.  An entr
 of a lower level is coded as its parent's number times the size of the
 vocabulary plus its word, so a level is one ascending sequence and a lookup is a
 search relative to the context.  Each entry keeps its probability given the
-context in one byte; how far it is trusted against the shorter context depends
+context in two bytes; how far it is trusted against the shorter context depends
 on how often and how evenly the context was seen, and is learnt by leaving
 each occurrence out once.
 
@@ -48,11 +48,14 @@ def word_hash(word: bytes) -> int:
 
 
 def quantise(share: np.ndarray) -> np.ndarray:
-    """A share in (0, 1] as one byte on a logarithmic scale; 0 is kept for none."""
-    return np.clip(np.rint(255 + 16 * np.log2(share)), 1, 255).astype(np.uint8)
+    """A share in (0, 1] as two bytes on a logarithmic scale; 0 is kept for none.
+
+    The scale ends near 2^-64, below one part of any count.
+    """
+    return np.rint(65535 + 1024 * np.log2(share)).astype(np.uint16)
 
 
-SHARES = np.concatenate([[0], 2.0 ** ((np.arange(1, 256) - 255) / 16)])
+SHARES = np.concatenate([[0], 2.0 ** ((np.arange(1, 65536) - 65535) / 1024)])
 
 
 def word_kind(count: np.ndarray) -> np.ndarray:

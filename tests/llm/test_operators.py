@@ -165,6 +165,15 @@ def test_language_model_base_and_gain(spark, docs, texts):
     assert rows[7].score > rows[7].base_score
 
 
+def test_language_model_shares_of_each_context_sum_to_one(spark):
+    # One word with 150,000 followers, each of which has a single follower.
+    text = " ".join(f"the w{i}" for i in range(150_000))
+    model = ngram_lm.train(spark.createDataFrame([(1, text)], "doc_id bigint, text string"))
+    shares = [ngram_lm.SHARES[ngram_lm.open_arrays(path)["pair_share"]].sum() for path in model.shards.values()]
+    # The end precedes the first word, so every word is a context but what follows the last is the end.
+    assert sum(shares) == pytest.approx(model.size, abs=0.01)
+
+
 def test_embeddings_against_all_pairs(spark):
     draw = np.random.default_rng(4)
     base = draw.standard_normal((60, 24))
