@@ -45,7 +45,7 @@ def describe(text: bytes) -> tuple[float, ...]:
         float(np.log1p(n)), size / n, float(count @ UPPER) / letters, float(count[48:58].sum()) / size, count[32] / size,
         len(lines) / n, count[46] / n, count[44] / n, (count[33] + count[63]) / n, count[124] / n,
         float(count @ SYMBOLS) / size, float(count[128:].sum()) / size, len(set(words)) / n, len(set(lines)) / len(lines),
-        marked / n, sum(len(w) > 12 for w in words[:: max(1, n // 500)]) / len(words[:: max(1, n // 500)]),
+        marked / n, sum(map((12).__lt__, map(len, words))) / n,
     )
 
 

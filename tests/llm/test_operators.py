@@ -219,6 +219,10 @@ def test_quality_learns_from_statistics():
     assert quality.describe(b"") == (0.0,) * len(quality.FEATURES)
 
 
+def test_long_words_are_counted_over_the_whole_text():
+    assert quality.describe(b"short extraordinarily " * 1000)[quality.FEATURES.index("long_words")] == 0.5
+
+
 def test_page_text_leaves_out_what_surrounds_the_article(spark):
     # Made-up pages.
     page = lambda i: (
