@@ -22,14 +22,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-HIDDEN_TEXT = "script|style|noscript|template|svg|iframe|object|textarea|select|math"
+HIDDEN_TEXT = "script|style|noscript|template|svg|iframe|object|textarea|select"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + HIDDEN_TEXT + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>|<(?P<hidden>" + HIDDEN_TEXT + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-INLINE = frozenset(
+MATH = frozenset(
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mglyph mi mmultiscripts mn mo mover mpadded mphantom "
+    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
+INLINE = MATH | frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span "
     "strike strong sub sup time tt u var wbr br img input button".split()
 )
@@ -88,7 +92,7 @@ def blocks(page: str) -> list[Block]:
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
-            elif tag in VOID:
+            elif tag in VOID or tag in MATH and token["rest"].endswith("/"):
                 pass
             elif token["close"]:
                 for i in range(len(stack) - 1, -1, -1):

@@ -236,6 +236,15 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert text[90] == ""
 
 
+def test_page_text_keeps_formulas_and_what_follows_closed_drawings():
+    # A made-up page.
+    page = (
+        '<p>one <svg class="a>b" width="1"/> two <svg><text>drawn</text></svg>three</p>'
+        "<p>so <math><mi>a</mi><mspace/><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></math> holds <math/> here</p><p>end</p>"
+    )
+    assert [b.text for b in html_text.blocks(page)] == ["one two three", "so a=b2 holds here", "end"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert jaccard.similar_documents(none).count() == 0
