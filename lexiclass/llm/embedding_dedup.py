@@ -2,7 +2,7 @@
 
 Vectors are turned onto the principal axes of a sample, where the first few
 coordinates hold most of every product.  Sorted along the first axis, they
-form tiles; a pair of tiles is compared only if their ranges come close enough.
+form tiles, apart for each length of vectors; a pair of tiles is compared only if their ranges come close enough.
 Within a pair, the products of the leading coordinates are summed first, and
 the norms of what is left bound the rest: a pair that can't reach the threshold
 any more is dropped.  The others are decided on the exact vectors.
@@ -56,9 +56,9 @@ def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000)
     Returns ``vec_id``, ``n_links`` (other vectors with a cosine of ``least`` or more),
     ``component_id`` (smallest id reachable by links) and ``kept`` (whether it stands for
     its group).  Null and zero vectors, and those with null or non-finite components,
-    link with nothing; so do vectors of another length than most.  The principal
-    axes come from at most ``sample`` vectors; they only steer the order of work, never
-    the result.  Equal vectors take part once, so a vector with very many copies costs
+    link with nothing.  Only vectors of the same length link.  The principal axes of each
+    length come from at most ``sample`` vectors in all; they only steer the order of work,
+    never the result.  Equal vectors take part once, so a vector with very many copies costs
     no more than a single one.
     """
     spark = table.sparkSession
@@ -72,45 +72,56 @@ def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000)
     classes = spark.read.parquet(f"{folder}/classes")
 
     drawn = classes.orderBy(F.xxhash64("first"), "first").limit(sample).select("embedding").toPandas()["embedding"]
-    widths = [len(v) for v in drawn]
-    width = max(set(widths), key=widths.count) if widths else 1
-    known = unit(np.array([v for v in drawn if len(v) == width], float).reshape(-1, width)) if widths else np.zeros((0, width))
-    axes = np.linalg.eigh(known.T @ known)[1][:, ::-1].copy()
+    axes = {}
+    for width in set(map(len, drawn)):
+        known = unit(np.array([v for v in drawn if len(v) == width], float))
+        axes[width] = np.linalg.eigh(known.T @ known)[1][:, ::-1].copy()
     shared = spark.sparkContext.broadcast(axes)
 
+    def axes_of(width: int) -> np.ndarray:
+        """The principal axes for a length; those of the vectors themselves if the sample has none."""
+        found = shared.value.get(width)
+        return np.eye(width) if found is None else found
+
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = unit(np.array(batch.column(2).to_pylist(), float).reshape(batch.num_rows, -1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(x @ shared.value[:, 0]), pa.array([v.tobytes() for v in x], pa.binary())],
-                ["first", "copies", "lead", "unit"],
-            )
+            vectors = batch.column(2).to_pylist()
+            widths = np.array([len(v) for v in vectors], np.int32)
+            for width in np.unique(widths).tolist():
+                at = np.flatnonzero(widths == width)
+                x = unit(np.array([vectors[i] for i in at], float))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(widths[at]), batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
+                     pa.array(x @ axes_of(width)[:, 0]), pa.array([v.tobytes() for v in x], pa.binary())],
+                    ["width", "first", "copies", "lead", "unit"],
+                )
 
-    rows = classes.where(F.size("embedding") == width).select("first", "copies", "embedding")
-    turned = rows.mapInArrow(turn, "first bigint, copies bigint, lead double, unit binary")
+    rows = classes.select("first", "copies", "embedding")
+    turned = rows.mapInArrow(turn, "width int, first bigint, copies bigint, lead double, unit binary")
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of neighbours in order of the first axis, each one row."""
+        """Blocks of neighbours of one length in order of the first axis, each one row."""
         held: list[tuple] = []
 
         def block() -> pa.RecordBatch:
-            ids, copies, lead, units = zip(*held[:TILE])
-            del held[:TILE]
+            widths, ids, copies, lead, units = zip(*held)
+            held.clear()
             return pa.RecordBatch.from_pydict({
-                "tile": pa.array([ids[0]], pa.int64()), "low": [min(lead)], "high": [max(lead)],
+                "width": pa.array([widths[0]], pa.int32()), "tile": pa.array([ids[0]], pa.int64()), "low": [min(lead)], "high": [max(lead)],
                 "ids": [np.array(ids, np.int64).tobytes()], "copies": [np.array(copies, np.int64).tobytes()], "units": [b"".join(units)],
             })
 
         for batch in batches:
-            held += zip(*(c.to_pylist() for c in batch.columns))
-            while len(held) >= TILE:
-                yield block()
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if held and (len(held) == TILE or row[0] != held[-1][0]):
+                    yield block()
+                held.append(row)
         if held:
             yield block()
 
     parts = max(1, -(-rows.count() // (4 * TILE)))
-    schema = "tile bigint, low double, high double, ids binary, copies binary, units binary"
-    turned.repartitionByRange(parts, "lead", "first").sortWithinPartitions("lead", "first").mapInArrow(tile, schema).write.parquet(f"{folder}/tiles")
+    schema = "width int, tile bigint, low double, high double, ids binary, copies binary, units binary"
+    turned.repartitionByRange(parts, "width", "lead", "first").sortWithinPartitions("width", "lead", "first").mapInArrow(tile, schema).write.parquet(f"{folder}/tiles")
     tiles = spark.read.parquet(f"{folder}/tiles")
 
     # Unit vectors whose coordinates differ by more than this along any axis are too far apart.
@@ -120,8 +131,8 @@ def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000)
     b = tiles.select(*(F.col(c).alias(f"b_{c}") for c in tiles.columns))
     cells = lambda low, high: F.explode(F.sequence(F.floor(low / reach), F.floor(high / reach))).alias("cell")
     ranges = (
-        a.select("a_tile", "a_low", "a_high", cells(F.col("a_low") - reach, F.col("a_high") + reach))
-        .join(b.select("b_tile", "b_low", "b_high", cells(F.col("b_low"), F.col("b_high"))), "cell")
+        a.select(F.col("a_width").alias("width"), "a_tile", "a_low", "a_high", cells(F.col("a_low") - reach, F.col("a_high") + reach))
+        .join(b.select(F.col("b_width").alias("width"), "b_tile", "b_low", "b_high", cells(F.col("b_low"), F.col("b_high"))), ["width", "cell"])
         .where("a_tile <= b_tile")
         .where((F.col("a_low") - reach <= F.col("b_high")) & (F.col("b_low") - reach <= F.col("a_high")))
         .select("a_tile", "b_tile").distinct()
@@ -138,8 +149,8 @@ def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000)
             for i in range(batch.num_rows):
                 first, second, *blobs = (c[i].as_py() for c in batch.columns)
                 ids_a, copies_a, ids_b, copies_b = (np.frombuffer(blobs[k], np.int64) for k in (0, 1, 3, 4))
-                a, b = (np.frombuffer(blobs[k]).reshape(-1, width) for k in (2, 5))
-                links = close_pairs(a, b, shared.value, least)
+                a, b = (np.frombuffer(blobs[k]).reshape(len(ids), -1) for k, ids in ((2, ids_a), (5, ids_b)))
+                links = close_pairs(a, b, axes_of(a.shape[1]), least)
                 if first == second:
                     np.fill_diagonal(links, False)
                     ids, counts = ids_a, links @ copies_a

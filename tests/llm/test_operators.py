@@ -185,6 +185,15 @@ def test_embeddings_against_all_pairs(spark):
     assert [r.n_links for r in found] == [*((x @ x.T >= 0.95).sum(axis=1) - 1).tolist(), 0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("sample", [20_000, 1])
+def test_embeddings_of_every_length_are_compared(spark, sample):
+    draw = np.random.default_rng(5)
+    vectors = [v + 0.01 * draw.standard_normal(n) for n in (24, 24, 8, 3) for v in [draw.standard_normal(n)] for _ in range(2)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = embedding_dedup.similar_vectors(table, sample=sample).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(1, i - i % 2) for i in range(8)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(51, 80)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
