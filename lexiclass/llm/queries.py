@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.llm import decontamination, embedding_dedup, html_text, jaccard, ngram_lm, packing, quality, repeats, token_files, toxicity
+from lexiclass.llm import decontamination, embedding_dedup, html_text, jaccard, ngram_lm, packing, quality, repeats, sharding, token_files, toxicity
 from lexiclass.llm.common import fold, read_table
 from lexiclass.session import work_dir
 
@@ -107,3 +107,15 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard and slot of every document in 24 random shards with equal row counts."""
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", (F.octet_length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32")
+    )
+    return sharding.shuffled_shards(docs, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
