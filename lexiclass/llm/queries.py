@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiclass.llm import decontamination, embedding_dedup, html_text, jaccard, ngram_lm, packing, quality, repeats, sharding, token_files, toxicity
+from lexiclass.llm import decontamination, embedding_dedup, html_text, jaccard, ngram_lm, packing, phrases, quality, repeats, sharding, token_files, toxicity
 from lexiclass.llm.common import fold, read_table
 from lexiclass.session import work_dir
 
@@ -119,3 +119,8 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in every language."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"), longest=3, least=10, absorbed=50, most=2000)
