@@ -148,7 +148,7 @@ def repair(turns: DataFrame, chunk_bits: int = CHUNK_BITS) -> tuple[DataFrame, D
     """Repair all conversations: a report of each, and the repaired turns.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are left out.
-    A null role or text counts as one space.  A conversation's rows are taken by turn, nulls
+    A null role or text counts as one space; rows without a ``conv_id`` are left out.  A conversation's rows are taken by turn, nulls
     first, then by role and a digest of the text.  Blank texts and repetitions of an earlier
     role and text have to go; a text whose last character isn't ``.``, ``!`` or ``?`` is
     truncated and costs more to keep.  An empty table gives two empty ones.
@@ -167,7 +167,7 @@ def repair(turns: DataFrame, chunk_bits: int = CHUNK_BITS) -> tuple[DataFrame, D
         table.write.parquet(f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
-    texts = stored(turns.select(
+    texts = stored(turns.where("conv_id IS NOT NULL").select(
         F.monotonically_increasing_id().alias("id"), "conv_id", "turn",
         F.coalesce("role", F.lit(" ")).alias("role"), F.coalesce("text", F.lit(" ")).alias("text")), "texts")
     core = F.rtrim("text", F.lit(SPACES))
