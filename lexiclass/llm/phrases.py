@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,23 @@ from lexiclass.session import work_dir
 SHARDS = 4
 BITMAP_BITS = 28
 # Bytes of text that a task works through at once.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
+# Bytes of text whose phrases are merged together.
+BUCKET = 64 << 20
 # Upper case to lower case, tabs to spaces, and characters that end a piece to a byte that UTF-8 never has.
 BREAK = b"\xff"
 FOLD = bytes.maketrans(b"\t.,;:!?\n\v\f\r", b" " + BREAK * 10)
 SPACE = re.compile(rb"[ \xff]")
 
 
+class Numbers(dict):
+    """Numbers the words it is asked for in the order they come."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Block:
     """The words of one language in a block of text, as numbers from 1; 0 ends a piece.
 
@@ -43,9 +54,9 @@ class Block:
 
     def __init__(self, lang: str, words: list[bytes], old: int):
         self.lang, self.old = lang, old
-        self.words = [BREAK, *set(words).difference([BREAK])]
-        numbers = dict(zip(self.words, range(len(self.words))))
+        numbers = Numbers({BREAK: 0})
         self.numbers = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        self.words = list(numbers)
         seed = xxhash.xxh32_intdigest(lang)
         self.hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in self.words], np.uint64)
 
@@ -110,38 +121,62 @@ def blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Block]:
     yield from [block(lang) for lang in list(held)]
 
 
-def local_counts(docs: DataFrame, longest: int) -> DataFrame:
-    """``(shard, code, n)``: occurrences of every phrase hash in the blocks of a shard."""
+def mined_shards(docs: DataFrame, longest: int, support: int, buckets: int) -> DataFrame:
+    """``(bucket, shard, codes)``: the phrase hashes of each block, sorted and cut into ``buckets``.
+
+    A hash keeps 32 bits below those of its bucket, and no more than ``support`` copies.
+    """
+    shift = 64 - (buckets - 1).bit_length()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
         for block in blocks(batches, longest):
-            for _, _, codes in block.phrases(longest):
-                found, counts = np.unique(codes, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), shard, np.int8)), pa.array(found.view(np.int64)), pa.array(counts.astype(np.int32))],
-                    ["shard", "code", "n"])
+            codes = np.sort(np.concatenate([codes for _, _, codes in block.phrases(longest)]))
+            codes = np.concatenate([codes[:support], codes[support:][codes[support:] != codes[:-support]]])
+            cuts = np.searchsorted(codes, np.arange(1, buckets, dtype=np.uint64) << np.uint64(shift & 63))
+            parts = [part.tobytes() for part in np.split((codes >> np.uint64(shift - 32)).astype("<u4"), cuts)]
+            taken = [i for i, part in enumerate(parts) if part]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(taken, pa.int32()), pa.array([shard] * len(taken), pa.int8()), pa.array([parts[i] for i in taken], pa.binary())],
+                ["bucket", "shard", "codes"])
 
-    return docs.mapInArrow(run, "shard tinyint, code bigint, n int")
+    return docs.mapInArrow(run, "bucket int, shard tinyint, codes binary")
 
 
-def candidate_bitmap(counts: DataFrame, least: int) -> np.ndarray:
+def candidate_bitmap(docs: DataFrame, longest: int, least: int) -> np.ndarray:
     """Bits of the phrase hashes that reach their share of ``least`` in one shard.
 
     Its size is fixed, so it can be sent to every task however many candidates there are.
+    Hashes are gathered by bucket, and there are more buckets the longer the texts are.
     """
-    frequent = counts.groupBy("shard", "code").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-least // SHARDS))
-    bit = F.shiftrightunsigned("code", 64 - BITMAP_BITS) + 1
-    rows = frequent.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    support = -(-least // SHARDS)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(20, max(1, (size * longest // BUCKET).bit_length()))
+    length = 1 << (BITMAP_BITS - bits)
+
+    def frequent(parts: list[bytes]) -> np.ndarray:
+        codes = np.sort(np.frombuffer(b"".join(parts), "<u4"))
+        return codes[support - 1 :][codes[support - 1 :] == codes[: len(codes) - support + 1]]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((*key, part) for batch in batches for *key, part in zip(*(c.to_pylist() for c in batch.columns)))
+        for bucket, own in groupby(rows, lambda row: row[0]):
+            found = np.zeros(length, bool)
+            for _, shard in groupby(own, lambda row: row[1]):
+                found[frequent([row[2] for row in shard]) >> np.uint32(32 + bits - BITMAP_BITS)] = True
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([bucket], pa.int32()), pa.array([np.packbits(found, bitorder="little").tobytes()], pa.binary())], ["bucket", "bits"])
+
+    gathered = mined_shards(docs, longest, support, 1 << bits).repartition("bucket").sortWithinPartitions("bucket", "shard")
     bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
-    for bucket, bits in rows.toLocalIterator():
-        bitmap[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    for bucket, part in gathered.mapInArrow(merge, "bucket int, bits binary").toLocalIterator():
+        bitmap[bucket * len(part) : (bucket + 1) * len(part)] = np.frombuffer(part, np.uint8)
     return bitmap
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """``(lang, phrase, size, n)``: all words, and the phrases that occur ``least`` times or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(candidate_bitmap(local_counts(docs, longest), least))
+    shared = docs.sparkSession.sparkContext.broadcast(candidate_bitmap(docs, longest, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, longest):
