@@ -15,6 +15,7 @@ from lexiclass.session import work_dir
 from lexiclass.sources import commit_log
 from lexiclass.sources.model_store import merge_batch, save_model
 from lexiclass.sources.tables import read_table, test_lines
+from lexiclass.streaming.state import first_arrivals
 
 
 def latest_feedback(feedback: DataFrame) -> DataFrame:
@@ -37,16 +38,11 @@ def latest_feedback(feedback: DataFrame) -> DataFrame:
 def feedback_corpus(messages: DataFrame, feedback: DataFrame) -> DataFrame:
     """``(doc_id, label, text)``: one training row per message id with a human label.
 
-    Deliveries of an id may differ in text; the first to arrive counts, and of
-    those that arrive together the smallest text.
+    Deliveries of an id may differ in text; the first arrival counts.
     Feedback for ids that never arrived is ignored.
     """
     labels = latest_feedback(feedback).select("doc_id", "label")
-    texts = (
-        messages.join(labels.select("doc_id"), "doc_id", "left_semi")
-        .groupBy("doc_id").agg(F.min(F.struct("received_at", "text")).alias("first"))
-        .select("doc_id", "first.text")
-    )
+    texts = first_arrivals(messages.join(labels.select("doc_id"), "doc_id", "left_semi")).select("doc_id", "text")
     return texts.join(labels, "doc_id").select("doc_id", "label", clean_table_text("text").alias("text"))
 
 

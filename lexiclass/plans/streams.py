@@ -16,6 +16,7 @@ from lexiclass.session import work_dir
 from lexiclass.sources import commit_log
 from lexiclass.sources.model_store import load_model, save_model
 from lexiclass.streaming import jobs as J
+from lexiclass.streaming.live_model import compact
 from lexiclass.streaming.sources import read_stream
 
 MESSAGES = "doc_stream.parquet"
@@ -119,13 +120,21 @@ def stream_model_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.counted_model(spark, out).classes
 
 
+def model_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word table of the line model after folding in what streamed feedback changed."""
+    model_path, out = _line_model(spark, base_dir), work_dir(spark, "stream-model")
+    J.feedback_model_counts(spark, _messages(spark, base_dir), _feedback(spark, base_dir), out,
+                            work_dir(spark, "checkpoint"))
+    return compact(spark, model_path, out).words
+
+
 def stream_feedback_accuracy_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live accuracy per UTC day of sent time against later human labels."""
     model_path = _line_model(spark, base_dir)
     out = work_dir(spark, "stream-accuracy")
     J.feedback_accuracy(spark, _messages(spark, base_dir), _feedback(spark, base_dir), model_path, out,
                         work_dir(spark, "checkpoint"))
-    rows = J.latest_rows(commit_log.read_log(spark, out, "labelled"), ["doc_id"])
+    rows = J.latest_rows(commit_log.read_log(spark, out, "labelled"), ["doc_id"]).where("label IS NOT NULL")
     hit = F.count_if(F.col("label") == F.col("predicted")).cast("bigint")
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_labelled"), hit.alias("n_correct")).select(
         "day", "n_labelled", "n_correct", (F.col("n_correct") / F.col("n_labelled")).alias("accuracy"))

@@ -60,14 +60,19 @@ fb_label AS (
 fb_docs AS (
   SELECT m.doc_id::VARCHAR AS doc_id, f.label,
          regexp_replace(coalesce(m.text, ''), '[\r\n]', ' ', 'g') AS text
-  FROM (SELECT doc_id, any_value(text) AS text FROM doc_stream GROUP BY doc_id) m
+  FROM (SELECT doc_id, text FROM doc_stream QUALIFY row_number() OVER (
+          PARTITION BY doc_id ORDER BY received_at, sent_at DESC NULLS LAST, channel DESC, text DESC NULLS LAST) = 1) m
   JOIN fb_label f USING (doc_id))"""
 
-RETRAIN_WITH_FEEDBACK_SQL = _with(
+_RETRAINED = _with(
     TRAIN_RECORDS.replace("train AS (", "line_train AS ("), _FEEDBACK_DOCS,
     "train AS (SELECT doc_id, label, text FROM line_train UNION ALL SELECT doc_id, label, text FROM fb_docs)",
     MODEL,
-) + "SELECT label, n_docs, prior, unseen_prob FROM classes"
+)
+
+RETRAIN_WITH_FEEDBACK_SQL = _RETRAINED + "SELECT label, n_docs, prior, unseen_prob FROM classes"
+
+MODEL_COMPACTION_SQL = _RETRAINED + "SELECT label, word, doc_freq, prob FROM words"
 
 STREAM_MODEL_COUNTS_SQL = _with(
     _FEEDBACK_DOCS, "train AS (SELECT doc_id, label, text FROM fb_docs)", MODEL,

@@ -75,6 +75,19 @@ def latest_attempt(spark: SparkSession, root: str) -> str | None:
     return row["a"] if row else None
 
 
+def log_position(spark: SparkSession, root: str) -> tuple[str, int] | None:
+    """What identifies a log table, wherever it is stored, and its latest batch number; None if it has no batch."""
+    if not has_commits(spark, root):
+        return None
+    row = _commits(spark, root).agg(F.min_by("attempt", "committed_ns").alias("log"), F.max("batch_id").alias("batch_id")).first()
+    return row["log"], row["batch_id"]
+
+
+def has_part(spark: SparkSession, root: str, name: str, attempt: str) -> bool:
+    """Whether a committed attempt holds the part ``name``."""
+    return not _commits(spark, root).where((F.col("attempt") == attempt) & F.array_contains("parts", name)).isEmpty()
+
+
 def read_snapshot(spark: SparkSession, root: str, name: str, attempt: str | None = None) -> DataFrame:
     """Rows of part ``name`` in the latest (or the given) committed attempt."""
     attempt = attempt or latest_attempt(spark, root)

@@ -4,8 +4,9 @@ Layout under the model folder (see :mod:`lexiclass.sources.commit_log`):
 ``classes/attempt=...`` holds ``(label, n_docs, prior, unseen_prob)``,
 ``words/attempt=...`` holds ``(label, word, doc_freq, prob)`` and
 ``batches/attempt=...`` the names of the labelled batches merged into the
-model so far.  A new version becomes visible only once all three are
-written, so a reader never sees half a model.
+model so far.  ``folded/attempt=...`` tells up to which batch the count changes
+of a stream are part of the model.  A new version becomes visible only once all
+parts are written, so a reader never sees half a model.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from lexiclass.sources import commit_log
 CLASS_COLUMNS = ["label", "n_docs", "prior", "unseen_prob"]
 WORD_COLUMNS = ["label", "word", "doc_freq", "prob"]
 BATCH_SCHEMA = "batch string"
+FOLDED_SCHEMA = "log string, batch_id bigint"
 
 
 def save_model(spark: SparkSession, root: str, model: Model, batches: DataFrame | None = None,
-               based_on: str | None = None) -> str:
+               based_on: str | None = None, folded: dict[str, int] | None = None) -> str:
     """Write ``model`` as the new current version; returns its attempt id.
 
     A model derived from a stored version names that version in ``based_on``.
@@ -33,6 +35,7 @@ def save_model(spark: SparkSession, root: str, model: Model, batches: DataFrame
         "words": model.words.select(*WORD_COLUMNS),
         "classes": model.classes.select(*CLASS_COLUMNS),
         "batches": batches.select("batch"),
+        "folded": spark.createDataFrame(list((folded or {}).items()), FOLDED_SCHEMA),
     }, based_on=based_on)
 
 
@@ -45,6 +48,13 @@ def load_model(spark: SparkSession, root: str, attempt: str | None = None) -> Mo
     )
 
 
+def folded_changes(spark: SparkSession, root: str, attempt: str) -> dict[str, int]:
+    """Per change log, the last batch whose changes a version holds."""
+    if not commit_log.has_part(spark, root, "folded", attempt):
+        return {}
+    return dict(commit_log.read_snapshot(spark, root, "folded", attempt).select("log", "batch_id").collect())
+
+
 def merge_batch(spark: SparkSession, root: str, batch_name: str, class_counts: DataFrame,
                 word_counts: DataFrame) -> Model:
     """Add a batch's counts to the stored model and save the result.
@@ -62,5 +72,5 @@ def merge_batch(spark: SparkSession, root: str, batch_name: str, class_counts: D
     classes, words = merge_counts([stored.classes, class_counts], [stored.word_counts, word_counts])
     merged = model_from_counts(classes, words)
     known = batches.unionByName(spark.createDataFrame([(batch_name,)], BATCH_SCHEMA))
-    new_attempt = save_model(spark, root, merged, known, based_on=attempt)
+    new_attempt = save_model(spark, root, merged, known, based_on=attempt, folded=folded_changes(spark, root, attempt))
     return load_model(spark, root, new_attempt)

@@ -21,10 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexiclass.functions.text import clean_table_text, training_words
 from lexiclass.operators import scoring as S
-from lexiclass.operators import training as T
 from lexiclass.operators.training import Model
 from lexiclass.sources import commit_log
 from lexiclass.sources.model_store import load_model
+from lexiclass.streaming.live_model import changed_model, changes, live_model
 from lexiclass.streaming.sources import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day, utc_hour
 from lexiclass.streaming.state import feedback_events, first_arrivals, message_events, track_labels
 
@@ -172,11 +172,11 @@ def latest_feedback_labels(spark: SparkSession, feedback: DataFrame, out_path: s
 
 
 def _label_deltas(changes: DataFrame) -> DataFrame:
-    """``(label, text, sign)``: +1 for a message's new label, -1 for its previous one."""
-    text = clean_table_text("text")
-    plus = changes.select("doc_id", "label", text.alias("text"), F.lit(1).alias("sign"))
+    """``(label, text, sign)``: +1 for a message's new label and text, -1 for the previous ones."""
+    plus = changes.where(F.col("label").isNotNull()).select(
+        "doc_id", "label", clean_table_text("text").alias("text"), F.lit(1).alias("sign"))
     minus = changes.where(F.col("prev_label").isNotNull()).select(
-        "doc_id", F.col("prev_label").alias("label"), text.alias("text"), F.lit(-1).alias("sign"))
+        "doc_id", F.col("prev_label").alias("label"), clean_table_text("prev_text").alias("text"), F.lit(-1).alias("sign"))
     return plus.unionByName(minus)
 
 
@@ -212,25 +212,9 @@ def feedback_model_counts(spark: SparkSession, messages: DataFrame, feedback: Da
     return run(changes, handle, checkpoint, available_now=available_now)
 
 
-def counted_model(spark: SparkSession, out_path: str, base: Model | None = None,
-                  before_batch: int | None = None) -> Model:
-    """The model of the summed count deltas, optionally on top of ``base``.
-
-    With ``before_batch`` only deltas of earlier batches count.
-    """
-    classes = commit_log.read_log(spark, out_path, "classes", "label string, n_docs bigint, batch_id bigint")
-    words = commit_log.read_log(spark, out_path, "words",
-                                "label string, word string, doc_freq bigint, batch_id bigint")
-    if before_batch is not None:
-        classes = classes.where(F.col("batch_id") < before_batch)
-        words = words.where(F.col("batch_id") < before_batch)
-    class_parts, word_parts = [classes], [words]
-    if base is not None:
-        class_parts.insert(0, base.classes)
-        word_parts.insert(0, base.word_counts)
-    merged_classes, merged_words = T.merge_counts(class_parts, word_parts)
-    return T.model_from_counts(merged_classes.where(F.col("n_docs") > 0),
-                               merged_words.where(F.col("doc_freq") > 0))
+def counted_model(spark: SparkSession, out_path: str) -> Model:
+    """The model of the feedback-labelled messages alone."""
+    return changed_model(None, changes(spark, out_path))
 
 
 def feedback_accuracy(spark: SparkSession, messages: DataFrame, feedback: DataFrame, model_path: str,
@@ -263,8 +247,8 @@ def live_model_classification(spark: SparkSession, messages: DataFrame, feedback
                               available_now: bool = True) -> StreamingQuery:
     """Classify each arriving message with the model as it stands at that batch.
 
-    The model is the saved line model plus the counts of every feedback
-    label received up to and including the batch.  Parts: ``classes`` and
+    The model is the saved one plus the counts of every feedback label received up
+    to and including the batch (see :mod:`lexiclass.streaming.live_model`).  Parts: ``classes`` and
     ``words`` count deltas, and ``predictions`` ``(doc_id, sent_at, channel,
     first_received_at, predicted, score, batch_id)``.
     """
@@ -275,19 +259,13 @@ def live_model_classification(spark: SparkSession, messages: DataFrame, feedback
         batch = batch.persist()
         deltas = _label_deltas(batch.where(F.col("kind") == "label"))
         classes, words = _count_deltas(deltas, batch_id)
-        base = load_model(spark, model_path)
-        if commit_log.has_commits(spark, out_path):
-            previous = counted_model(spark, out_path, base, before_batch=batch_id)
-        else:
-            previous = base
-        merged_classes, merged_words = T.merge_counts([previous.classes, classes], [previous.word_counts, words])
-        model = T.model_from_counts(merged_classes.where(F.col("n_docs") > 0),
-                                    merged_words.where(F.col("doc_freq") > 0))
+        commit_log.commit(spark, out_path, {"classes": classes, "words": words}, batch_id)
+        model = live_model(spark, model_path, out_path, upto=batch_id)
         arrivals = batch.where(F.col("kind") == "arrival").select(
             "doc_id", F.timestamp_micros("sent_us").alias("sent_at"), "channel",
             F.timestamp_micros("received_us").alias("received_at"), "text")
         preds = classify_rows(arrivals, model).withColumn("batch_id", F.lit(batch_id))
-        commit_log.commit(spark, out_path, {"classes": classes, "words": words, "predictions": preds}, batch_id)
+        commit_log.commit(spark, out_path, {"predictions": preds}, batch_id)
         batch.unpersist()
 
     return run(changes, handle, checkpoint, available_now=available_now)

@@ -35,8 +35,8 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
 EVENT_SCHEMA = ("doc_id bigint, kind string, sent_us bigint, received_us bigint, channel string, "
                 "text string, label string, given_us bigint")
 LABEL_CHANGE_SCHEMA = ("doc_id bigint, kind string, sent_us bigint, received_us bigint, channel string, "
-                       "text string, label string, prev_label string")
-DOC_STATE_SCHEMA = ("has_msg boolean, sent_us bigint, text string, cand_labels array<string>, "
+                       "text string, label string, prev_text string, prev_label string")
+DOC_STATE_SCHEMA = ("received_us bigint, sent_us bigint, channel string, text string, cand_labels array<string>, "
                     "cand_given array<bigint>, current string")
 
 
@@ -56,49 +56,45 @@ def feedback_events(feedback: DataFrame) -> DataFrame:
     )
 
 
+def _first_delivery(rows: list[tuple]) -> tuple:
+    """The ``(received_us, sent_us, channel, text)`` that :func:`first_arrivals` would keep."""
+    return max(rows, key=lambda r: (-r[0], *((value is not None, value or type_()) for value, type_ in zip(r[1:], (int, str, str)))))
+
+
 def _label_tracker(max_delay_us: int | None, require_sent_at: bool, emit_arrivals: bool):
     """The state function behind :func:`track_labels`."""
 
-    def best(labels: list, givens: list, sent_us, has_msg: bool):
-        pairs = [(g, lab) for lab, g in zip(labels, givens)
-                 if max_delay_us is None or (has_msg and sent_us is not None and g <= sent_us + max_delay_us)]
-        return max(pairs) if pairs else None
+    def best(pairs: list[tuple], sent_us: int | None) -> str | None:
+        if require_sent_at and sent_us is None:
+            return None
+        timely = [pair for pair in pairs if max_delay_us is None or (sent_us is not None and pair[0] <= sent_us + max_delay_us)]
+        return max(timely)[1] if timely else None
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(frames), ignore_index=True)
+        rows = rows.astype(object).where(rows.notna(), None)
+        old, pairs, current, out = None, [], None, []
         if state.exists:
-            has_msg, sent_us, text, labels, givens, current = state.get
-            labels, givens = list(labels or []), list(givens or [])
-        else:
-            has_msg, sent_us, text, labels, givens, current = False, None, None, [], [], None
-        out = []
-        msgs = rows[rows["kind"] == "msg"]
-        if not has_msg and len(msgs):
-            first = msgs.loc[msgs["received_us"].idxmin()]
-            has_msg = True
-            sent_us = None if pd.isna(first["sent_us"]) else int(first["sent_us"])
-            text = None if pd.isna(first["text"]) else str(first["text"])
-            if emit_arrivals:
-                out.append({"doc_id": key[0], "kind": "arrival", "sent_us": sent_us,
-                            "received_us": int(first["received_us"]), "channel": first["channel"],
-                            "text": text, "label": None, "prev_label": None})
-        fbs = rows[rows["kind"] == "fb"]
-        labels += [str(v) for v in fbs["label"]]
-        givens += [int(v) for v in fbs["given_us"]]
-        excluded = require_sent_at and has_msg and sent_us is None
-        chosen = None if excluded or not has_msg else best(labels, givens, sent_us, has_msg)
-        if has_msg and chosen is not None:
-            # Only the best usable label can matter from now on.
-            labels, givens = [chosen[1]], [chosen[0]]
-        new = chosen[1] if chosen is not None else None
-        if new is not None and new != current:
-            out.append({"doc_id": key[0], "kind": "label", "sent_us": sent_us, "received_us": None,
-                        "channel": None, "text": text, "label": new, "prev_label": current})
-            current = new
-        state.update((has_msg, sent_us, text, labels, givens, current))
+            *message, labels, givens, current = state.get
+            old = tuple(message) if message[0] is not None else None
+            pairs = list(zip(givens or [], labels or []))
+        arrived = [(int(r.received_us), None if r.sent_us is None else int(r.sent_us), r.channel, r.text)
+                   for r in rows[rows["kind"] == "msg"].itertuples()]
+        first = _first_delivery(arrived + ([old] if old else [])) if arrived or old else None
+        if emit_arrivals and old is None and first:
+            out.append((key[0], "arrival", first[1], first[0], first[2], first[3], None, None, None))
+        feedback = rows[rows["kind"] == "fb"]
+        pairs += [(int(given), label) for given, label in zip(feedback["given_us"], feedback["label"])]
+        # With a time limit a later-found first delivery may let in other labels, so they all stay.
+        pairs = sorted(set(pairs)) if max_delay_us is not None else [max(pairs)] if pairs else []
+        new = best(pairs, first[1]) if first else None
+        if new != current or (new is not None and old != first):
+            old_text = old[3] if old else None
+            out.append((key[0], "label", first[1], None, None, first[3], new, old_text, current))
+        state.update((*(first or (None,) * 4), [label for _, label in pairs], [given for given, _ in pairs], new))
         if out:
             yield pd.DataFrame(out, columns=["doc_id", "kind", "sent_us", "received_us", "channel",
-                                             "text", "label", "prev_label"])
+                                             "text", "label", "prev_text", "prev_label"])
 
     return update
 
@@ -114,9 +110,11 @@ def track_labels(events: DataFrame, max_delay_us: int | None = None, require_sen
     ``require_sent_at`` messages without ``sent_at`` never get a label.
     Feedback that arrives before its message waits in the state.
 
-    Emits ``kind = 'label'`` rows with the new and the previous label each
-    time a message's label is set or changes, and with ``emit_arrivals``
-    a ``kind = 'arrival'`` row for the first delivery of each message.
+    A message's text is that of its first arrival, as in :func:`first_arrivals`, even if
+    that delivery turns up late.  Emits ``kind = 'label'`` rows with the new and the
+    previous label and text each time one of them changes; a NULL label takes the
+    previous one back.  With ``emit_arrivals`` the delivery that makes a message known
+    gives a ``kind = 'arrival'`` row.
     """
     fn = _label_tracker(max_delay_us, require_sent_at, emit_arrivals)
     return events.groupBy("doc_id").applyInPandasWithState(

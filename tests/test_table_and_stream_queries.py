@@ -39,6 +39,7 @@ STREAM_CASES = [
     ("stream_hourly_class_volume", ST.stream_hourly_class_volume, SQL.STREAM_HOURLY_CLASS_VOLUME_SQL),
     ("stream_channel_class_mix", ST.stream_channel_class_mix, SQL.STREAM_CHANNEL_CLASS_MIX_SQL),
     ("class_prior_drift", ST.class_prior_drift, SQL.CLASS_PRIOR_DRIFT_SQL),
+    ("model_compaction", ST.model_compaction, SQL.MODEL_COMPACTION_SQL),
     ("stream_feedback_accuracy_daily", ST.stream_feedback_accuracy_daily, SQL.STREAM_FEEDBACK_ACCURACY_DAILY_SQL),
 ]
 
