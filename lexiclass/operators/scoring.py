@@ -58,14 +58,39 @@ def numbered_classes(labels: DataFrame) -> DataFrame:
     return labels.select("label", F.row_number().over(Window.orderBy("label")).alias("class"))
 
 
+def join_words(terms: DataFrame, words: DataFrame, on: list[str]) -> DataFrame:
+    """Join term rows to a table with one row per word (and any other keys in ``on``).
+
+    A word that most lines hold overloads its partition.  Spark can split such a
+    partition unless one side was grouped by the very keys of the join, so a hash of
+    the word is added to them: the grouped table is then shuffled like any other.
+    """
+    def hashed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("word_hash", F.xxhash64("word"))
+
+    return hashed(terms).join(hashed(words), ["word_hash", *on]).drop("word_hash")
+
+
+def sum_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, class, score)`` from rows ``(*keys, classes, parts)`` with an array entry per class."""
+    return (
+        parts.repartition(*keys)
+        .select(*keys, F.inline(F.arrays_zip("classes", "parts")).alias("class", "part"))
+        .where(F.col("part").isNotNull())
+        .groupBy(*keys, "class")
+        .agg(F.sum("part").alias("score"))
+    )
+
+
 def sum_class_parts(lines: DataFrame, classes: DataFrame, words: DataFrame, keys: list[str] = (),
                     log_nums: str | F.Column = "log_nums") -> DataFrame:
     """``(doc_id, text_key, class, score)`` for every distinct line and class.
 
     ``classes`` has ``(class, log_prior, log_denom)`` and ``words`` one row
     ``(word, classes, log_nums)`` per word.  With ``keys``, each line meets only
-    the classes of its own key values, and ``log_nums`` may pick the logarithms
-    that belong to them; a NULL logarithm stands for an unseen word.
+    the classes of its own key values, and the words too if they hold those keys;
+    ``log_nums`` may pick the logarithms that belong to them.  A NULL logarithm
+    stands for an unseen word.
     """
     keys = list(keys)
     per_key = classes.groupBy(*keys).agg(
@@ -75,16 +100,10 @@ def sum_class_parts(lines: DataFrame, classes: DataFrame, words: DataFrame, keys
         *LINE_KEY, F.col("c.class").alias("classes"),
         F.transform("c", lambda c: c["log_prior"] - F.col("n_tokens") * c["log_denom"]).alias("parts"),
     )
-    seen = lines.select(*keys, *LINE_KEY, F.inline(term_counts("text"))).join(words, "word").select(
+    terms = lines.select(*keys, *LINE_KEY, F.inline(term_counts("text")))
+    seen = join_words(terms, words, ["word", *[key for key in keys if key in words.columns]]).select(
         *LINE_KEY, "classes", F.transform(log_nums, lambda log_num: F.col("tf") * log_num).alias("parts"))
-    return (
-        base.unionByName(seen)
-        .repartition(*LINE_KEY)
-        .select(*LINE_KEY, F.inline(F.arrays_zip("classes", "parts")).alias("class", "part"))
-        .where(F.col("part").isNotNull())
-        .groupBy(*LINE_KEY, "class")
-        .agg(F.sum("part").alias("score"))
-    )
+    return sum_parts(base.unionByName(seen), LINE_KEY)
 
 
 def _numbered_scores(lines: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
@@ -188,29 +207,69 @@ def prediction_margins(line_scores: DataFrame) -> DataFrame:
     )
 
 
-def posterior_probabilities(records: DataFrame, model: Model) -> DataFrame:
-    """``(doc_id, label, posterior)`` over the line each prediction came from.
+def deciding_lines(lines: DataFrame, scores: DataFrame) -> DataFrame:
+    """``(doc_id, text_key)``: the line that each id's prediction came from.
 
     Among an id's lines whose score for the predicted class reaches the
-    winning rounded score, the greatest text is chosen; its class scores are
-    normalised with a max-shifted softmax.
+    winning rounded score, the greatest text is chosen.
     """
-    lines = scoring_lines(records)
-    scores = line_class_scores(lines, model)
     best = best_per_id(scores).select(
         "doc_id", "predicted", F.round("score", 6).alias("best_round")
     )
-    chosen = (
+    return (
         scores.join(best, "doc_id")
         .where((F.col("label") == F.col("predicted")) & (F.round("score", 6) == F.col("best_round")))
         .join(lines, LINE_KEY)
         .groupBy("doc_id")
         .agg(F.max_by("text_key", "text").alias("text_key"))
     )
-    picked = scores.join(chosen, LINE_KEY)
+
+
+def posterior_probabilities(records: DataFrame, model: Model) -> DataFrame:
+    """``(doc_id, label, posterior)`` over the line each prediction came from.
+
+    The class scores of the line are normalised with a max-shifted softmax.
+    """
+    lines = scoring_lines(records)
+    scores = line_class_scores(lines, model)
+    picked = scores.join(deciding_lines(lines, scores), LINE_KEY)
     per_line = Window.partitionBy(*LINE_KEY)
     shifted = F.exp(F.col("score") - F.max("score").over(per_line))
     return (
         picked.withColumn("w", shifted)
         .select("doc_id", "label", (F.col("w") / F.sum("w").over(per_line)).alias("posterior"))
     )
+
+
+def explanations(records: DataFrame, model: Model, most: int = 10) -> DataFrame:
+    """``(doc_id, rank, predicted, runner_up, word, weight)``: the words that decided each prediction.
+
+    A token's weight is what all its occurrences in the deciding line add to the score of
+    the predicted class over that of the second-best one.  All weights of a line and the
+    difference of the two priors' logarithms add up to the gap between the two scores.
+    """
+    lines = scoring_lines(records)
+    scores = line_class_scores(lines, model)
+    chosen = deciding_lines(lines, scores)
+    pair = top_classes(scores.join(chosen, LINE_KEY), 2).groupBy("doc_id").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("label"))).alias("predicted"),
+        F.max(F.when(F.col("rank") == 2, F.col("label"))).alias("runner_up")).where("runner_up IS NOT NULL")
+    sizes = model.classes.agg(F.map_from_entries(F.collect_list(F.struct("label", "n_docs"))).alias("sizes"))
+    words = model.word_counts.groupBy("word").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "doc_freq"))).alias("counts"))
+    terms = lines.join(chosen, LINE_KEY).join(pair, "doc_id").select(
+        "doc_id", "predicted", "runner_up", F.inline(term_counts("text")))
+    # Words that no class has seen have a weight too, so they join the table as rows without counts.
+    unknown = terms.select("word").distinct().select("word", F.lit(None).cast("map<string,bigint>").alias("counts"))
+    words = words.unionByName(unknown).groupBy("word").agg(F.first("counts", ignorenulls=True).alias("counts"))
+
+    def log_prob(label: str) -> F.Column:
+        seen = F.coalesce(F.try_element_at("counts", F.col(label)), F.lit(0))
+        return F.log(seen + 1.0) - F.log(F.try_element_at("sizes", F.col(label)) + 2.0)
+
+    weighted = join_words(terms, words, ["word"]).crossJoin(sizes).select(
+        "doc_id", "predicted", "runner_up", "word",
+        F.round(F.col("tf") * (log_prob("predicted") - log_prob("runner_up")), 6).alias("weight"))
+    order = Window.partitionBy("doc_id").orderBy(F.desc("weight"), F.asc("word"))
+    return weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+        "doc_id", "rank", "predicted", "runner_up", "word", "weight")

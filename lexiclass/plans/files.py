@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiclass.operators import classes as K
 from lexiclass.operators import corpus as C
 from lexiclass.operators import evaluation as E
 from lexiclass.operators import scoring as S
@@ -57,6 +58,33 @@ def classify_files(spark: SparkSession, train_path: str, test_path: str, out_pat
     return commit_log.read_snapshot(spark, out_path, "predictions", attempt)
 
 
+def classify_files_by_class(spark: SparkSession, train_path: str, test_path: str, out_path: str,
+                            one_in: int = K.ONE_IN) -> DataFrame:
+    """As :func:`classify_files`, with the spellings of a label merged into one class.
+
+    Empty classes, and those with fewer than one in ``one_in`` training lines, are set
+    aside.  Writes ``predictions`` ``(doc_id, label, predicted, score)`` with the id's
+    greatest class, '' if unknown; ``label_classes``, which tells what became of each
+    training label; ``accuracy`` over the ids whose class is known; ``quarantine``; and
+    the model under ``<out_path>/model``.  Returns the predictions.
+    """
+    train, train_q = C.split_lines(read_lines(spark, train_path), "train", require_id=False)
+    test, test_q = C.split_lines(read_lines(spark, test_path), "test", require_id=True)
+    version = save_model(spark, f"{out_path}/model", K.fit_classes(train, one_in))
+    preds = S.predict(test, load_model(spark, f"{out_path}/model", version))
+    labels = C.true_labels(K.with_classes(test))
+    # An id keeps its row even if no class is left to predict.
+    rows = labels.join(preds, "doc_id", "left").select("doc_id", "label", "predicted", "score")
+    commit_log.commit(spark, f"{out_path}/results", {"predictions": rows})
+    rows = commit_log.read_snapshot(spark, f"{out_path}/results", "predictions")
+    commit_log.commit(spark, f"{out_path}/reports", {
+        "label_classes": K.label_classes(train, one_in),
+        "accuracy": E.accuracy_row(rows.where(F.col("label") != "")),
+        "quarantine": train_q.unionByName(test_q),
+    })
+    return rows
+
+
 def evaluate_files(spark: SparkSession, train_path: str, test_path: str, out_path: str) -> DataFrame:
     """Accuracy of a model trained on one line folder over another, one row."""
     rows, quarantine = _classified(spark, train_path, test_path)

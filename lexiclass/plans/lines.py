@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiclass.functions.text import line_doc_id, line_label, line_text, malformed_reason
+from lexiclass.operators import classes
 from lexiclass.operators import corpus as C
 from lexiclass.operators import evaluation as E
 from lexiclass.operators import profiling as P
@@ -296,3 +297,8 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sketched_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.sketched_word_counts(train_records(spark, base_dir))
+
+
+def explain_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words that spoke most for each prediction, with labels merged into classes."""
+    return S.explanations(test_records(spark, base_dir), classes.fit_classes(train_records(spark, base_dir)))

@@ -322,3 +322,37 @@ SELECT count(*)::BIGINT AS n_classes, avg(precision) AS macro_precision, avg(rec
        avg(f1) AS macro_f1,
        (SELECT count_if(predicted = label)::DOUBLE / nullif(count(*), 0) FROM rows) AS accuracy
 FROM per_class"""
+
+# Training lines with classes for labels, without empty and stray ones.
+CLASS_TRAIN = TRAIN_RECORDS.replace("train AS (", "line_train AS (") + """,
+named AS (SELECT doc_id, lower(trim(label, ' ')) AS label, text FROM line_train WHERE trim(label, ' ') <> ''),
+train AS (
+  SELECT * FROM named WHERE label IN (
+    SELECT label FROM named GROUP BY label HAVING count(*) * 1000 >= (SELECT count(*) FROM named)))"""
+
+CLASSIFY_FILES_CLEAN_LABELS_SQL = _with(CLASS_TRAIN, TEST_RECORDS, MODEL, TOKENS, SCORES) + """
+SELECT doc_id, t.label, b.predicted, b.score
+FROM (SELECT doc_id, max(lower(trim(label, ' '))) AS label FROM test GROUP BY doc_id) t
+LEFT JOIN best b USING (doc_id)"""
+
+EXPLAIN_PREDICTIONS_SQL = _with(CLASS_TRAIN, TEST_RECORDS, MODEL, TOKENS, SCORES) + """,
+chosen AS (
+  SELECT s.doc_id, max(s.text) AS text
+  FROM scores s JOIN best b ON s.doc_id = b.doc_id AND s.label = b.predicted
+                            AND round(s.score, 6) = round(b.score, 6)
+  GROUP BY s.doc_id),
+ranked AS (
+  SELECT s.doc_id, s.text, s.label, row_number() OVER (
+    PARTITION BY s.doc_id ORDER BY round(s.score, 6) DESC, s.label DESC) AS place
+  FROM scores s JOIN chosen c ON s.doc_id = c.doc_id AND s.text = c.text),
+weights AS (
+  SELECT p.doc_id, p.label AS predicted, r.label AS runner_up, t.word,
+         round(count(*) * (ln(any_value(coalesce(pw.prob, pc.unseen_prob))) - ln(any_value(coalesce(rw.prob, rc.unseen_prob)))), 6) AS weight
+  FROM ranked p JOIN ranked r ON p.doc_id = r.doc_id AND p.place = 1 AND r.place = 2
+  JOIN tokens t ON t.doc_id = p.doc_id AND t.text = p.text
+  JOIN classes pc ON pc.label = p.label JOIN classes rc ON rc.label = r.label
+  LEFT JOIN words pw ON pw.label = p.label AND pw.word = t.word
+  LEFT JOIN words rw ON rw.label = r.label AND rw.word = t.word
+  GROUP BY p.doc_id, p.label, r.label, t.word)
+SELECT doc_id, rank::INTEGER AS rank, predicted, runner_up, word, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC, word) AS rank FROM weights) WHERE rank <= 10"""

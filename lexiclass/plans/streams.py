@@ -58,6 +58,14 @@ def stream_hourly_class_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return commit_log.read_snapshot(spark, table, "windows")
 
 
+def stream_hourly_class_volume_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents per UTC hour of sent time and predicted class, and which hours are final."""
+    out, table = work_dir(spark, "stream-windows"), work_dir(spark, "window-volume")
+    J.classify_windows(spark, _messages(spark, base_dir), _line_model(spark, base_dir), out, work_dir(spark, "checkpoint"))
+    commit_log.commit(spark, table, {"windows": J.window_volume(spark, out)})
+    return commit_log.read_snapshot(spark, table, "windows")
+
+
 def stream_channel_class_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents per channel and predicted class, with the class's share of the channel."""
     _, out = _classified(spark, base_dir)

@@ -14,6 +14,7 @@ from lexiclass.operators import evaluation as E
 from lexiclass.operators import scoring as S
 from lexiclass.operators import training as T
 from lexiclass.operators.corpus import corpus_from_table
+from lexiclass.operators.held_out import suspect_labels, walk_forward
 from lexiclass.operators.revisions import REVISION_COLUMNS, current_state, merge_revisions, revision_history
 from lexiclass.session import work_dir
 from lexiclass.sources import commit_log
@@ -71,3 +72,16 @@ def evaluate_table_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     preds = S.predict(test, T.fit(train))
     rows = preds.join(test.select("doc_id", "label"), "doc_id")
     return E.accuracy_row(rows)
+
+
+def suspect_corpus_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled documents that a model of all other documents puts into another class."""
+    suspects = suspect_labels(_current_corpus(spark, base_dir).where(F.col("label").isNotNull()))
+    out = work_dir(spark, "suspect-labels")
+    attempt = commit_log.commit(spark, out, {"suspects": suspects})
+    return commit_log.read_snapshot(spark, out, "suspects", attempt)
+
+
+def walk_forward_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, how well a model of the days before would have labelled the new documents."""
+    return walk_forward(read_table(spark, base_dir, "labelled_docs"))

@@ -149,3 +149,18 @@ SELECT CAST(c.sent_at AS DATE) AS day, count(*)::BIGINT AS n_labelled,
        count_if(c.predicted = t.label)::BIGINT AS n_correct,
        count_if(c.predicted = t.label)::DOUBLE / count(*) AS accuracy
 FROM classified c JOIN fb_truth t USING (doc_id) GROUP BY ALL"""
+
+STREAM_HOURLY_CLASS_VOLUME_WATERMARKED_SQL = _with(
+    TRAIN_RECORDS, MODEL,
+    r"""arrivals AS (
+  SELECT doc_id || '@' || date_trunc('hour', sent_at) AS doc_id, date_trunc('hour', sent_at) AS window_start,
+         regexp_replace(coalesce(text, ''), '[\r\n]', ' ', 'g') AS text
+  FROM doc_stream WHERE epoch_us(received_at) - epoch_us(sent_at) <= 7 * 86400000000
+  QUALIFY row_number() OVER (PARTITION BY doc_id, date_trunc('hour', sent_at)
+                             ORDER BY received_at, sent_at DESC, channel DESC, text DESC NULLS LAST) = 1)""",
+    "test AS (SELECT doc_id, '' AS label, text FROM arrivals)",
+    TOKENS, SCORES,
+) + """
+SELECT window_start, predicted, count(*)::BIGINT AS n_docs,
+       epoch_us(window_start) + 3600000000 + 7 * 86400000000 <= (SELECT max(epoch_us(received_at)) FROM doc_stream) AS is_final
+FROM arrivals JOIN best USING (doc_id) GROUP BY window_start, predicted"""

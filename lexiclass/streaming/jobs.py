@@ -115,6 +115,70 @@ def hourly_volume(predictions: DataFrame) -> DataFrame:
         utc_hour("sent_at").alias("window_start"), "predicted").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
+def window_arrivals(messages: DataFrame) -> DataFrame:
+    """The first arrival of each message id in each hour of sent time, with bounded state.
+
+    Columns as in :func:`first_arrivals`, plus ``window_start`` and ``latest``.  A row's event
+    time is when it was sent, or received if that came first, so a sender's fast clock closes
+    no window early.  Every row also gives a clock row without ``doc_id`` at the time it was
+    received, whose ``latest`` is the greatest such time of its hour.  The watermark thus
+    follows arrival, and a window's state is dropped once nothing on time can reach it.
+    """
+    received, sent = F.unix_micros("received_at"), F.unix_micros("sent_at")
+    first = F.struct((-received).alias("received"), "sent_at", "channel", "text")
+    message = F.struct(F.least("sent_at", "received_at").alias("time"), utc_hour("sent_at").alias("window_start"),
+                       "doc_id", first.alias("first"), F.col("received_at").alias("latest"))
+    clock = F.struct(F.col("received_at").alias("time"), F.lit(None).cast("timestamp").alias("window_start"),
+                     F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast(first_type(messages)).alias("first"),
+                     F.col("received_at").alias("latest"))
+    rows = messages.select(F.inline(F.when(received - sent <= LATE_LIMIT_US, F.array(message, clock)).otherwise(F.array(clock))))
+    return (
+        rows.withWatermark("time", f"{LATE_LIMIT_US // 1_000_000} seconds")
+        .groupBy(F.window("time", "1 hour"), "window_start", "doc_id")
+        .agg(F.max("first").alias("r"), F.max("latest").alias("latest"))
+        .select("window_start", "doc_id", "r.sent_at", F.timestamp_micros(-F.col("r.received")).alias("received_at"),
+                "r.channel", "r.text", "latest")
+    )
+
+
+def first_type(messages: DataFrame) -> str:
+    """Type of the struct that orders the deliveries of one message."""
+    fields = {"received": "bigint"} | {name: messages.schema[name].dataType.simpleString() for name in ("sent_at", "channel", "text")}
+    return f"struct<{','.join(f'{name}:{kind}' for name, kind in fields.items())}>"
+
+
+def classify_windows(spark: SparkSession, messages: DataFrame, model_path: str, out_path: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Classify each message once per hour of sent time, for :func:`window_volume`.
+
+    The stream must arrive in order of ``received_at``.  Parts: ``documents`` ``(window_start,
+    doc_id, received_at, predicted)`` and ``clock``, the latest time of arrival.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt = commit_log.commit(spark, f"{out_path}/arrivals", {"rows": batch}, batch_id)
+        rows = commit_log.read_snapshot(spark, f"{out_path}/arrivals", "rows", attempt)
+        # One message may count in two hours, with two texts.
+        found = rows.where("doc_id IS NOT NULL").select(
+            F.struct("window_start", "doc_id").alias("doc_id"), "received_at", clean_table_text("text").alias("text"))
+        preds = S.predict(found.select("doc_id", "text"), load_model(spark, model_path))
+        commit_log.commit(spark, out_path, {
+            "documents": found.join(preds, "doc_id").select("doc_id.*", "received_at", "predicted"),
+            "clock": rows.agg(F.max("latest").alias("latest")),
+        }, batch_id)
+
+    return run(window_arrivals(messages), handle, checkpoint, output_mode="update", available_now=available_now)
+
+
+def window_volume(spark: SparkSession, out_path: str) -> DataFrame:
+    """``(window_start, predicted, n_docs, is_final)``; no later arrival can change a final window."""
+    documents = commit_log.read_log(spark, out_path, "documents").groupBy("window_start", "doc_id").agg(
+        F.min_by("predicted", "received_at").alias("predicted"))
+    latest = commit_log.read_log(spark, out_path, "clock").select(F.max(F.unix_micros("latest"))).scalar()
+    closed = F.unix_micros("window_start") + MICROS_PER_HOUR + LATE_LIMIT_US <= latest
+    return documents.groupBy("window_start", "predicted").agg(F.count(F.lit(1)).alias("n_docs")).withColumn(
+        "is_final", F.coalesce(closed, F.lit(False)))
+
+
 def channel_mix(predictions: DataFrame) -> DataFrame:
     """``(channel, predicted, n_docs, share)``: each class's share of its channel."""
     counts = predictions.groupBy("channel", "predicted").agg(F.count(F.lit(1)).alias("n_docs"))
