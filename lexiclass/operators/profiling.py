@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions.text import scoring_tokens, training_words
-from lexiclass.operators.scoring import LINE_KEY, line_term_frequencies
+from lexiclass.operators.scoring import LINE_KEY, join_words, line_term_frequencies
 
 
 def digest(col: str) -> F.Column:
@@ -122,7 +122,7 @@ def oov_token_rates(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, n_oov, oov_rate)`` against a ``(word)`` vocabulary."""
     tf = doc_term_frequencies(lines)
     vocab = vocabulary.select("word", F.lit(True).alias("known"))
-    oov = tf.join(vocab, "word", "left").groupBy("doc_id").agg(
+    oov = join_words(tf, vocab, ["word"], "left").groupBy("doc_id").agg(
         F.sum(F.when(F.col("known").isNull(), F.col("tf")).otherwise(0)).cast("bigint").alias("n_oov")
     )
     sizes = lines.select("doc_id", F.size(scoring_tokens("text")).alias("n")).groupBy("doc_id").agg(

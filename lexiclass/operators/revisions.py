@@ -37,19 +37,26 @@ def revision_history(log: DataFrame) -> DataFrame:
     """``(doc_id, n_revisions, n_label_changes, first_label, current_label)``.
 
     Exact copies count once.  A label change is a consecutive pair of
-    revisions whose labels differ, NULL being a value of its own.
+    revisions whose labels differ, NULL being a value of its own.  Revisions are
+    compared hour by hour, then the last label of each hour with the first of the
+    next, so a document with very many revisions is spread over tasks.
     """
-    distinct = log.select(*REVISION_COLUMNS).distinct()
-    order = Window.partitionBy("doc_id").orderBy(
+    distinct = log.select(*REVISION_COLUMNS).distinct().withColumn("hour", F.floor(F.unix_seconds("revised_at") / 3600))
+    inside = Window.partitionBy("doc_id", "hour").orderBy(
         F.col("revised_at").asc(), F.col("label").asc_nulls_first(), F.col("text").asc_nulls_first()
     )
-    changes = distinct.withColumn("prev_label", F.lag("label").over(order)).withColumn(
-        "is_first", F.row_number().over(order) == 1
+    changed = (F.row_number().over(inside) > 1) & ~F.col("label").eqNullSafe(F.lag("label").over(inside))
+    hours = distinct.withColumn("changed", changed).groupBy("doc_id", "hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("changed").alias("changes"),
+        F.min_by("label", _order_key()).alias("first"),
+        F.max_by("label", _order_key()).alias("last"),
     )
-    changed = (~F.col("is_first")) & ~F.col("label").eqNullSafe(F.col("prev_label"))
-    return changes.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_revisions"),
-        F.count_if(changed).cast("bigint").alias("n_label_changes"),
-        F.min_by("label", _order_key()).alias("first_label"),
-        F.max_by("label", _order_key()).alias("current_label"),
+    across = Window.partitionBy("doc_id").orderBy("hour")
+    border = (F.row_number().over(across) > 1) & ~F.col("first").eqNullSafe(F.lag("last").over(across))
+    return hours.withColumn("border", border).groupBy("doc_id").agg(
+        F.sum("n").alias("n_revisions"),
+        (F.sum("changes") + F.count_if("border")).cast("bigint").alias("n_label_changes"),
+        F.min_by("first", "hour").alias("first_label"),
+        F.max_by("last", "hour").alias("current_label"),
     )

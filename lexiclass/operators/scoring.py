@@ -58,7 +58,7 @@ def numbered_classes(labels: DataFrame) -> DataFrame:
     return labels.select("label", F.row_number().over(Window.orderBy("label")).alias("class"))
 
 
-def join_words(terms: DataFrame, words: DataFrame, on: list[str]) -> DataFrame:
+def join_words(terms: DataFrame, words: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join term rows to a table with one row per word (and any other keys in ``on``).
 
     A word that most lines hold overloads its partition.  Spark can split such a
@@ -68,7 +68,7 @@ def join_words(terms: DataFrame, words: DataFrame, on: list[str]) -> DataFrame:
     def hashed(frame: DataFrame) -> DataFrame:
         return frame.withColumn("word_hash", F.xxhash64("word"))
 
-    return hashed(terms).join(hashed(words), ["word_hash", *on]).drop("word_hash")
+    return hashed(terms).join(hashed(words), ["word_hash", *on], how).drop("word_hash")
 
 
 def sum_parts(parts: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ shuffle:
   for small counts (list mode) and about 0.4% relative error at
   ``lg_k = 16``;
 * most frequent words per class: DataSketches frequent items
-  (``approx_top_k``);
+  (``approx_top_k``), one for each of 64 parts of the vocabulary;
 * score quantiles: Greenwald-Khanna (``percentile_approx``), which returns
   actual values;
 * class/word document frequencies: a count-min sketch kept as a table of
@@ -18,13 +18,14 @@ shuffle:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiclass.operators.training import class_doc_counts, training_terms
 
 HLL_LG_K = 16
 TOP_K_TRACKED = 1_000_000
+TOP_K_PARTS = 64
 QUANTILE_ACCURACY = 10_000
 CMS_WIDTH = 1 << 20
 # Seeds of the count-min hash rows.
@@ -41,14 +42,23 @@ def approx_class_vocabulary_sizes(corpus: DataFrame, lg_k: int = HLL_LG_K) -> Da
     )
 
 
-def approx_top_words(corpus: DataFrame, k: int = 10, tracked: int = TOP_K_TRACKED) -> DataFrame:
-    """``(label, word, doc_freq_est)``: about the ``k`` most frequent words per class."""
-    top = training_terms(corpus).groupBy("label").agg(
+def approx_top_words(corpus: DataFrame, k: int = 10, tracked: int = TOP_K_TRACKED, parts: int = TOP_K_PARTS) -> DataFrame:
+    """``(label, word, doc_freq_est)``: about the ``k`` most frequent words per class.
+
+    A sketch errs by up to ``3.5 / tracked`` of all words it has read, so each sees only one
+    part of the vocabulary, and the best words of all parts compete at the end.  Counts are
+    then off by less than a thousandth of a class's lines while these average fewer than
+    18,000 distinct words.
+    """
+    part = F.pmod(F.xxhash64("word"), F.lit(parts))
+    top = training_terms(corpus).groupBy("label", part.alias("part")).agg(
         F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top")
     )
-    return top.select("label", F.explode("top").alias("t")).select(
+    found = top.select("label", F.explode("top").alias("t")).select(
         "label", F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("doc_freq_est")
     )
+    order = Window.partitionBy("label").orderBy(F.desc("doc_freq_est"), "word")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank")
 
 
 def approx_score_quantiles(predictions: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

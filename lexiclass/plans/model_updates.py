@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiclass.functions.text import clean_table_text, training_words
+from lexiclass.operators import classes as K
 from lexiclass.operators import corpus as C
 from lexiclass.operators import evaluation as E
 from lexiclass.operators import scoring as S
@@ -13,7 +14,7 @@ from lexiclass.operators import training as T
 from lexiclass.plans.lines import test_records, train_records
 from lexiclass.session import work_dir
 from lexiclass.sources import commit_log
-from lexiclass.sources.model_store import merge_batch, save_model
+from lexiclass.sources.model_store import load_model, merge_batch, save_model
 from lexiclass.sources.tables import read_table, test_lines
 from lexiclass.streaming.state import first_arrivals
 
@@ -60,6 +61,30 @@ def retrain_with_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.classes
 
 
+def compare_models(test: DataFrame, old: T.Model, new: T.Model) -> DataFrame:
+    """``(label, n_total, n_correct_old, n_correct_new, n_fixed, n_broken)`` per known class of ``test``."""
+    truth = C.true_labels(K.with_classes(test)).where(F.col("label") != "")
+    rows = truth
+    for name, model in (("old", old), ("new", new)):
+        rows = rows.join(S.predict(test, model).select("doc_id", F.col("predicted").alias(name)), "doc_id", "left")
+    was, now = (F.coalesce(F.col(name) == F.col("label"), F.lit(False)) for name in ("old", "new"))
+    return rows.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_total"), F.count_if(was).alias("n_correct_old"), F.count_if(now).alias("n_correct_new"),
+        F.count_if(~was & now).alias("n_fixed"), F.count_if(was & ~now).alias("n_broken"))
+
+
+def compare_retrained_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test ids that the line model and one retrained with human feedback get right, class by class."""
+    corpus, store = train_records(spark, base_dir).select("label", "text"), work_dir(spark, "class-model")
+    version = save_model(spark, store, K.fit_classes(corpus.withColumn("doc_id", F.lit(None))))
+    extra = feedback_corpus(read_table(spark, base_dir, "doc_stream"), read_table(spark, base_dir, "label_feedback"))
+    retrained = K.fit_classes(corpus.unionByName(extra.select("label", "text")).withColumn("doc_id", F.lit(None)))
+    out = work_dir(spark, "model-comparison")
+    rows = compare_models(test_records(spark, base_dir), load_model(spark, store, version), retrained)
+    attempt = commit_log.commit(spark, out, {"classes": rows})
+    return commit_log.read_snapshot(spark, out, "classes", attempt)
+
+
 def incremental_model_update(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word table after merging the labelled test lines into the stored line model."""
     store = work_dir(spark, "incremental-model")
@@ -136,6 +161,8 @@ def feedback_label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "compare_models",
+    "compare_retrained_model",
     "cross_validate",
     "cross_validate_accuracy",
     "feedback_corpus",

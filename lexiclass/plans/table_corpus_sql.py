@@ -4,7 +4,9 @@ Views: ``labelled_docs``, ``label_feedback``, ``doc_stream``, ``train_lines``
 and ``test_lines``; the session time zone is UTC.
 """
 
-from lexiclass.plans.lines_sql import MODEL, SCORES, TOKENS, TRAIN_RECORDS, _with
+from lexiclass.plans.lines_sql import (
+    CLASS_TRAIN, CLASSIFY_FILES_CLEAN_LABELS_SQL, MODEL, SCORES, TEST_RECORDS, TOKENS, TRAIN_RECORDS, _with,
+)
 
 UPSERT_LABELLED_DOCS_SQL = """
 SELECT doc_id, label, text, revised_at FROM labelled_docs
@@ -164,3 +166,14 @@ STREAM_HOURLY_CLASS_VOLUME_WATERMARKED_SQL = _with(
 SELECT window_start, predicted, count(*)::BIGINT AS n_docs,
        epoch_us(window_start) + 3600000000 + 7 * 86400000000 <= (SELECT max(epoch_us(received_at)) FROM doc_stream) AS is_final
 FROM arrivals JOIN best USING (doc_id) GROUP BY window_start, predicted"""
+
+COMPARE_RETRAINED_MODEL_SQL = "WITH old AS (" + CLASSIFY_FILES_CLEAN_LABELS_SQL + "), new AS (" + _with(
+    _FEEDBACK_DOCS,
+    CLASS_TRAIN.replace("FROM line_train WHERE", "FROM (SELECT * EXCLUDE (line) FROM line_train UNION ALL SELECT * FROM fb_docs) WHERE"),
+    TEST_RECORDS, MODEL, TOKENS, SCORES,
+) + """SELECT doc_id, predicted FROM best)
+SELECT label, count(*)::BIGINT AS n_total, count_if(old.predicted = label)::BIGINT AS n_correct_old,
+       count_if(new.predicted = label)::BIGINT AS n_correct_new,
+       count_if(old.predicted <> label AND new.predicted = label)::BIGINT AS n_fixed,
+       count_if(old.predicted = label AND new.predicted <> label)::BIGINT AS n_broken
+FROM old JOIN new USING (doc_id) WHERE label <> '' GROUP BY label"""

@@ -30,6 +30,7 @@ from lexiclass.streaming.state import feedback_events, first_arrivals, message_e
 
 LATE_LIMIT_US = 7 * MICROS_PER_DAY
 FEEDBACK_LIMIT_US = 30 * MICROS_PER_DAY
+DISORDER = "7 days"
 
 
 def run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
@@ -288,12 +289,18 @@ def feedback_accuracy(spark: SparkSession, messages: DataFrame, feedback: DataFr
     Each time a message's true label is set or changes, the message is
     classified with the saved model and ``(doc_id, day, label, predicted,
     batch_id)`` is written; the latest row of an id replaces earlier ones.
+    Messages leave the state when their 30 days are over.  Each stream may deliver rows
+    up to :data:`DISORDER` out of order.
     """
-    events = message_events(messages).unionByName(feedback_events(feedback))
+    events = message_events(messages).withWatermark("at", DISORDER).unionByName(
+        feedback_events(feedback).withWatermark("at", DISORDER))
     changes = track_labels(events, max_delay_us=FEEDBACK_LIMIT_US, require_sent_at=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         labelled = batch.where(F.col("kind") == "label").persist()
+        # A batch that only drops old state has nothing to write.
+        if batch_id and labelled.isEmpty():
+            return
         model = load_model(spark, model_path)
         preds = S.predict(labelled.select("doc_id", clean_table_text("text").alias("text")), model)
         rows = labelled.select(

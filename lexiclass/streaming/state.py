@@ -31,9 +31,7 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
-# Events of the document/feedback join: one row per message delivery or feedback row.
-EVENT_SCHEMA = ("doc_id bigint, kind string, sent_us bigint, received_us bigint, channel string, "
-                "text string, label string, given_us bigint")
+# Output and state of the document/feedback join, which reads a row per message delivery or feedback row.
 LABEL_CHANGE_SCHEMA = ("doc_id bigint, kind string, sent_us bigint, received_us bigint, channel string, "
                        "text string, label string, prev_text string, prev_label string")
 DOC_STATE_SCHEMA = ("received_us bigint, sent_us bigint, channel string, text string, cand_labels array<string>, "
@@ -45,6 +43,7 @@ def message_events(messages: DataFrame) -> DataFrame:
         "doc_id", F.lit("msg").alias("kind"), F.unix_micros("sent_at").alias("sent_us"),
         F.unix_micros("received_at").alias("received_us"), "channel", "text",
         F.lit(None).cast("string").alias("label"), F.lit(None).cast("bigint").alias("given_us"),
+        F.col("received_at").alias("at"),
     )
 
 
@@ -53,6 +52,7 @@ def feedback_events(feedback: DataFrame) -> DataFrame:
         "doc_id", F.lit("fb").alias("kind"), F.lit(None).cast("bigint").alias("sent_us"),
         F.lit(None).cast("bigint").alias("received_us"), F.lit(None).cast("string").alias("channel"),
         F.lit(None).cast("string").alias("text"), "label", F.unix_micros("given_at").alias("given_us"),
+        F.col("given_at").alias("at"),
     )
 
 
@@ -70,7 +70,18 @@ def _label_tracker(max_delay_us: int | None, require_sent_at: bool, emit_arrival
         timely = [pair for pair in pairs if max_delay_us is None or (sent_us is not None and pair[0] <= sent_us + max_delay_us)]
         return max(timely)[1] if timely else None
 
+    def expire(state: GroupState, start_us: int) -> None:
+        """Drop the state once no feedback can come in time any more."""
+        deadline = (start_us + max_delay_us) // 1000 + 1
+        if deadline <= state.getCurrentWatermarkMs():
+            state.remove()
+        else:
+            state.setTimeoutTimestamp(deadline)
+
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         rows = pd.concat(list(frames), ignore_index=True)
         rows = rows.astype(object).where(rows.notna(), None)
         old, pairs, current, out = None, [], None, []
@@ -92,6 +103,9 @@ def _label_tracker(max_delay_us: int | None, require_sent_at: bool, emit_arrival
             old_text = old[3] if old else None
             out.append((key[0], "label", first[1], None, None, first[3], new, old_text, current))
         state.update((*(first or (None,) * 4), [label for _, label in pairs], [given for given, _ in pairs], new))
+        if max_delay_us is not None:
+            # Feedback may wait for its message as long as a message waits for feedback.
+            expire(state, max(pairs)[0] if first is None else first[0] if first[1] is None else first[1])
         if out:
             yield pd.DataFrame(out, columns=["doc_id", "kind", "sent_us", "received_us", "channel",
                                              "text", "label", "prev_text", "prev_label"])
@@ -113,10 +127,10 @@ def track_labels(events: DataFrame, max_delay_us: int | None = None, require_sen
     A message's text is that of its first arrival, as in :func:`first_arrivals`, even if
     that delivery turns up late.  Emits ``kind = 'label'`` rows with the new and the
     previous label and text each time one of them changes; a NULL label takes the
-    previous one back.  With ``emit_arrivals`` the delivery that makes a message known
+    previous one back.  With ``max_delay_us`` the events need a watermark on ``at``, and a
+    message leaves the state once the watermark has passed its last chance of feedback.  With ``emit_arrivals`` the delivery that makes a message known
     gives a ``kind = 'arrival'`` row.
     """
     fn = _label_tracker(max_delay_us, require_sent_at, emit_arrivals)
-    return events.groupBy("doc_id").applyInPandasWithState(
-        fn, LABEL_CHANGE_SCHEMA, DOC_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    timeout = GroupStateTimeout.NoTimeout if max_delay_us is None else GroupStateTimeout.EventTimeTimeout
+    return events.groupBy("doc_id").applyInPandasWithState(fn, LABEL_CHANGE_SCHEMA, DOC_STATE_SCHEMA, "append", timeout)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lexiclass.plans import documents as D
@@ -30,7 +31,7 @@ def test_matches_expected_sql(spark, data_root, name, query, sql):
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_null_training_label_is_an_error(spark, data_root, name, query, sql):
     # The odd tables hold documents whose label column is NULL in the training split.
-    with pytest.raises(PySparkException, match="training row without a label"):
+    with pytest.raises((PySparkException, Py4JJavaError), match="training row without a label"):
         query(spark, os.path.join(data_root, "odd")).collect()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lexiclass.operators import scoring as S
 from lexiclass.operators import training as T
 from lexiclass.session import work_dir
+from lexiclass.sources import commit_log
 from lexiclass.sources.model_store import save_model
 from lexiclass.streaming import jobs as J
 from lexiclass.streaming.sources import read_stream
@@ -70,3 +71,25 @@ def test_final_windows_leave_the_state_and_late_messages_still_count(spark):
     assert all(row.is_final == (START + timedelta(hours=hour + 1 + week) <= last) for row, hour in zip(found, hours))
     # About eight days of messages and hours stay, however long the stream runs.
     assert sizes[-1] < 9 * (40 + 24) and sizes[-1] <= sizes[0]
+
+
+def test_messages_leave_the_state_after_their_time_for_feedback(spark):
+    inbox, out, checkpoint, model = (work_dir(spark, name) for name in ("inbox", "labelled", "checkpoint", "model"))
+    corpus = spark.createDataFrame([("a", "sport", "ball"), ("b", "food", "soup")], "doc_id string, label string, text string")
+    save_model(spark, model, T.fit(corpus))
+    sizes = []
+    for part in range(4):
+        # Thirty messages in thirty days, each labelled on its day; one label of the first part comes too late.
+        hours = [24 * (30 * part + day) for day in range(30)]
+        labels = [(30 * part + i, "sport", START + timedelta(hours=hour + 1), "ann") for i, hour in enumerate(hours)]
+        labels += [(3, "food", START + timedelta(days=60), "ann")] if part == 2 else []
+        spark.createDataFrame([message(30 * part + i, hour, hour) for i, hour in enumerate(hours)], MESSAGES).coalesce(
+            1).write.parquet(f"{inbox}/messages/{part}.parquet")
+        spark.createDataFrame(labels, "doc_id bigint, label string, given_at timestamp, annotator string").coalesce(
+            1).write.parquet(f"{inbox}/feedback/{part}.parquet")
+        query = J.feedback_accuracy(spark, read_stream(spark, f"{inbox}/messages"), read_stream(spark, f"{inbox}/feedback"),
+                                    model, out, checkpoint)
+        sizes.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    rows = J.latest_rows(commit_log.read_log(spark, out, "labelled"), ["doc_id"]).collect()
+    assert len(rows) == 120 and {row.label for row in rows} == {"sport"}
+    assert sizes[-1] <= sizes[1] < 45

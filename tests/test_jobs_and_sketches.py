@@ -50,6 +50,24 @@ def test_classify_files_equals_table_route_and_reruns_cleanly(spark, base):
     assert commit_log.read_snapshot(spark, out, "predictions").count() == expected.count()
 
 
+def test_classes_of_files_match_sql_and_ignore_spaces(spark, base):
+    from lexiclass.plans.lines_sql import CLASSIFY_FILES_CLEAN_LABELS_SQL
+    from tests.oracle import compare
+
+    train, test, spaced, out = (work_dir(spark, name) for name in ("train", "test", "spaced", "out"))
+    lines = read_table(spark, base, "train_lines")
+    write_lines(lines, train)
+    write_lines(lines.select(F.regexp_replace("value", "^([^:,]*):([^,]*),", "$1: $2  ,").alias("value")), spaced)
+    write_lines(read_table(spark, base, "test_lines"), test)
+    found = J.classify_files_by_class(spark, train, test, out)
+    compare(found, base, CLASSIFY_FILES_CLEAN_LABELS_SQL)
+    again = J.classify_files_by_class(spark, spaced, test, work_dir(spark, "out"))
+    assert found.select("doc_id", "predicted").exceptAll(again.select("doc_id", "predicted")).count() == 0
+    table = commit_log.read_snapshot(spark, f"{out}/reports", "label_classes")
+    assert table.agg(F.sum("n_docs")).first()[0] == read_lines(spark, train).where(C.malformed_reason("value", False).isNull()).count()
+    assert commit_log.read_snapshot(spark, f"{out}/reports", "accuracy").first().n_total == found.where("label != ''").count()
+
+
 def test_saved_model_scores_like_training_in_place(spark, base):
     train = work_dir(spark, "train")
     write_lines(read_table(spark, base, "train_lines"), train)

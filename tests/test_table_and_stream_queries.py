@@ -21,6 +21,8 @@ BATCH_CASES = [
     ("evaluate_table_corpus", TC.evaluate_table_corpus, SQL.EVALUATE_TABLE_CORPUS_SQL),
     ("feedback_label_conflicts", M.feedback_label_conflicts, SQL.FEEDBACK_LABEL_CONFLICTS_SQL),
     ("retrain_with_feedback", M.retrain_with_feedback, SQL.RETRAIN_WITH_FEEDBACK_SQL),
+    ("compare_retrained_model", M.compare_retrained_model, SQL.COMPARE_RETRAINED_MODEL_SQL),
+    ("explain_predictions", L.explain_predictions, LS.EXPLAIN_PREDICTIONS_SQL),
     ("incremental_model_update", M.incremental_model_update, LS.INCREMENTAL_MODEL_UPDATE_SQL),
     ("token_likelihoods", L.token_likelihoods, LS.TOKEN_LIKELIHOODS_SQL),
     ("top_three_classes", L.top_three_classes, LS.TOP_THREE_CLASSES_SQL),
@@ -37,6 +39,8 @@ STREAM_CASES = [
     ("stream_model_counts", ST.stream_model_counts, SQL.STREAM_MODEL_COUNTS_SQL),
     ("stream_classify_docs", ST.stream_classify_docs, SQL.STREAM_CLASSIFY_DOCS_SQL),
     ("stream_hourly_class_volume", ST.stream_hourly_class_volume, SQL.STREAM_HOURLY_CLASS_VOLUME_SQL),
+    ("stream_hourly_class_volume_watermarked", ST.stream_hourly_class_volume_watermarked,
+     SQL.STREAM_HOURLY_CLASS_VOLUME_WATERMARKED_SQL),
     ("stream_channel_class_mix", ST.stream_channel_class_mix, SQL.STREAM_CHANNEL_CLASS_MIX_SQL),
     ("class_prior_drift", ST.class_prior_drift, SQL.CLASS_PRIOR_DRIFT_SQL),
     ("model_compaction", ST.model_compaction, SQL.MODEL_COMPACTION_SQL),
