@@ -21,11 +21,16 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
 
     Of rows received together, the one with the greatest ``sent_at``, then
     ``channel``, then ``text`` counts, NULLs lowest.  In update mode an id comes
-    again when more of its rows arrive; the latest batch holds the row that counts.
+    again only if a delivery turns up that was received earlier than the known one;
+    the latest batch holds the row that counts.
     """
     received = (-F.unix_micros("received_at")).alias("received")
+    now = F.unix_micros(F.current_timestamp())
+    # All rows of a micro-batch share the current time, which tells when the chosen row came in.
     return (
-        messages.groupBy("doc_id").agg(F.max(F.struct(received, "sent_at", "channel", "text")).alias("r"))
+        messages.select("doc_id", F.struct(received, "sent_at", "channel", "text", (-now).alias("read")).alias("r"))
+        .groupBy("doc_id").agg(F.max("r").alias("r"))
+        .where(F.col("r.read") == -now)
         .select("doc_id", "r.sent_at", F.timestamp_micros(-F.col("r.received")).alias("received_at"),
                 "r.channel", "r.text")
     )

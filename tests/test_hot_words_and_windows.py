@@ -93,3 +93,13 @@ def test_messages_leave_the_state_after_their_time_for_feedback(spark):
     rows = J.latest_rows(commit_log.read_log(spark, out, "labelled"), ["doc_id"]).collect()
     assert len(rows) == 120 and {row.label for row in rows} == {"sport"}
     assert sizes[-1] <= sizes[1] < 45
+
+
+def test_redelivered_messages_are_written_once(spark):
+    inbox, out, checkpoint = (work_dir(spark, name) for name in ("inbox", "arrivals", "checkpoint"))
+    deliveries = [[message(1, 1, 5, "b"), message(2, 1, 2)], [message(1, 1, 5, "b"), message(2, 1, 9)], [message(1, 1, 4, "earlier")]]
+    for number, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(f"{inbox}/{number}.parquet")
+        J.dedup_messages(spark, read_stream(spark, inbox), out, checkpoint)
+    written = commit_log.read_log(spark, out, "arrivals").select("batch_id", "doc_id", "text").collect()
+    assert sorted(map(tuple, written)) == [(0, 1, "b"), (0, 2, "ball"), (2, 1, "earlier")]
