@@ -22,12 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-HIDDEN_TEXT = "script|style|noscript|template|svg|iframe|object|textarea|select"
+UNSEEN = frozenset("script style noscript template svg iframe object textarea select".split())
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>|<(?P<hidden>" + HIDDEN_TEXT + r")\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
-    re.S | re.I,
+    r"<!--.*?(?:-->|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S
 )
+ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in UNSEEN}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 MATH = frozenset(
     "math annotation annotation-xml maction menclose merror mfenced mfrac mglyph mi mmultiscripts mn mo mover mpadded mphantom "
@@ -65,6 +64,7 @@ def blocks(page: str) -> list[Block]:
 
     Character references are decoded, white space is single spaces.  Tags without an
     end last until their parent ends or, for paragraphs and list items, until the next block.
+    That holds for tags that hide their text too, such as ``script``.
     """
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -74,21 +74,26 @@ def blocks(page: str) -> list[Block]:
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text:
+        if text and not any(tag in UNSEEN for tag, _ in stack):
             found.append(Block(tuple(name for tag, names in stack if tag not in INLINE for name in names), text, linked))
         parts.clear()
         linked = 0
 
-    at = 0
-    for token in TOKEN.finditer(page):
+    at, endless = 0, set()
+    while token := TOKEN.search(page, at):
         piece = page[at : token.start()]
         at = token.end()
         parts.append(piece)
         if any(tag == "a" for tag, _ in stack[-3:]):
             linked += len(piece)
         tag = (token["tag"] or "").lower()
-        if not tag:
+        if not tag or tag == "svg" and token["rest"].endswith("/"):
             continue
+        if tag in UNSEEN and not token["close"] and tag not in endless:
+            if end := ENDS[tag].search(page, at):
+                at = end.end()
+                continue
+            endless.add(tag)
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
