@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -39,7 +40,7 @@ class WordCache:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         words = [self.split(text) for text in texts]
-        self._learn(set().union(*words).difference(self.known))
+        self._learn(set().union(*words).difference(self.known), all(map(self.usual, texts)))
         get, found = self.known.__getitem__, []
         for text, parts in zip(texts, words):
             try:
@@ -51,10 +52,21 @@ class WordCache:
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, new: set[str]) -> None:
-        known, wanted, stems, rest = self.known, set(), {}, []
-        letters, shape = self.letters, self.stem
-        for word in new:
+    @staticmethod
+    def usual(text: str) -> bool:
+        """Whether lower-casing and composing letters and marks leave all words of a text whole."""
+        return text.isascii() or ("Σ" not in text and "İ" not in text and is_normalized("NFC", text))
+
+    def _learn(self, new: set[str], usual: bool) -> None:
+        known, shape, rest = self.known, self.stem, []
+        plain = set(filter(str.isalpha, new)) if usual else set()
+        stems = {word: (stem, "") for word, stem in zip(plain, map(shape, plain)) if stem != word}
+        wanted = plain.difference(stems)
+
+        def letters(stem: str) -> bool:
+            return self.letters(stem) and (usual or self.usual(stem))
+
+        for word in new.difference(plain):
             if letters(word):
                 stem = shape(word)
                 if stem == word:
@@ -126,8 +138,7 @@ class WordEndCache(WordCache):
 
     split = staticmethod(lambda text: [text] if NOT_SPACE.search(text) else text.split())
     strange = staticmethod(lambda word: bool(NOT_SPACE.search(word)))
-    # These two letters change their length or shape with their neighbours when lowered.
-    letters = staticmethod(lambda stem: stem.isalpha() and "Σ" not in stem and "İ" not in stem)
+    letters = staticmethod(str.isalpha)
     stem = staticmethod(str.lower)
     raw = staticmethod(lambda word: word)
     join = staticmethod(" ".join)
