@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexiclass.llm.components import components
-from lexiclass.llm.jaccard import roots
 from lexiclass.session import work_dir
 
-TILE = 2048
+TILE = 4096
 LEADING = 16
 CHUNK = 512
 
@@ -30,26 +29,60 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def leading(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """The first coordinates of unit vectors, and the norm of the others as one more.
+
+    The product of two such rows is at least that of the vectors themselves.
+    """
+    first = vectors @ axes[:, :LEADING]
+    rest = np.sqrt(np.maximum(0, 1 - (first**2).sum(axis=1, keepdims=True)))
+    return np.hstack([first, rest]).astype(np.float32)
+
+
 def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) -> np.ndarray:
     """Which rows of unit vectors ``a`` and ``b`` have a cosine of ``least`` or more."""
     links = np.zeros((len(a), len(b)), bool)
-    turned_b = b @ axes
-    rest_b = np.sqrt(np.maximum(0, (turned_b[:, LEADING:] ** 2).sum(axis=1)))
+    first_a, first_b = leading(a, axes), leading(b, axes).T.copy()
     for low in range(0, len(a), CHUNK):
         part = a[low : low + CHUNK]
-        turned = part @ axes
-        rest = np.sqrt(np.maximum(0, (turned[:, LEADING:] ** 2).sum(axis=1)))
-        bound = turned[:, :LEADING] @ turned_b[:, :LEADING].T + np.outer(rest, rest_b)
-        i, j = np.nonzero(bound >= least - 1e-9)
-        if len(i) > len(part) * len(b) // 8:
+        # Short floats make the bound twice as fast; their error is far below the margin.
+        bound = first_a[low : low + CHUNK] @ first_b >= least - 1e-4
+        n = np.count_nonzero(bound)
+        if n > bound.size // 8:
             links[low : low + CHUNK] = part @ b.T >= least
-        else:
-            for at in range(0, len(i), 1 << 16):
+        elif n:
+            i, j = np.divmod(np.flatnonzero(bound), len(b))
+            for at in range(0, n, 1 << 16):
                 x, y = i[at : at + (1 << 16)], j[at : at + (1 << 16)]
                 links[low + x, y] = np.einsum("ij,ij->i", part[x], b[y]) >= least
     return links
 
 
+def weights(links: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """The number of vectors, copies included, that each row links to."""
+    return np.concatenate([links[i : i + CHUNK] @ copies for i in range(0, len(links), CHUNK)])
+
+
+def joined_groups(links: np.ndarray) -> np.ndarray:
+    """The smallest position connected to each row and then to each column of a link matrix.
+
+    Columns are numbered on from the rows.  Only a few rows are expanded at a time.
+    """
+    rows, label = len(links), np.arange(sum(links.shape))
+
+    def nearest(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        parts = [np.where(matrix[i : i + CHUNK], labels, len(label)).min(axis=1) for i in range(0, len(matrix), CHUNK)]
+        return np.concatenate(parts)
+
+    while True:
+        first = np.minimum(label[:rows], nearest(links, label[rows:]))
+        near = np.concatenate([first, np.minimum(label[rows:], nearest(links.T, first))])
+        near = near[near]
+        if (near == label).all():
+            return label
+        label = near
+
+
 def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000) -> DataFrame:
     """Links and connected group of every vector.
 
@@ -71,7 +104,8 @@ def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000)
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    drawn = classes.orderBy(F.xxhash64("first"), "first").limit(sample).select("embedding").toPandas()["embedding"]
+    chosen = classes.select("first").orderBy(F.xxhash64("first"), "first").limit(sample)
+    drawn = classes.join(F.broadcast(chosen), "first", "left_semi").select("embedding").toPandas()["embedding"]
     axes = {}
     for width in set(map(len, drawn)):
         known = unit(np.array([v for v in drawn if len(v) == width], float))
@@ -153,17 +187,19 @@ def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000)
                 links = close_pairs(a, b, axes_of(a.shape[1]), least)
                 if first == second:
                     np.fill_diagonal(links, False)
-                    ids, counts = ids_a, links @ copies_a
+                    ids, counts = ids_a, weights(links, copies_a)
+                    low = high = found = np.flatnonzero(counts)
+                    # Rows and columns are the same vectors, so each is joined to itself.
+                    np.fill_diagonal(links, True)
                 else:
-                    ids = np.concatenate([ids_a, ids_b])
-                    counts = np.concatenate([links @ copies_b, links.T @ copies_a])
-                    whole = np.zeros((len(ids),) * 2, bool)
-                    whole[: len(a), len(a) :] = links
-                    links = whole | whole.T
-                found = np.flatnonzero(counts)
-                links = links[np.ix_(found, found)]
+                    ids, counts = np.concatenate([ids_a, ids_b]), np.concatenate([weights(links, copies_b), weights(links.T, copies_a)])
+                    found = np.flatnonzero(counts)
+                    low, high = found[found < len(a)], found[found >= len(a)] - len(a)
+                if not len(found):
+                    continue
+                label = found[joined_groups(links[np.ix_(low, high)])[: len(found)]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[found]), pa.array(counts[found]), pa.array(ids[found][roots(links)])], ["a", "n", "b"]
+                    [pa.array(ids[found]), pa.array(counts[found]), pa.array(ids[label])], ["a", "n", "b"]
                 )
 
     pairs.mapInArrow(compare, "a bigint, n bigint, b bigint").write.parquet(f"{folder}/links")

@@ -262,3 +262,21 @@ def test_empty_tables(spark, docs):
     assert ngram_lm.score(none, ngram_lm.train(none)).count() == 0
     assert embedding_dedup.similar_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
     assert decontamination.contamination(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_letters_that_are_composed_of_two(name):
+    # Normalising splits these Hindi letters into a letter and a mark.
+    texts = ["क़लम ड़", "aक़b é x", "Σक़", "plain क़"]
+    assert [ids.tolist() for ids in encoder(tokenizer(name)).encode(texts)] == [
+        e.ids for e in load(tokenizer(name)).encode_batch(texts, add_special_tokens=False)]
+
+
+@pytest.mark.parametrize("page, expected", [
+    ('<p>One.</p><svg-icon name="x"></svg-icon><p>Two.</p><p>Three.</p>', ["One.", "Two.", "Three."]),
+    ("<div><select><option>gone</div><p>After</p><textarea>rest", ["After"]),
+    ('<p>a <svg width="1"/> b</p><script>if (a<b) "</p>"</script><p>c</p>', ["a b", "c"]),
+    ("<object-card>in</object-card><STYLE>p {}</STYLE >z", ["in", "z"]),
+])
+def test_hidden_tags_hide_no_more_than_their_own_text(page, expected):
+    assert [block.text for block in html_text.blocks(page)] == expected
