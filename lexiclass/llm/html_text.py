@@ -297,7 +297,10 @@ def fit(pages: list[str], epochs: int = 12, rate: float = 0.01, batch: int = 32)
 def train(pages: DataFrame, most: int = 400) -> Labeller:
     """Fit on at most ``most`` pages that mark their article, chosen by a hash of the id."""
     marking = pages.where(F.lower("html").rlike("<(article|main)[ >]"))
-    rows = marking.select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(most).collect()
+    order = [F.xxhash64("page_id"), "page_id"]
+    # Ids are chosen before any page is fetched, so that tasks don't send pages that others outdo.
+    chosen = marking.select("page_id").orderBy(*order).limit(most)
+    rows = pages.join(F.broadcast(chosen), "page_id", "left_semi").orderBy(*order).select("html").collect()
     return fit([row["html"] for row in rows])
 
 
