@@ -36,12 +36,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A character that a cut splits is dropped, as are characters that already stood
     for unreadable bytes.  ``n_chars`` follows the new text.
     """
-    left = repeats.remove_repeats(docs, length=200)
+    # The other columns travel as one, so that their names can't clash with those of the repeats.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    left = repeats.remove_repeats(docs.select("doc_id", "text", others), length=200)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    left = left.withColumn("text", text)
+    left = left.select("others.*", text.alias("text"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    return left.select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
