@@ -98,6 +98,23 @@ def _tree(gradient: np.ndarray, weight: np.ndarray, leaves: int, smooth: float)
     return value
 
 
+def _pair_tree(g: np.ndarray, h: np.ndarray, smooth: float) -> np.ndarray:
+    """The best tree of one split along the rows and one along the columns in each half.
+
+    All row splits are tried with what their halves gain, as the rows alone show
+    nothing of an interaction once the features' own tables have been learnt.
+    """
+    best, most = np.zeros_like(g), 0.0
+    for cut in range(len(g)):
+        tree = np.zeros_like(g)
+        for part in (slice(0, cut), slice(cut, None)):
+            tree[part] = _tree(g[part].sum(0), h[part].sum(0), 2, smooth)
+        gain = float((g * tree - (h * tree**2) / 2).sum())
+        if gain > most:
+            best, most = tree, gain
+    return best
+
+
 def fit(
     x: np.ndarray, y: np.ndarray, bins: int = 48, coarse_bins: int = 8, rounds: int = 60, rate: float = 0.15,
     leaves: int = 3, top_pairs: int = 6, smooth: float = 4.0,
@@ -135,11 +152,7 @@ def fit(
     for _ in range(rounds // 3):
         for (a, b), values in model.pairs.items():
             g, h = table(a, b)
-            # One split along the first feature, each half split along the second.
-            cut = int(_tree(g.sum(1), h.sum(1), 2, smooth).argmax() and np.flatnonzero(np.diff(_tree(g.sum(1), h.sum(1), 2, smooth)))[0] + 1)
-            step = np.zeros_like(values)
-            for part in (slice(0, cut), slice(cut, None)):
-                step[part] = rate * _tree(g[part].sum(0), h[part].sum(0), 2, smooth)
+            step = rate * _pair_tree(g, h, smooth)
             values += step
             total += step[rough[a], rough[b]]
     return model

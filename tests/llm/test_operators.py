@@ -280,3 +280,13 @@ def test_letters_that_are_composed_of_two(name):
 ])
 def test_hidden_tags_hide_no_more_than_their_own_text(page, expected):
     assert [block.text for block in html_text.blocks(page)] == expected
+
+
+@pytest.mark.parametrize("case", ["both low", "both high", "unlike"])
+def test_quality_learns_interactions(case):
+    x = np.random.default_rng(1).random((4000, 3))
+    low = x[:, :2] < 0.5
+    y = {"both low": low.all(1), "both high": (~low).all(1), "unlike": low[:, 0] != low[:, 1]}[case].astype(float)
+    model = quality.fit(x[:3000], y[:3000])
+    assert ((model.probability(x[3000:]) > 0.5) == y[3000:]).mean() > 0.97
+    assert len(np.unique(model.pairs[0, 1].round(3), axis=0)) > 1
