@@ -25,7 +25,7 @@ def open_arrays(path: str) -> dict[str, np.ndarray]:
     """The arrays of a file, mapped into memory where the file system is mounted, else read."""
     files, name = FileSystem.from_uri(path)
     if isinstance(files, LocalFileSystem):
-        raw = np.memmap(name, np.uint8, "r")
+        raw = np.asarray(np.memmap(name, np.uint8, "r"))
     else:
         with files.open_input_file(name) as file:
             raw = np.frombuffer(file.read(), np.uint8)
@@ -41,20 +41,27 @@ def open_arrays(path: str) -> dict[str, np.ndarray]:
 def encode(values: np.ndarray) -> dict[str, np.ndarray]:
     """Elias-Fano code of ascending distinct 64-bit numbers.
 
-    The low bytes stand in arrays of their own; the rest is written in unary: for each
-    value of the high part one bit per number, then a zero.  ``zeros`` counts the zeros
-    before each 64-bit word.
+    As many low bits as the numbers are apart on average stand side by side in ``low``;
+    the rest is written in unary: for each value of the high part one bit per number,
+    then a zero.  ``zeros`` counts the zeros before each 64-bit word.
     """
     n = len(values)
-    spread = int(values[-1]) // n if n else 0
-    low_bytes = min(7, -(-spread.bit_length() // 8))
-    high = (values >> np.uint64(8 * low_bytes)).astype(np.int64)
+    width = max(0, (int(values[-1]) // n).bit_length() - 1) if n else 0
+    high = (values >> np.uint64(width)).astype(np.int64)
     bits = np.zeros(-(-((int(high[-1]) if n else 0) + n + 2) // 64) * 64, bool)
     bits[high + np.arange(n)] = True
     words = np.packbits(bits, bitorder="little").view(np.uint64)
     zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(words).astype(np.int64))])[:-1]
-    low = np.array([(values >> np.uint64(8 * k)).astype(np.uint8) for k in range(low_bytes)], np.uint8).reshape(low_bytes, n)
-    return {"bits": words, "zeros": zeros.astype(np.int64), "low": low, "last": values[-1:]}
+    low = np.zeros(n * width // 64 + 2, np.uint64)
+    if width:
+        part, at = values & np.uint64((1 << width) - 1), np.arange(n) * width
+        word, shift = at >> 6, (at & 63).astype(np.uint64)
+        first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+        low[word[first]] = np.add.reduceat(part << shift, first)
+        # At most one number reaches into the next word.
+        over = np.flatnonzero(shift > 64 - width)
+        low[word[over] + 1] |= part[over] >> (np.uint64(64) - shift[over])
+    return {"bits": words, "zeros": zeros.astype(np.int64), "low": low, "width": np.array([width]), "last": values[-1:]}
 
 
 class Sequence:
@@ -62,6 +69,7 @@ class Sequence:
 
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.bits, self.zeros, self.low = arrays["bits"], arrays["zeros"], arrays["low"]
+        self.width = int(arrays["width"][0])
         self.last = int(arrays["last"][0]) if len(arrays["last"]) else -1
 
     def _zero(self, number: np.ndarray) -> np.ndarray:
@@ -79,17 +87,30 @@ class Sequence:
         return at
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """Position of each number, -1 where the sequence lacks it."""
+        """Position of each number, -1 where the sequence lacks it.
+
+        Each distinct number is looked up once, in ascending order, which reads mapped files front to back.
+        """
         result = np.full(len(values), -1, np.int64)
         ask = np.flatnonzero(values <= np.uint64(max(self.last, 0))) if self.last >= 0 else np.zeros(0, np.int64)
         if not len(ask):
             return result
-        low_bytes = len(self.low)
-        high = (values[ask] >> np.uint64(8 * low_bytes)).astype(np.int64)
-        end = self._zero(high) - high
-        start = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) - high + 1, 0)
-        want = values[ask] & np.uint64((1 << 8 * low_bytes) - 1)
-        stop = end.copy()
+        ask = ask[np.argsort(values[ask])]
+        ordered = values[ask]
+        fresh = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        result[ask] = self._places(ordered[fresh])[np.cumsum(fresh) - 1]
+        return result
+
+    def _places(self, values: np.ndarray) -> np.ndarray:
+        high = (values >> np.uint64(self.width)).astype(np.int64)
+        begin = np.where(high > 0, self._zero(np.maximum(high - 1, 0)) + 1, 0)
+        # The numbers that share the high part are the ones up to the next zero, mostly in the same word.
+        gap = ~self.bits[begin >> 6] >> (begin & 63).astype(np.uint64)
+        end = begin + np.bitwise_count((gap & (~gap + np.uint64(1))) - np.uint64(1))
+        far = np.flatnonzero(gap == 0)
+        end[far] = self._zero(high[far])
+        start, stop = begin - high, end - high
+        want, end = values & np.uint64((1 << self.width) - 1), stop.copy()
         live = np.flatnonzero(start < end)
         while len(live):
             middle = (start[live] + end[live]) >> 1
@@ -97,13 +118,14 @@ class Sequence:
             start[live] = np.where(less, middle + 1, start[live])
             end[live] = np.where(less, end[live], middle)
             live = live[start[live] < end[live]]
+        result = np.full(len(values), -1, np.int64)
         inside = np.flatnonzero(start < stop)
         hit = inside[self._low(start[inside]) == want[inside]]
-        result[ask[hit]] = start[hit]
+        result[hit] = start[hit]
         return result
 
     def _low(self, at: np.ndarray) -> np.ndarray:
-        value = np.zeros(len(at), np.uint64)
-        for k, part in enumerate(self.low):
-            value |= part[at].astype(np.uint64) << np.uint64(8 * k)
-        return value
+        at = at * self.width
+        word, shift = at >> 6, (at & 63).astype(np.uint64)
+        value = self.low[word] >> shift | self.low[word + 1] << np.uint64(1) << (np.uint64(63) - shift)
+        return value & np.uint64((1 << self.width) - 1)

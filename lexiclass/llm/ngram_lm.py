@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, repeat
 from uuid import uuid4
 
 import numpy as np
@@ -91,8 +91,11 @@ class Vocabulary:
         known = self._known
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list(set(words).difference(known))
-        if new:
+        result = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(result < 0)
+        if len(missing):
+            asked = [words[i] for i in missing.tolist()]
+            new = list(set(asked))
             hashes = np.fromiter(map(word_hash, new), np.int64, len(new))
             part = np.maximum(np.searchsorted(self.bounds, hashes, "right") - 1, 0)
             found = np.zeros(len(new), np.int64)
@@ -101,7 +104,8 @@ class Vocabulary:
                 place = self.levels[k].find(hashes[at].astype(np.uint64))
                 found[at] = np.where(place >= 0, place + self.offsets[k] + 1, 0)
             known.update(zip(new, found.tolist()))
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            result[missing] = np.fromiter(map(known.__getitem__, asked), np.int64, len(asked))
+        return result
 
     def count(self, numbers: np.ndarray) -> np.ndarray:
         """How often training has seen each word; 0 for number 0."""
@@ -303,10 +307,7 @@ class Scorer:
             if not len(at):
                 continue
             keys = before[at].astype(np.uint64) * width + ids[at].astype(np.uint64)
-            # Ascending keys read the mapped files from front to back.
-            ascending = np.argsort(keys)
-            at = at[ascending]
-            place = pairs.find(keys[ascending])
+            place = pairs.find(keys)
             at, place = at[place >= 0], place[place >= 0]
             shares[0, at] = SHARES[self.files[k]["pair_share"][place]]
             # What follows the pair is scored in the pair's own shard.
