@@ -44,6 +44,12 @@ def label_classes(corpus: DataFrame, one_in: int = ONE_IN) -> DataFrame:
         "label", "class", "n_docs", reason.alias("set_aside"))
 
 
+def common_rows(corpus: DataFrame, one_in: int = ONE_IN) -> DataFrame:
+    """The corpus with classes for labels, without the rows of classes set aside."""
+    rows = with_classes(corpus).where(F.col("label") != "")
+    return rows.join(common_classes(T.class_doc_counts(rows), one_in).select("label"), "label", "left_semi")
+
+
 def fit_classes(corpus: DataFrame, one_in: int = ONE_IN) -> T.Model:
     """Train on classes instead of labels, without the classes set aside.
 

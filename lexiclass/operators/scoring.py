@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiclass.functions.text import scoring_tokens, term_counts
-from lexiclass.operators.training import Model
+from lexiclass.operators.training import Model, smoothing
 
 LINE_KEY = ["doc_id", "text_key"]
 
@@ -50,25 +50,30 @@ def line_term_frequencies(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEY, F.inline(term_counts("text")))
 
 
-def numbered_classes(labels: DataFrame) -> DataFrame:
-    """``(label, class)``: classes numbered from 1 in label order.
+def numbered_classes(labels: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """``(label, *columns, class)``: classes numbered from 1 in label order.
 
     One task sorts the class table, which has a row per class only.
     """
-    return labels.select("label", F.row_number().over(Window.orderBy("label")).alias("class"))
+    return labels.select("label", *columns, F.row_number().over(Window.orderBy("label")).alias("class"))
 
 
-def join_words(terms: DataFrame, words: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join term rows to a table with one row per word (and any other keys in ``on``).
+def join_grouped(rows: DataFrame, grouped: DataFrame, on: list[str], key: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table that was grouped by the keys ``on``, one of which is ``key``.
 
-    A word that most lines hold overloads its partition.  Spark can split such a
+    A key that most rows hold overloads its partition.  Spark can split such a
     partition unless one side was grouped by the very keys of the join, so a hash of
-    the word is added to them: the grouped table is then shuffled like any other.
+    ``key`` is added to them: the grouped table is then shuffled like any other.
     """
     def hashed(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("word_hash", F.xxhash64("word"))
+        return frame.withColumn(f"{key}_hash", F.xxhash64(key))
+
+    return hashed(rows).join(hashed(grouped), [f"{key}_hash", *on], how).drop(f"{key}_hash")
 
-    return hashed(terms).join(hashed(words), ["word_hash", *on], how).drop("word_hash")
+
+def join_words(terms: DataFrame, words: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join term rows to a table with one row per word (and any other keys in ``on``)."""
+    return join_grouped(terms, words, on, "word", how)
 
 
 def sum_parts(parts: DataFrame, keys: list[str]) -> DataFrame:
@@ -106,17 +111,26 @@ def sum_class_parts(lines: DataFrame, classes: DataFrame, words: DataFrame, keys
     return sum_parts(base.unionByName(seen), LINE_KEY)
 
 
+def log_denom() -> F.Column:
+    """What each token costs a class that hasn't seen it; with smoothing ``s`` other than 1, ``s`` is divided out."""
+    return F.log((F.col("n_docs") + 2 * F.col("s")) / F.col("s")).alias("log_denom")
+
+
+def log_num() -> F.Column:
+    """What a token gains in a class that has seen it."""
+    return F.log((F.col("doc_freq") + F.col("s")) / F.col("s")).alias("log_num")
+
+
 def _numbered_scores(lines: DataFrame, model: Model) -> tuple[DataFrame, DataFrame]:
     """Scores by class number, and the ``(label, class)`` table."""
-    numbers = numbered_classes(model.classes)
-    classes = model.classes.join(numbers, "label").select(
-        "class", F.log("prior").alias("log_prior"), F.log(F.col("n_docs") + 2).alias("log_denom"))
+    numbers = numbered_classes(model.classes, "n_docs", "prior", smoothing().alias("s"))
+    classes = numbers.select("class", F.log("prior").alias("log_prior"), log_denom())
     words = (
         model.word_counts.join(numbers, "label").groupBy("word")
-        .agg(F.collect_list(F.struct("class", F.log(F.col("doc_freq") + 1).alias("log_num"))).alias("c"))
+        .agg(F.collect_list(F.struct("class", log_num())).alias("c"))
         .select("word", F.col("c.class").alias("classes"), F.col("c.log_num").alias("log_nums"))
     )
-    return sum_class_parts(lines, classes, words), numbers
+    return sum_class_parts(lines, classes, words), numbers.select("label", "class")
 
 
 def line_class_scores(lines: DataFrame, model: Model) -> DataFrame:
@@ -254,7 +268,7 @@ def explanations(records: DataFrame, model: Model, most: int = 10) -> DataFrame:
     pair = top_classes(scores.join(chosen, LINE_KEY), 2).groupBy("doc_id").agg(
         F.max(F.when(F.col("rank") == 1, F.col("label"))).alias("predicted"),
         F.max(F.when(F.col("rank") == 2, F.col("label"))).alias("runner_up")).where("runner_up IS NOT NULL")
-    sizes = model.classes.agg(F.map_from_entries(F.collect_list(F.struct("label", "n_docs"))).alias("sizes"))
+    sizes = model.classes.agg(F.map_from_entries(F.collect_list(F.struct("label", "n_docs"))).alias("sizes"), F.max(smoothing()).alias("s"))
     words = model.word_counts.groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.struct("label", "doc_freq"))).alias("counts"))
     terms = lines.join(chosen, LINE_KEY).join(pair, "doc_id").select(
@@ -265,7 +279,7 @@ def explanations(records: DataFrame, model: Model, most: int = 10) -> DataFrame:
 
     def log_prob(label: str) -> F.Column:
         seen = F.coalesce(F.try_element_at("counts", F.col(label)), F.lit(0))
-        return F.log(seen + 1.0) - F.log(F.try_element_at("sizes", F.col(label)) + 2.0)
+        return F.log(seen + F.col("s")) - F.log(F.try_element_at("sizes", F.col(label)) + 2 * F.col("s"))
 
     weighted = join_words(terms, words, ["word"]).crossJoin(sizes).select(
         "doc_id", "predicted", "runner_up", "word",

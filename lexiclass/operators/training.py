@@ -7,6 +7,9 @@ lines of class ``c`` containing word ``w`` at least once:
 * seen word ``p(c, w) = (df(c, w) + 1) / (N_c + 2)``;
 * any other word ``p(c, w) = 1 / (N_c + 2)``.
 
+Another smoothing ``s`` may take the place of 1: ``(df(c, w) + s) / (N_c + 2s)``.  The
+class table tells it, so a saved model is used with the smoothing it was fit with.
+
 The model stays distributed as two tables: ``classes(label, n_docs, prior,
 unseen_prob)`` and the sparse ``word_counts(label, word, doc_freq)``, with
 no row for pairs that never occur.  ``words`` adds their probabilities.
@@ -22,6 +25,11 @@ from pyspark.sql import functions as F
 from lexiclass.functions.text import training_words
 
 
+def smoothing() -> F.Column:
+    """The smoothing ``s`` behind a class's fallback probability ``s / (n_docs + 2s)``, to 9 decimals."""
+    return F.round(F.col("unseen_prob") * F.col("n_docs") / (1 - 2 * F.col("unseen_prob")), 9)
+
+
 @dataclass(frozen=True)
 class Model:
     """A trained classifier: the class table and the sparse word table."""
@@ -31,9 +39,14 @@ class Model:
 
     @property
     def words(self) -> DataFrame:
-        """``(label, word, doc_freq, prob)`` with ``prob = (doc_freq + 1) / (n_docs + 2)``."""
-        return self.word_counts.join(self.classes.select("label", "n_docs"), "label").select(
-            "label", "word", "doc_freq", ((F.col("doc_freq") + 1) / (F.col("n_docs") + 2)).alias("prob"))
+        """``(label, word, doc_freq, prob)`` with ``prob = (doc_freq + s) / (n_docs + 2s)``."""
+        return self.word_counts.join(self.classes.select("label", "n_docs", smoothing().alias("s")), "label").select(
+            "label", "word", "doc_freq", ((F.col("doc_freq") + F.col("s")) / (F.col("n_docs") + 2 * F.col("s"))).alias("prob"))
+
+    @property
+    def smoothing(self) -> F.Column:
+        """The model's smoothing as a value for other queries; 1 without classes."""
+        return F.coalesce(self.classes.select(F.max(smoothing())).scalar(), F.lit(1.0))
 
 
 def training_terms(corpus: DataFrame) -> DataFrame:
@@ -93,14 +106,15 @@ def likelihood_table(word_probs: DataFrame, unseen_probs: DataFrame) -> DataFram
     return word_probs.select("label", "word", "prob").unionByName(fallback)
 
 
-def model_from_counts(class_counts: DataFrame, word_counts: DataFrame) -> Model:
+def model_from_counts(class_counts: DataFrame, word_counts: DataFrame, smoothing: float | F.Column = 1.0) -> Model:
     """The model from ``(label, n_docs)`` and ``(label, word, doc_freq)``."""
     total = class_counts.select(F.sum("n_docs")).scalar()
+    s = F.lit(smoothing)
     classes = class_counts.select(
         "label",
         "n_docs",
         (F.col("n_docs") / total).alias("prior"),
-        (F.lit(1.0) / (F.col("n_docs") + 2)).alias("unseen_prob"),
+        (s / (F.col("n_docs") + 2 * s)).alias("unseen_prob"),
     )
     return Model(classes, word_counts.select("label", "word", "doc_freq"))
 

@@ -70,7 +70,7 @@ def merge_batch(spark: SparkSession, root: str, batch_name: str, class_counts: D
     if batches.where(F.col("batch") == batch_name).limit(1).count() > 0:
         return stored
     classes, words = merge_counts([stored.classes, class_counts], [stored.word_counts, word_counts])
-    merged = model_from_counts(classes, words)
+    merged = model_from_counts(classes, words, stored.smoothing)
     known = batches.unionByName(spark.createDataFrame([(batch_name,)], BATCH_SCHEMA))
     new_attempt = save_model(spark, root, merged, known, based_on=attempt, folded=folded_changes(spark, root, attempt))
     return load_model(spark, root, new_attempt)

@@ -33,7 +33,7 @@ def changed_model(base: Model | None, *deltas: tuple[DataFrame, DataFrame]) -> M
     """``base`` with count changes added; classes and words that fall to 0 disappear."""
     parts = [(base.classes, base.word_counts)] if base else []
     classes, words = merge_counts(*map(list, zip(*parts, *deltas)))
-    return model_from_counts(classes.where(F.col("n_docs") > 0), words.where(F.col("doc_freq") > 0))
+    return model_from_counts(classes.where(F.col("n_docs") > 0), words.where(F.col("doc_freq") > 0), base.smoothing if base else 1.0)
 
 
 def live_model(spark: SparkSession, model_path: str, changes_path: str, upto: int | None = None) -> Model:
