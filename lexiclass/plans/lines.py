@@ -102,17 +102,18 @@ def predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.predict(test_records(spark, base_dir), trained_model(spark, base_dir))
 
 
-def _line_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def _line_scores(spark: SparkSession, base_dir: str, most: int) -> DataFrame:
+    """The best classes of every test line."""
     lines = S.scoring_lines(test_records(spark, base_dir))
-    return S.line_class_scores(lines, trained_model(spark, base_dir))
+    return S.best_line_scores(lines, trained_model(spark, base_dir), most)
 
 
 def top_three_classes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.top_classes(_line_scores(spark, base_dir), 3)
+    return S.top_classes(_line_scores(spark, base_dir, 3), 3)
 
 
 def prediction_margin(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.prediction_margins(_line_scores(spark, base_dir))
+    return S.prediction_margins(_line_scores(spark, base_dir, 2))
 
 
 def posterior_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,8 +158,10 @@ def misclassified_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wrong predictions with the best score the true class reached."""
     records = test_records(spark, base_dir)
     model = trained_model(spark, base_dir)
-    scores = S.line_class_scores(S.scoring_lines(records), model)
-    rows = E.labelled_predictions(S.best_per_id(scores), C.true_labels(records))
+    labels = C.true_labels(records)
+    lines = S.scoring_lines(records).join(labels.withColumnRenamed("label", "also"), "doc_id")
+    scores = S.best_line_scores(lines, model, 1)
+    rows = E.labelled_predictions(S.best_per_id(scores), labels)
     true_scores = S.class_best_scores(scores).withColumnRenamed("score", "true_score")
     return (
         rows.where(F.col("label") != F.col("predicted"))

@@ -119,7 +119,7 @@ def route_documents(spark: SparkSession, docs: DataFrame, model: T.Model, thresh
     :func:`~lexiclass.operators.tuning.trust_thresholds`.  Writes the parts ``accepted`` and
     ``review``; a document without a prediction, margin or threshold goes to review.
     """
-    margins = S.prediction_margins(S.line_class_scores(S.scoring_lines(docs), model))
+    margins = S.prediction_margins(S.best_line_scores(S.scoring_lines(docs), model, 2))
     reached = F.round("margin", U.DECIMALS) >= F.col("threshold")
     routed = docs.select("doc_id").join(margins, "doc_id", "left").join(thresholds, "predicted", "left").select(
         "doc_id", "predicted", "margin", F.coalesce(reached, F.lit(False)).alias("accepted"))
@@ -135,7 +135,7 @@ def route_confident_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streamed documents to file by their predicted class, and those that a person must see."""
     out, test = work_dir(spark, "routed"), test_records(spark, base_dir)
     model, _ = _class_model(spark, train_records(spark, base_dir), f"{out}/model")
-    margins = S.prediction_margins(S.line_class_scores(S.scoring_lines(test), model))
+    margins = S.prediction_margins(S.best_line_scores(S.scoring_lines(test), model, 2))
     truth = C.true_labels(K.with_classes(test)).where(F.col("label") != "")
     commit_log.commit(spark, f"{out}/thresholds", {"thresholds": U.trust_thresholds(margins.join(truth, "doc_id"))})
     thresholds = commit_log.read_snapshot(spark, f"{out}/thresholds", "thresholds")

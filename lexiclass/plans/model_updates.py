@@ -11,6 +11,7 @@ from lexiclass.operators import corpus as C
 from lexiclass.operators import evaluation as E
 from lexiclass.operators import scoring as S
 from lexiclass.operators import training as T
+from lexiclass.operators.line_scores import score_lines
 from lexiclass.plans.lines import test_records, train_records
 from lexiclass.session import work_dir
 from lexiclass.sources import commit_log
@@ -107,7 +108,7 @@ def cross_validate(records: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
 
     All fold models come from one pass: counts are taken per fold, and the
     model that holds fold ``f`` out is the total minus fold ``f``'s counts.
-    A word's row carries the logarithms of all folds, and each line takes
+    A word's row carries the counts of all folds, and each line takes
     those of its own.
     """
     rows = records.where(F.col("doc_id").isNotNull()).withColumn("fold", fold_of("doc_id", n_folds))
@@ -116,24 +117,22 @@ def cross_validate(records: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
         """Per key, an array with the rows outside each fold."""
         return frame.groupBy(*keys).agg(F.array(*[F.count_if(F.col("fold") != f) for f in range(n_folds)]).alias("n"))
 
+    spark, path = records.sparkSession, work_dir(records.sparkSession, "classes")
+    # Written first, as the numbers are used several times.
     by_label = others(["label"], rows)
-    numbers = S.numbered_classes(by_label)
-    held = by_label.join(numbers, "label").select("class", F.posexplode("n").alias("fold", "n_docs"))
-    totals = held.groupBy("fold").agg(F.sum("n_docs").alias("total"))
-    classes = held.where(F.col("n_docs") > 0).join(totals, "fold").select(
-        "fold", "class", F.log(F.col("n_docs") / F.col("total")).alias("log_prior"),
+    by_label.join(S.numbered_classes(by_label), "label").write.parquet(path)
+    numbers = spark.read.parquet(path)
+    held = numbers.select("class", F.posexplode("n").alias("model", "n_docs"))
+    totals = held.groupBy("model").agg(F.sum("n_docs").alias("total"))
+    classes = held.where(F.col("n_docs") > 0).join(totals, "model").select(
+        "model", "class", F.log(F.col("n_docs") / F.col("total")).alias("log_prior"),
         F.log(F.col("n_docs") + 2).alias("log_denom"))
     terms = rows.select("fold", "label", F.explode(training_words("text")).alias("word"))
-    words = (
-        others(["label", "word"], terms).join(numbers, "label").groupBy("word")
-        .agg(F.collect_list(F.struct("class", "n")).alias("c"))
-        .select("word", F.col("c.class").alias("classes"), "c.n")
-    )
-    # Words that only the held-out fold has seen stay NULL.
-    log_nums = F.transform("n", lambda n: F.when(F.get(n, F.col("fold")) > 0, F.log(F.get(n, F.col("fold")) + 1)))
-    lines = S.scoring_lines(rows).withColumn("fold", fold_of("doc_id", n_folds))
-    scores = S.sum_class_parts(lines, classes, words, ["fold"], log_nums)
-    preds = S.best_per_id(scores, "class").join(numbers, F.col("predicted") == F.col("class")).select(
+    words = others(["label", "word"], terms).join(F.broadcast(numbers.select("label", "class")), "label").select(
+        "word", "class", F.col("n").cast("array<int>").alias("counts"))
+    lines = S.scoring_lines(rows).withColumn("model", fold_of("doc_id", n_folds))
+    scores = score_lines(lines, classes, words, ["doc_id"], most=1)
+    preds = S.best_per_id(scores, "class").join(F.broadcast(numbers), F.col("predicted") == F.col("class")).select(
         "doc_id", F.col("label").alias("predicted"), fold_of("doc_id", n_folds).alias("fold"))
     truth = C.true_labels(rows)
     hit = F.coalesce(F.col("predicted") == F.col("label"), F.lit(False))
