@@ -3,6 +3,8 @@
 Vectors are turned onto the principal axes of a sample, where the first few
 coordinates hold most of every product.  Sorted along the first axis, they
 form tiles, apart for each length of vectors; a pair of tiles is compared only if their ranges come close enough.
+Neighbouring tiles travel in groups: a task compares all tiles of two groups, so a vector
+is sent once for each group and not for each tile.
 Within a pair, the products of the leading coordinates are summed first, and
 the norms of what is left bound the rest: a pair that can't reach the threshold
 any more is dropped.  The others are decided on the exact vectors.
@@ -14,8 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from lexiclass.llm.components import components
 from lexiclass.session import work_dir
@@ -23,6 +26,8 @@ from lexiclass.session import work_dir
 TILE = 4096
 LEADING = 16
 CHUNK = 512
+# Most tiles of a group, which a task holds in memory, and the fewest groups that large tables form.
+GROUP, GROUPS = 32, 8
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -96,6 +101,8 @@ def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000)
     """
     spark = table.sparkSession
     folder = work_dir(spark, "embeddings")
+    # Vectors travel in the precision they came in and are compared in double precision.
+    kind = "<f4" if table.schema["embedding"].dataType.elementType == FloatType() else "<f8"
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
@@ -126,23 +133,23 @@ def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000)
                 x = unit(np.array([vectors[i] for i in at], float))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(widths[at]), batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
-                     pa.array(x @ axes_of(width)[:, 0]), pa.array([v.tobytes() for v in x], pa.binary())],
-                    ["width", "first", "copies", "lead", "unit"],
+                     pa.array(x @ axes_of(width)[:, 0]), pa.array([np.array(vectors[i], kind).tobytes() for i in at], pa.binary())],
+                    ["width", "first", "copies", "lead", "vector"],
                 )
 
     rows = classes.select("first", "copies", "embedding")
-    turned = rows.mapInArrow(turn, "width int, first bigint, copies bigint, lead double, unit binary")
+    turned = rows.mapInArrow(turn, "width int, first bigint, copies bigint, lead double, vector binary")
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of neighbours of one length in order of the first axis, each one row."""
         held: list[tuple] = []
 
         def block() -> pa.RecordBatch:
-            widths, ids, copies, lead, units = zip(*held)
+            widths, ids, copies, lead, vectors = zip(*held)
             held.clear()
             return pa.RecordBatch.from_pydict({
                 "width": pa.array([widths[0]], pa.int32()), "tile": pa.array([ids[0]], pa.int64()), "low": [min(lead)], "high": [max(lead)],
-                "ids": [np.array(ids, np.int64).tobytes()], "copies": [np.array(copies, np.int64).tobytes()], "units": [b"".join(units)],
+                "ids": [np.array(ids, np.int64).tobytes()], "copies": [np.array(copies, np.int64).tobytes()], "vectors": [b"".join(vectors)],
             })
 
         for batch in batches:
@@ -154,55 +161,68 @@ def similar_vectors(table: DataFrame, least: float = 0.95, sample: int = 20_000)
             yield block()
 
     parts = max(1, -(-rows.count() // (4 * TILE)))
-    schema = "width int, tile bigint, low double, high double, ids binary, copies binary, units binary"
+    schema = "width int, tile bigint, low double, high double, ids binary, copies binary, vectors binary"
     turned.repartitionByRange(parts, "width", "lead", "first").sortWithinPartitions("width", "lead", "first").mapInArrow(tile, schema).write.parquet(f"{folder}/tiles")
     tiles = spark.read.parquet(f"{folder}/tiles")
 
     # Unit vectors whose coordinates differ by more than this along any axis are too far apart.
     reach = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-9
-    # Tiles meet in cells of that width, one of which any two close tiles share.
-    a = tiles.select(*(F.col(c).alias(f"a_{c}") for c in tiles.columns))
-    b = tiles.select(*(F.col(c).alias(f"b_{c}") for c in tiles.columns))
-    cells = lambda low, high: F.explode(F.sequence(F.floor(low / reach), F.floor(high / reach))).alias("cell")
-    ranges = (
-        a.select(F.col("a_width").alias("width"), "a_tile", "a_low", "a_high", cells(F.col("a_low") - reach, F.col("a_high") + reach))
-        .join(b.select(F.col("b_width").alias("width"), "b_tile", "b_low", "b_high", cells(F.col("b_low"), F.col("b_high"))), ["width", "cell"])
-        .where("a_tile <= b_tile")
-        .where((F.col("a_low") - reach <= F.col("b_high")) & (F.col("b_low") - reach <= F.col("a_high")))
-        .select("a_tile", "b_tile").distinct()
-    )
-    pairs = (
-        ranges.join(a.select("a_tile", "a_ids", "a_copies", "a_units"), "a_tile")
-        .join(b.select("b_tile", "b_ids", "b_copies", "b_units"), "b_tile")
-        .select("a_tile", "b_tile", "a_ids", "a_copies", "a_units", "b_ids", "b_copies", "b_units")
-        .repartition("a_tile", "b_tile")
+    size = min(GROUP, -(-tiles.count() // GROUPS)) or 1
+    number = F.row_number().over(Window.orderBy("width", "low", "tile")) - 1
+    numbers = tiles.select("tile", "width", "low", "high", number.alias("number")).withColumn("group", F.floor(F.col("number") / size))
+    spans = numbers.groupBy("group").agg(
+        F.min("width").alias("narrow"), F.max("width").alias("wide"), F.min("low").alias("low"), F.max("high").alias("high"))
+    # Groups of one length are pruned by their ranges; their tiles are checked again in the task.
+    far = "a.wide = b.narrow AND a.narrow = b.wide AND (b.low - a.high > {0} OR a.low - b.high > {0})".format(reach)
+    pairs = spans.alias("a").join(spans.alias("b"), F.expr(f"a.group <= b.group AND a.wide >= b.narrow AND NOT ({far})")).select(
+        F.col("a.group").alias("one"), F.col("b.group").alias("two"))
+    sides = pairs.select("one", "two", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("one").alias("group")), F.struct(F.lit(1).alias("side"), F.col("two").alias("group")))).alias("s"))
+    sent = (
+        tiles.join(numbers.select("tile", "number", "group"), "tile")
+        .join(F.broadcast(sides.select("one", "two", "s.*")), "group")
+        .select("one", "two", "side", "number", "width", "low", "high", "ids", "copies", "vectors")
+        .repartition(2 * pairs.count() or 1, "one", "two").sortWithinPartitions("one", "two", "side", "number")
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Ids, copies and unit vectors of two tiles, and whether they are one and the same."""
+        pair, held = None, []
         for batch in batches:
             for i in range(batch.num_rows):
-                first, second, *blobs = (c[i].as_py() for c in batch.columns)
-                ids_a, copies_a, ids_b, copies_b = (np.frombuffer(blobs[k], np.int64) for k in (0, 1, 3, 4))
-                a, b = (np.frombuffer(blobs[k]).reshape(len(ids), -1) for k, ids in ((2, ids_a), (5, ids_b)))
-                links = close_pairs(a, b, axes_of(a.shape[1]), least)
-                if first == second:
-                    np.fill_diagonal(links, False)
-                    ids, counts = ids_a, weights(links, copies_a)
-                    low = high = found = np.flatnonzero(counts)
-                    # Rows and columns are the same vectors, so each is joined to itself.
-                    np.fill_diagonal(links, True)
-                else:
-                    ids, counts = np.concatenate([ids_a, ids_b]), np.concatenate([weights(links, copies_b), weights(links.T, copies_a)])
-                    found = np.flatnonzero(counts)
-                    low, high = found[found < len(a)], found[found >= len(a)] - len(a)
-                if not len(found):
+                one, two, side, number, width, low, high, *blobs = (c[i].as_py() for c in batch.columns)
+                if pair != (one, two):
+                    pair, held = (one, two), []
+                ids, copies = (np.frombuffer(blob, np.int64) for blob in blobs[:2])
+                new = number, width, low, high, ids, copies, unit(np.frombuffer(blobs[2], kind).reshape(len(ids), -1).astype(float))
+                if side == 0:
+                    held.append(new)
                     continue
-                label = found[joined_groups(links[np.ix_(low, high)])[: len(found)]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[found]), pa.array(counts[found]), pa.array(ids[label])], ["a", "n", "b"]
-                )
+                for old in held:
+                    if old[0] <= number and old[1] == width and old[2] - reach <= high and low - reach <= old[3]:
+                        yield *old[4:], *new[4:], old[0] == number
 
-    pairs.mapInArrow(compare, "a bigint, n bigint, b bigint").write.parquet(f"{folder}/links")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids_a, copies_a, a, ids_b, copies_b, b, same in tile_pairs(batches):
+            links = close_pairs(a, b, axes_of(a.shape[1]), least)
+            if same:
+                np.fill_diagonal(links, False)
+                ids, counts = ids_a, weights(links, copies_a)
+                low = high = found = np.flatnonzero(counts)
+                # Rows and columns are the same vectors, so each is joined to itself.
+                np.fill_diagonal(links, True)
+            else:
+                ids, counts = np.concatenate([ids_a, ids_b]), np.concatenate([weights(links, copies_b), weights(links.T, copies_a)])
+                found = np.flatnonzero(counts)
+                low, high = found[found < len(a)], found[found >= len(a)] - len(a)
+            if not len(found):
+                continue
+            label = found[joined_groups(links[np.ix_(low, high)])[: len(found)]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[found]), pa.array(counts[found]), pa.array(ids[label])], ["a", "n", "b"]
+            )
+
+    sent.mapInArrow(compare, "a bigint, n bigint, b bigint").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
     joined = components(links.select("a", "b")).select(F.col("id").alias("first"), "component")
