@@ -111,13 +111,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard and slot of every document in 24 random shards with equal row counts."""
+    found = sharding.shuffled_shards(read_table(spark, sf_dir, "documents"), 24)
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    docs = read_table(spark, sf_dir, "documents").select(
-        "doc_id", (F.octet_length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32")
-    )
-    return sharding.shuffled_shards(docs, 24).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+    return found.select(
+        "doc_id", (F.octet_length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
