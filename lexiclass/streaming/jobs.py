@@ -238,11 +238,10 @@ def latest_feedback_labels(spark: SparkSession, feedback: DataFrame, out_path: s
 
 def _label_deltas(changes: DataFrame) -> DataFrame:
     """``(label, text, sign)``: +1 for a message's new label and text, -1 for the previous ones."""
-    plus = changes.where(F.col("label").isNotNull()).select(
-        "doc_id", "label", clean_table_text("text").alias("text"), F.lit(1).alias("sign"))
-    minus = changes.where(F.col("prev_label").isNotNull()).select(
-        "doc_id", F.col("prev_label").alias("label"), clean_table_text("prev_text").alias("text"), F.lit(-1).alias("sign"))
-    return plus.unionByName(minus)
+    # One pass, as the stateful step behind the changes would run again for a second one.
+    new = F.struct("doc_id", "label", clean_table_text("text").alias("text"), F.lit(1).alias("sign"))
+    old = F.struct("doc_id", F.col("prev_label").alias("label"), clean_table_text("prev_text").alias("text"), F.lit(-1).alias("sign"))
+    return changes.select(F.inline(F.array(new, old))).where("label IS NOT NULL")
 
 
 def _count_deltas(deltas: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:

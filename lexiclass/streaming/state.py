@@ -41,6 +41,8 @@ LABEL_CHANGE_SCHEMA = ("doc_id bigint, kind string, sent_us bigint, received_us
                        "text string, label string, prev_text string, prev_label string")
 DOC_STATE_SCHEMA = ("received_us bigint, sent_us bigint, channel string, text string, cand_labels array<string>, "
                     "cand_given array<bigint>, current string")
+# They reach the state function as one array of strings: handing over an id's few rows costs time for every column.
+EVENT_COLUMNS = ["kind", "sent_us", "received_us", "channel", "text", "label", "given_us"]
 
 
 def message_events(messages: DataFrame) -> DataFrame:
@@ -87,20 +89,18 @@ def _label_tracker(max_delay_us: int | None, require_sent_at: bool, emit_arrival
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(frames), ignore_index=True)
-        rows = rows.astype(object).where(rows.notna(), None)
+        rows = [row for frame in frames for row in frame["event"]]
         old, pairs, current, out = None, [], None, []
         if state.exists:
             *message, labels, givens, current = state.get
             old = tuple(message) if message[0] is not None else None
             pairs = list(zip(givens or [], labels or []))
-        arrived = [(int(r.received_us), None if r.sent_us is None else int(r.sent_us), r.channel, r.text)
-                   for r in rows[rows["kind"] == "msg"].itertuples()]
+        arrived = [(int(received), None if sent is None else int(sent), channel, text)
+                   for kind, sent, received, channel, text, _, _ in rows if kind == "msg"]
         first = _first_delivery(arrived + ([old] if old else [])) if arrived or old else None
         if emit_arrivals and old is None and first:
             out.append((key[0], "arrival", first[1], first[0], first[2], first[3], None, None, None))
-        feedback = rows[rows["kind"] == "fb"]
-        pairs += [(int(given), label) for given, label in zip(feedback["given_us"], feedback["label"])]
+        pairs += [(int(given), label) for kind, _, _, _, _, label, given in rows if kind == "fb"]
         # With a time limit a later-found first delivery may let in other labels, so they all stay.
         pairs = sorted(set(pairs)) if max_delay_us is not None else [max(pairs)] if pairs else []
         new = best(pairs, first[1]) if first else None
@@ -138,4 +138,6 @@ def track_labels(events: DataFrame, max_delay_us: int | None = None, require_sen
     """
     fn = _label_tracker(max_delay_us, require_sent_at, emit_arrivals)
     timeout = GroupStateTimeout.NoTimeout if max_delay_us is None else GroupStateTimeout.EventTimeTimeout
-    return events.groupBy("doc_id").applyInPandasWithState(fn, LABEL_CHANGE_SCHEMA, DOC_STATE_SCHEMA, "append", timeout)
+    event = F.array(*[F.col(column).cast("string") for column in EVENT_COLUMNS]).alias("event")
+    packed = events.select("doc_id", event, *([] if max_delay_us is None else ["at"]))
+    return packed.groupBy("doc_id").applyInPandasWithState(fn, LABEL_CHANGE_SCHEMA, DOC_STATE_SCHEMA, "append", timeout)
