@@ -150,8 +150,7 @@ def per_class_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def macro_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = classified(spark, base_dir)
-    return E.macro_metrics(E.per_class_metrics(rows), E.accuracy_row(rows))
+    return E.macro_metrics(per_class_metrics(spark, base_dir))
 
 
 def misclassified_docs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lexiclass.operators import evaluation as E
 from lexiclass.streaming import jobs as J
 
 
@@ -31,3 +32,12 @@ def test_label_changes_are_read_once(spark, counted):
     found = {tuple(row) for row in J._label_deltas(changes).collect()}
     assert found == {(1, "a", "new text", 1), (2, "b", "text", 1), (2, "a", "old", -1), (3, "b", "", -1)}
     assert seen.value == 3
+
+
+def test_macro_metrics_read_predictions_once(spark, counted):
+    watch, seen = counted
+    rows = watch(spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b"), ("c", "a")], "label string, predicted string").coalesce(1))
+    row = E.macro_metrics(E.per_class_metrics(rows)).first()
+    assert (row.n_classes, row.accuracy, row.macro_recall) == (3, 0.5, 0.5)
+    assert seen.value == 4
+    assert E.macro_metrics(E.per_class_metrics(rows.where("false"))).first().accuracy is None
