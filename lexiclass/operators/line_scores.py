@@ -42,6 +42,25 @@ class Words:
         return Words(np.concatenate([self.starts, self.starts[-1] + more.starts[1:]]),
                      np.concatenate([self.classes, more.classes]), np.concatenate([self.counts, more.counts]))
 
+    def count_of(self, word: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """The first model's count of each word in one class; 0 if the class hasn't seen it."""
+        low, end = self.starts[word], self.starts[word + 1]
+        high = end.copy()
+        # A word's classes ascend.
+        while (low < high).any():
+            middle = (low + high) // 2
+            less = (low < high) & (self.classes[np.minimum(middle, len(self.classes) - 1)] < number)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        at = np.minimum(low, len(self.classes) - 1)
+        return np.where((low < end) & (self.classes[at] == number), self.counts[at, 0], 0) if len(self.classes) else np.zeros(len(word), int)
+
+
+def slices(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``most`` rows."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, most):
+            yield batch.slice(low, most)
+
 
 def words_of(classes: pa.Array, counts: pa.Array, models: int) -> Words:
     starts = np.concatenate([[0], np.cumsum(lengths(classes))])
@@ -100,23 +119,9 @@ def share_words(words: DataFrame, most: int) -> tuple[pa.Table, DataFrame | None
     return shared, words if least is None else words.where(~frequent)
 
 
-def score_lines(lines: DataFrame, classes: DataFrame, words: DataFrame, keep: Sequence[str], most: int | None = None,
-                s: float = 1.0) -> DataFrame:
-    """Scores of every line: ``(*keep, class, score)`` for its ``most`` best classes, else ``(*keep, scores)`` for all.
-
-    ``lines`` has ``doc_id``, ``text_key`` and ``text``.  With several models, its column
-    ``model`` tells which one scores the line, from 0; a class in its column ``also`` is
-    returned besides the best ones.  ``classes`` has ``(model, class, log_prior, log_denom)``, with
-    classes numbered from 1.  ``words`` has ``(word, class, counts)`` for each word that a class
-    has seen, with a count per model.  Equal scores at 6 decimals go to the last class.
-    """
+def bring_counts(lines: DataFrame, words: DataFrame, models: int = 1) -> tuple[DataFrame, pa.Array, Words]:
+    """The lines with their ``tokens`` and the counts of their ``rare`` words, and the words and counts for all tasks."""
     spark = lines.sparkSession
-    table = classes.toPandas()
-    models, n_classes = (int(table[c].max()) + add if len(table) else 1 for c, add in (("model", 1), ("class", 0)))
-    log_prior, log_denom = np.full((models, n_classes), -np.inf), np.zeros((models, n_classes))
-    places = table["model"].to_numpy(int), table["class"].to_numpy(int) - 1
-    log_prior[places], log_denom[places] = table["log_prior"].to_numpy(float), table["log_denom"].to_numpy(float)
-
     path = work_dir(spark, "word-counts")
     entries = F.sort_array(F.collect_list(F.struct("class", "counts")))
     words.groupBy("word").agg(entries.alias("c"), F.sum(F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n)).alias("total")).select(
@@ -126,7 +131,6 @@ def score_lines(lines: DataFrame, classes: DataFrame, words: DataFrame, keep: Se
     shared, others = share_words(spark.read.parquet(path), SHARED if allowed else 0)
     shared = shared.sort_by("word").combine_chunks()
     names, lists = shared["word"].combine_chunks(), [shared[c].combine_chunks() for c in ("classes", "counts")]
-    sent = spark.sparkContext.broadcast((names, words_of(*lists, models), log_prior, log_denom))
 
     key = ["doc_id", "text_key"]
     rows = lines.withColumn("tokens", scoring_tokens("text")).where("tokens IS NOT NULL")
@@ -139,6 +143,43 @@ def score_lines(lines: DataFrame, classes: DataFrame, words: DataFrame, keep: Se
         rare = join_words(terms, others, ["word"]).groupBy(*key).agg(
             F.sort_array(F.collect_list(F.struct("word", "tf", "classes", "counts"))).alias("rare"))
         rows = rows.join(rare, key, "left")
+    return rows, names, words_of(*lists, models)
+
+
+def line_terms(tokens: pa.Array, rare: pa.Array, names: pa.Array, known: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words]:
+    """``(line, word, tf)`` for each known word of each line, lines ascending, and the counts of these words."""
+    found = pc.fill_null(pc.index_in(tokens.flatten(), names), -1).to_numpy()
+    line = np.repeat(np.arange(len(tokens)), lengths(tokens))[found >= 0]
+    pairs, tf = np.unique(line * max(1, len(names)) + found[found >= 0], return_counts=True)
+    line, word = np.divmod(pairs, max(1, len(names)))
+    if rare.null_count == len(rare):
+        return line, word, tf, known
+    more = rare.flatten()
+    line = np.concatenate([line, np.repeat(np.arange(len(tokens)), np.nan_to_num(pc.fill_null(pc.list_value_length(rare), 0).to_numpy()))])
+    order = np.argsort(line, kind="stable")
+    word = np.concatenate([word, len(names) + np.arange(len(more))])[order]
+    return line[order], word, np.concatenate([tf, more.field("tf").to_numpy()])[order], known.extended(more.field("classes"), more.field("counts"))
+
+
+def score_lines(lines: DataFrame, classes: DataFrame, words: DataFrame, keep: Sequence[str], most: int | None = None,
+                s: float = 1.0) -> DataFrame:
+    """Scores of every line: ``(*keep, class, score)`` for its ``most`` best classes, else ``(*keep, scores)`` for all.
+
+    ``lines`` has ``doc_id``, ``text_key`` and ``text``.  With several models, its column
+    ``model`` tells which one scores the line, from 0; a class in its column ``also`` is
+    returned besides the best ones.  ``classes`` has ``(model, class, log_prior, log_denom)``, with
+    classes numbered from 1.  ``words`` has ``(word, class, counts)`` for each word that a class
+    has seen, with a count per model.  Equal scores at 6 decimals go to the last class.
+    """
+    spark = lines.sparkSession
+    table = classes.toPandas()
+    models, n_classes = (int(table[c].max()) + add if len(table) else 1 for c, add in (("model", 1), ("class", 0)))
+    log_prior, log_denom = np.full((models, n_classes), -np.inf), np.zeros((models, n_classes))
+    places = table["model"].to_numpy(int), table["class"].to_numpy(int) - 1
+    log_prior[places], log_denom[places] = table["log_prior"].to_numpy(float), table["log_denom"].to_numpy(float)
+
+    rows, names, known = bring_counts(lines, words, models)
+    sent = spark.sparkContext.broadcast((names, known, log_prior, log_denom))
     model = F.col("model") if "model" in lines.columns else F.lit(0)
     also = F.col("also") if "also" in lines.columns else F.lit(None)
     rows = rows.select(*keep, model.cast("int").alias("_model"), also.cast("int").alias("_also"), "tokens", "rare")
@@ -147,18 +188,8 @@ def score_lines(lines: DataFrame, classes: DataFrame, words: DataFrame, keep: Se
         names, known, log_prior, log_denom = sent.value
         for batch in batches:
             *kept, model, also, tokens, rare = batch.columns
-            model, n_tokens, table = model.to_numpy(), lengths(tokens), known
-            found = pc.fill_null(pc.index_in(tokens.flatten(), names), -1).to_numpy()
-            line = np.repeat(np.arange(batch.num_rows), n_tokens)[found >= 0]
-            pairs, tf = np.unique(line * max(1, len(names)) + found[found >= 0], return_counts=True)
-            line, word = np.divmod(pairs, max(1, len(names)))
-            if rare.null_count < len(rare):
-                more = rare.flatten()
-                table = known.extended(more.field("classes"), more.field("counts"))
-                line = np.concatenate([line, np.repeat(np.arange(batch.num_rows), np.nan_to_num(pc.fill_null(pc.list_value_length(rare), 0).to_numpy()))])
-                order = np.argsort(line, kind="stable")
-                word = np.concatenate([word, len(names) + np.arange(len(more))])[order]
-                tf, line = np.concatenate([tf, more.field("tf").to_numpy()])[order], line[order]
+            model, n_tokens = model.to_numpy(), lengths(tokens)
+            line, word, tf, table = line_terms(tokens, rare, names, known)
             step = max(1, CHUNK // log_prior.shape[1])
             for low in range(0, batch.num_rows, step):
                 high = min(low + step, batch.num_rows)

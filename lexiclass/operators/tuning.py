@@ -6,14 +6,19 @@ per setting, so neither a smoothing nor a vocabulary size needs a scoring run of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from lexiclass.functions.text import scoring_tokens, training_words
+from lexiclass.functions.text import training_words
 from lexiclass.operators import scoring as S
 from lexiclass.operators import training as T
+from lexiclass.operators.line_scores import CHUNK, add_gains, best_places, bring_counts, lengths, line_terms, slices
 from lexiclass.session import work_dir
 
 SMOOTHINGS = (0.001, 0.01, 0.1, 0.5, 1.0, 2.0)
@@ -48,6 +53,87 @@ def _best_per_setting(lines: DataFrame, settings: int, score: Callable[[Column,
         "doc_id", "setting", "best.class")
 
 
+def _own_rows(rows: DataFrame) -> DataFrame:
+    """``(doc_id, own, truth, alike)``: an id's rows by class, its greatest class, and whether all rows share one text."""
+    text = F.md5("text")
+    by_class = rows.groupBy("doc_id", "class").agg(
+        F.count(F.lit(1)).cast("int").alias("n"), F.min(text).alias("low"), F.max(text).alias("high"))
+    return by_class.groupBy("doc_id").agg(
+        F.collect_list(F.struct("class", "n")).alias("own"), F.max("class").alias("truth"),
+        (F.min("low") == F.max("high")).alias("alike"))
+
+
+def _own_terms(rows: DataFrame, lines: DataFrame, words: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, own_terms)``: for a line's words, how many rows of its id hold them, by class.
+
+    Entries are ``(class, tf, n, doc_freq)``.
+    """
+    own = rows.select("doc_id", "class", F.explode(training_words("text")).alias("word")).groupBy(
+        "doc_id", "word", "class").agg(F.count(F.lit(1)).cast("int").alias("n")).groupBy("doc_id", "word").agg(
+        F.collect_list(F.struct("class", "n")).alias("own"))
+    terms = S.join_words(S.line_term_frequencies(lines), own, ["doc_id", "word"]).select(*S.LINE_KEY, "word", "tf", F.inline("own"))
+    counts = words.select("word", "class", F.col("counts")[0].alias("doc_freq"))
+    return S.join_words(terms, counts, ["word", "class"]).groupBy(*S.LINE_KEY).agg(
+        F.collect_list(F.struct("class", "tf", "n", "doc_freq")).alias("own_terms"))
+
+
+def best_without_own(corpus: DataFrame, smoothings: Sequence[float]) -> DataFrame:
+    """``(doc_id, truth, setting, class, score)``: each line's best class under a model of all rows but its id's own.
+
+    Lines are scored where they lie by the model of all rows; what the id's own rows
+    brought to it is taken off for the few classes that they have.
+    """
+    spark, path = corpus.sparkSession, work_dir(corpus.sparkSession, "classes")
+    # Written first, as the numbers are used several times.
+    S.numbered_classes(T.class_doc_counts(corpus), "n_docs").write.parquet(path)
+    numbers = spark.read.parquet(path)
+    n_docs = numbers.orderBy("class").toPandas()["n_docs"].to_numpy(float)
+    number = F.broadcast(numbers.select("label", "class"))
+    words = T.class_word_doc_counts(corpus).join(number, "label").select(
+        "word", "class", F.array(F.col("doc_freq").cast("int")).alias("counts"))
+    rows = corpus.where(F.col("doc_id").isNotNull()).join(number, "label")
+    lines = S.join_grouped(S.scoring_lines(rows), _own_rows(rows), ["doc_id"], "doc_id")
+    several = lines.where(~F.col("alike"))
+    own_terms = _own_terms(rows.join(several.select("doc_id").distinct(), "doc_id", "left_semi"), several, words)
+    brought, names, known = bring_counts(lines.join(own_terms, S.LINE_KEY, "left"), words)
+    sent = spark.sparkContext.broadcast((names, known, n_docs))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, known, n_docs = sent.value
+        size = len(n_docs)
+        for batch in slices(batches, max(1, CHUNK // max(1, size))):
+            doc_id, truth, own, alike, own_terms, tokens, rare = batch.columns
+            line, word, tf, table = line_terms(tokens, rare, names, known)
+            # Rows of each id by class, and what is left of each class without them.
+            own_line, flat = np.repeat(np.arange(len(own)), lengths(own)), own.flatten()
+            own_class, own_n = flat.field("class").to_numpy() - 1, flat.field("n").to_numpy()
+            left = n_docs - np.bincount(own_line * size + own_class, own_n, len(own) * size).reshape(-1, size)
+            # Own counts of the words: those of the rows themselves if an id has one text only, else as joined.
+            first = np.searchsorted(line, own_line)
+            n_terms = np.where(alike.to_numpy(zero_copy_only=False)[own_line], np.searchsorted(line, own_line, "right") - first, 0)
+            pair = np.repeat(np.arange(len(own_line)), n_terms)
+            term = np.arange(len(pair)) + np.repeat(first - (np.cumsum(n_terms) - n_terms), n_terms)
+            df = table.count_of(word[term], own_class[pair])
+            more, more_line = own_terms.flatten(), np.repeat(np.arange(len(own)), pc.fill_null(pc.list_value_length(own_terms), 0).to_numpy())
+            cell = np.concatenate([own_line[pair] * size + own_class[pair], more_line * size + more.field("class").to_numpy() - 1])
+            times, n, df = (np.concatenate(parts) for parts in (
+                (tf[term], more.field("tf").to_numpy()), (own_n[pair], more.field("n").to_numpy()), (df, more.field("doc_freq").to_numpy())))
+            with np.errstate(divide="ignore"):
+                prior = np.log(left) - np.log(left.sum(axis=1, keepdims=True))
+            prior[left <= 0] = -np.inf
+            for setting, s in enumerate(smoothings):
+                scores = prior - lengths(tokens)[:, None] * np.log(left / s + 2)
+                add_gains(scores, line, word, tf, np.zeros(len(own), int), table, s)
+                scores += np.bincount(cell, times * (np.log((df - n) / s + 1) - np.log(df / s + 1)), scores.size).reshape(scores.shape)
+                at, best = best_places(scores, 1)
+                yield pa.RecordBatch.from_arrays(
+                    [doc_id.take(pa.array(at)), truth.take(pa.array(at)), pa.array(np.full(len(at), setting, np.int32)),
+                     pa.array((best + 1).astype(np.int32)), pa.array(scores[at, best])], ["doc_id", "truth", "setting", "class", "score"])
+
+    schema = StructType([lines.schema["doc_id"], lines.schema["truth"]]).add("setting", IntegerType()).add("class", IntegerType()).add("score", DoubleType())
+    return brought.select("doc_id", "truth", "own", "alike", "own_terms", "tokens", "rare").mapInArrow(run, schema)
+
+
 def smoothing_accuracy(corpus: DataFrame, smoothings: Sequence[float] = SMOOTHINGS) -> DataFrame:
     """``(smoothing, n_total, n_correct, accuracy, is_best)``: accuracy on unseen documents with each smoothing.
 
@@ -56,39 +142,10 @@ def smoothing_accuracy(corpus: DataFrame, smoothings: Sequence[float] = SMOOTHIN
     without an id only train; an id without other rows to learn from isn't classified.
     The best smoothing has most documents right, ties go to the greatest.
     """
-    counts = T.class_doc_counts(corpus)
-    numbers = S.numbered_classes(counts, "n_docs")
-    classes = numbers.agg(F.collect_list(F.struct("class", "n_docs")).alias("classes"), F.sum("n_docs").alias("total"))
-    numbers = numbers.select("label", "class")
-    words = T.class_word_doc_counts(corpus).join(numbers, "label").groupBy("word").agg(
-        F.collect_list(F.struct("class", "doc_freq")).alias("seen"))
-    rows = corpus.where(F.col("doc_id").isNotNull()).join(numbers, "label")
-    count = F.count(F.lit(1)).alias("n")
-    own = F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("own")
-    own_words = rows.select("doc_id", "class", F.explode(training_words("text")).alias("word")).groupBy(
-        "doc_id", "word", "class").agg(count).groupBy("doc_id", "word").agg(own)
-    own_rows = rows.groupBy("doc_id", "class").agg(count).groupBy("doc_id").agg(
-        own, F.sum("n").alias("own_total"), F.max("class").alias("truth"))
-
-    def others(number: Column, n: Column) -> Column:
-        return n - F.coalesce(F.try_element_at("own", number), F.lit(0))
-
-    lines = S.scoring_lines(rows)
-    # A scoring token that any class has seen is also one of the document's own training words.
-    terms = S.join_words(S.line_term_frequencies(lines), own_words, ["doc_id", "word"])
-    seen = S.join_words(terms, words, ["word"]).select(*S.LINE_KEY, "tf", "own", F.inline("seen")).select(
-        *S.LINE_KEY, "tf", "class", others(F.col("class"), F.col("doc_freq")).alias("n")).where("n > 0")
-    sums = _line_sums(seen, [F.sum(F.col("tf") * F.log(F.col("n") / s + 1)) for s in smoothings])
-    sized = lines.select(*S.LINE_KEY, F.size(scoring_tokens("text")).alias("n_tokens")).join(sums, S.LINE_KEY, "left")
-
-    def score(entry: Column, setting: int) -> Column:
-        n, s = others(entry["class"], entry["n_docs"]), smoothings[setting]
-        prior = F.log(n / (F.col("total") - F.col("own_total")))
-        return F.when(n > 0, prior + _sum_of(entry["class"], setting) - F.col("n_tokens") * F.log(n / s + 2))
-
-    best = _best_per_setting(S.join_grouped(sized, own_rows, ["doc_id"], "doc_id").crossJoin(classes), len(smoothings), score)
-    result = best.join(own_rows.select("doc_id", "truth"), "doc_id").groupBy("setting").agg(
-        F.count(F.lit(1)).alias("n_total"), F.count_if(F.col("class") == F.col("truth")).cast("bigint").alias("n_correct"))
+    best = best_without_own(corpus, smoothings).groupBy("doc_id", "setting").agg(
+        F.max(F.struct(F.round("score", 6).alias("score"), "class")).alias("best"), F.max("truth").alias("truth"))
+    result = best.groupBy("setting").agg(
+        F.count(F.lit(1)).alias("n_total"), F.count_if(F.col("best.class") == F.col("truth")).cast("bigint").alias("n_correct"))
     value = F.element_at(F.array(*[F.lit(float(s)) for s in smoothings]), F.col("setting") + 1)
     place = F.struct("n_correct", "smoothing")
     return result.withColumn("smoothing", value).select(

@@ -9,8 +9,9 @@ import re
 
 import pytest
 
+from lexiclass.operators import line_scores
 from lexiclass.operators import scoring as S
-from lexiclass.operators.tuning import smoothing_accuracy, trust_thresholds
+from lexiclass.operators.tuning import best_without_own, smoothing_accuracy, trust_thresholds
 from lexiclass.plans import model_tuning as M
 from lexiclass.plans import model_tuning_sql as Q
 from lexiclass.session import work_dir
@@ -95,3 +96,12 @@ def test_thresholds_equal_plain_search(spark):
             expected[name] = min(enough)
     found = trust_thresholds(spark.createDataFrame(rows, "predicted string, margin double, label string"), 0.78)
     assert {row.predicted: row.threshold for row in found.collect()} == expected and expected
+
+
+@pytest.mark.parametrize("shared", [0, 6])
+def test_smoothings_are_compared_with_one_row_per_line(spark, documents, monkeypatch, shared):
+    corpus = spark.createDataFrame(documents, CORPUS)
+    expected = sorted(map(tuple, smoothing_accuracy(corpus, [0.1, 1.0]).collect()))
+    monkeypatch.setattr(line_scores, "SHARED", shared)
+    assert sorted(map(tuple, smoothing_accuracy(corpus, [0.1, 1.0]).collect())) == expected
+    assert best_without_own(corpus, [0.1]).count() == len({(doc, text) for doc, _, text in documents if doc})
