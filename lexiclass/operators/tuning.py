@@ -92,7 +92,10 @@ def best_without_own(corpus: DataFrame, smoothings: Sequence[float]) -> DataFram
     words = T.class_word_doc_counts(corpus).join(number, "label").select(
         "word", "class", F.array(F.col("doc_freq").cast("int")).alias("counts"))
     rows = corpus.where(F.col("doc_id").isNotNull()).join(number, "label")
-    lines = S.join_grouped(S.scoring_lines(rows), _own_rows(rows), ["doc_id"], "doc_id")
+    # Written too, so that whole texts aren't shuffled again for each use.
+    path = work_dir(spark, "lines")
+    S.join_grouped(S.scoring_lines(rows), _own_rows(rows), ["doc_id"], "doc_id").write.parquet(path)
+    lines = spark.read.parquet(path)
     several = lines.where(~F.col("alike"))
     own_terms = _own_terms(rows.join(several.select("doc_id").distinct(), "doc_id", "left_semi"), several, words)
     brought, names, known = bring_counts(lines.join(own_terms, S.LINE_KEY, "left"), words)
