@@ -5,6 +5,10 @@ would fill any disk.  Instead each line is scored where it lies.  The counts of
 frequent words, at most :data:`SHARED` pairs of a word and a class, are sent to all
 tasks.  All other words are rare and seen in few classes: their counts are joined to the
 terms of the lines.  Of a line's scores, only those asked for leave the task.
+
+Every line meets every class, and most of what they share are the few words that nearly
+all texts hold.  The gains of these :data:`COMMON` words are a matrix product, which takes
+a small part of the time of single additions.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from lexiclass.operators.joins import join_words
 from lexiclass.session import work_dir
 
 SHARED = 4_000_000
+# Words known to most classes, whose gains are multiplied as a matrix.
+COMMON = 512
 # Scores and counts that a task holds at a time.
 CHUNK = 1 << 20
 
@@ -75,8 +81,38 @@ def flat(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False)
 
 
-def add_gains(scores: np.ndarray, line: np.ndarray, word: np.ndarray, tf: np.ndarray, model: np.ndarray, words: Words, s: float) -> None:
+@dataclass(frozen=True)
+class Common:
+    """What the words known to most classes bring to each class."""
+
+    places: np.ndarray  # row of a word in the tables, -1 for all other words
+    gains: np.ndarray  # per model, a row for each of these words and a column for each class
+
+
+def common_gains(words: Words, n_classes: int, s: float) -> Common:
+    sizes = np.diff(words.starts)
+    chosen = np.argsort(-sizes, kind="stable")[:COMMON]
+    places = np.full(len(sizes) + 1, -1)
+    places[chosen] = np.arange(len(chosen))
+    gains = np.zeros((words.counts.shape[1], len(chosen), n_classes))
+    for place, word in enumerate(chosen):
+        entries = slice(words.starts[word], words.starts[word + 1])
+        gains[:, place, words.classes[entries]] = np.log(words.counts[entries] / s + 1).T
+    return Common(places, gains)
+
+
+def add_gains(scores: np.ndarray, line: np.ndarray, word: np.ndarray, tf: np.ndarray, model: np.ndarray, words: Words,
+              common: Common, s: float) -> None:
     """Add what each term ``(line, word, tf)`` brings to the classes that know the word; lines ascend."""
+    # Words behind those of the table, which came with the lines, share its last place.
+    place = common.places[np.minimum(word, len(common.places) - 1)]
+    n_common, known = common.gains.shape[1], place >= 0
+    if known.any():
+        times = np.bincount(line[known] * n_common + place[known], tf[known], len(scores) * n_common).reshape(-1, n_common)
+        for number, gains in enumerate(common.gains):
+            rows = np.flatnonzero(model == number) if len(common.gains) > 1 else slice(None)
+            scores[rows] += times[rows] @ gains
+        line, word, tf = line[~known], word[~known], tf[~known]
     sizes = words.starts[word + 1] - words.starts[word]
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1
     for low, high in zip([0, *cuts], [*cuts, len(line)]):
@@ -186,6 +222,7 @@ def score_lines(lines: DataFrame, classes: DataFrame, words: DataFrame, keep: Se
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, known, log_prior, log_denom = sent.value
+        common = common_gains(known, log_prior.shape[1], s)
         for batch in batches:
             *kept, model, also, tokens, rare = batch.columns
             model, n_tokens = model.to_numpy(), lengths(tokens)
@@ -197,7 +234,7 @@ def score_lines(lines: DataFrame, classes: DataFrame, words: DataFrame, keep: Se
                 which = model[low:high]
                 scores = log_prior[which] - n_tokens[low:high, None] * log_denom[which]
                 if b > a:
-                    add_gains(scores, line[a:b] - low, word[a:b], tf[a:b], which, table, s)
+                    add_gains(scores, line[a:b] - low, word[a:b], tf[a:b], which, table, common, s)
                 columns = [c.slice(low, high - low) for c in kept]
                 if most is None:
                     ends = np.arange(len(scores) + 1, dtype=np.int32) * scores.shape[1]

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructType
 from lexiclass.functions.text import training_words
 from lexiclass.operators import scoring as S
 from lexiclass.operators import training as T
-from lexiclass.operators.line_scores import CHUNK, add_gains, best_places, bring_counts, lengths, line_terms, slices
+from lexiclass.operators.line_scores import CHUNK, add_gains, best_places, bring_counts, common_gains, lengths, line_terms, slices
 from lexiclass.session import work_dir
 
 SMOOTHINGS = (0.001, 0.01, 0.1, 0.5, 1.0, 2.0)
@@ -104,6 +104,7 @@ def best_without_own(corpus: DataFrame, smoothings: Sequence[float]) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, known, n_docs = sent.value
         size = len(n_docs)
+        common = [common_gains(known, size, s) for s in smoothings]
         for batch in slices(batches, max(1, CHUNK // max(1, size))):
             doc_id, truth, own, alike, own_terms, tokens, rare = batch.columns
             line, word, tf, table = line_terms(tokens, rare, names, known)
@@ -126,7 +127,7 @@ def best_without_own(corpus: DataFrame, smoothings: Sequence[float]) -> DataFram
             prior[left <= 0] = -np.inf
             for setting, s in enumerate(smoothings):
                 scores = prior - lengths(tokens)[:, None] * np.log(left / s + 2)
-                add_gains(scores, line, word, tf, np.zeros(len(own), int), table, s)
+                add_gains(scores, line, word, tf, np.zeros(len(own), int), table, common[setting], s)
                 scores += np.bincount(cell, times * (np.log((df - n) / s + 1) - np.log(df / s + 1)), scores.size).reshape(scores.shape)
                 at, best = best_places(scores, 1)
                 yield pa.RecordBatch.from_arrays(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lexiclass.operators import line_scores
@@ -34,6 +36,21 @@ def shared(request, monkeypatch):
     monkeypatch.setattr(line_scores, "SHARED", request.param)
 
 
+@pytest.mark.parametrize("common", [0, 1, 2, 9])
+def test_words_of_most_classes_are_multiplied_as_a_matrix(common, monkeypatch):
+    monkeypatch.setattr(line_scores, "COMMON", common)
+    # Word 0 is known to classes 0 to 2, word 1 to class 1 and word 2 to classes 0 and 2; there are two models.
+    words = line_scores.Words(np.array([0, 3, 4, 6]), np.array([0, 1, 2, 1, 0, 2]), np.array([[1, 4], [2, 5], [3, 6], [7, 8], [9, 1], [2, 3]]))
+    gains = line_scores.common_gains(words, 3, 1.0)
+    assert (gains.places[:3] >= 0).tolist() == [common > 0, common > 2, common > 1]
+    later = words.extended(pa.array([[3]]), pa.array([[5, 6]]))
+    scores = np.zeros((2, 3))
+    line, word, tf, model = np.array([0, 0, 1, 1]), np.array([0, 2, 1, 3]), np.array([2, 1, 3, 1]), np.array([1, 0])
+    line_scores.add_gains(scores, line, word, tf, model, later, gains, 1.0)
+    log = np.log
+    assert scores == pytest.approx(np.array([[2 * log(5) + log(2), 2 * log(6), 2 * log(7) + log(4)], [0, 3 * log(8), log(6)]]))
+
+
 def test_best_classes_of_lines_equal_plain_scores(spark, shared):
     model, test = T.fit(spark.createDataFrame(TRAIN, CORPUS)), spark.createDataFrame(TEST, CORPUS)
     lines = S.scoring_lines(test)
