@@ -51,6 +51,20 @@ def test_words_of_most_classes_are_multiplied_as_a_matrix(common, monkeypatch):
     assert scores == pytest.approx(np.array([[2 * log(5) + log(2), 2 * log(6), 2 * log(7) + log(4)], [0, 3 * log(8), log(6)]]))
 
 
+def test_posteriors_count_the_corpus_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    corpus = spark.createDataFrame(TRAIN, CORPUS).mapInArrow(count, CORPUS)
+    S.posterior_probabilities(spark.createDataFrame(TEST, CORPUS), T.fit(corpus)).collect()
+    # Once for the classes, once for their total and once for the words.
+    assert seen.value <= 3 * len(TRAIN)
+
+
 def test_best_classes_of_lines_equal_plain_scores(spark, shared):
     model, test = T.fit(spark.createDataFrame(TRAIN, CORPUS)), spark.createDataFrame(TEST, CORPUS)
     lines = S.scoring_lines(test)
