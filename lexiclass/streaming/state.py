@@ -1,14 +1,16 @@
 """Streaming state per document id.
 
 First arrivals are a streaming aggregate.  The join of messages with human
-feedback keeps its state with ``applyInPandasWithState``: Spark groups each
-micro-batch by ``doc_id`` and hands every group, with its stored state, to a
-small pandas function.  Both live in the state store and are checkpointed with
+feedback keeps its state with ``applyInPandasWithState``: Spark deals each
+micro-batch into groups of ids by a hash and hands every group, with its stored state,
+to a small pandas function.  Both live in the state store and are checkpointed with
 the query, so a restart resumes exactly.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,6 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# Groups of ids that share a row of state.  Handing over a group takes milliseconds, an id in it
+# microseconds.  A group is written again with each message for it, which still costs less than a
+# group for every id while it holds no more than some thousand ids.
+GROUPS = 1 << 13
+
+
 def first_arrivals(messages: DataFrame) -> DataFrame:
     """Each message id with its earliest-received row, as a streaming aggregate.
 
@@ -39,10 +47,10 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
 # Output and state of the document/feedback join, which reads a row per message delivery or feedback row.
 LABEL_CHANGE_SCHEMA = ("doc_id bigint, kind string, sent_us bigint, received_us bigint, channel string, "
                        "text string, label string, prev_text string, prev_label string")
-DOC_STATE_SCHEMA = ("received_us bigint, sent_us bigint, channel string, text string, cand_labels array<string>, "
-                    "cand_given array<bigint>, current string")
-# They reach the state function as one array of strings: handing over an id's few rows costs time for every column.
-EVENT_COLUMNS = ["kind", "sent_us", "received_us", "channel", "text", "label", "given_us"]
+# The ids of a group as a JSON list of ``[doc_id, first delivery, [[given_us, label], ...], current label]``.
+GROUP_STATE_SCHEMA = "ids string"
+# Events reach the state function as one array of strings: handing over a group's rows costs time for every column.
+EVENT_COLUMNS = ["doc_id", "kind", "sent_us", "received_us", "channel", "text", "label", "given_us"]
 
 
 def message_events(messages: DataFrame) -> DataFrame:
@@ -77,40 +85,49 @@ def _label_tracker(max_delay_us: int | None, require_sent_at: bool, emit_arrival
         timely = [pair for pair in pairs if max_delay_us is None or (sent_us is not None and pair[0] <= sent_us + max_delay_us)]
         return max(timely)[1] if timely else None
 
-    def expire(state: GroupState, start_us: int) -> None:
-        """Drop the state once no feedback can come in time any more."""
-        deadline = (start_us + max_delay_us) // 1000 + 1
-        if deadline <= state.getCurrentWatermarkMs():
-            state.remove()
-        else:
-            state.setTimeoutTimestamp(deadline)
+    def deadline(first: tuple | None, pairs: list[tuple]) -> int:
+        """When no feedback can come in time any more, in milliseconds."""
+        # Feedback may wait for its message as long as a message waits for feedback.
+        start_us = max(pairs)[0] if first is None else first[0] if first[1] is None else first[1]
+        return (start_us + max_delay_us) // 1000 + 1
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = [row for frame in frames for row in frame["event"]]
-        old, pairs, current, out = None, [], None, []
-        if state.exists:
-            *message, labels, givens, current = state.get
-            old = tuple(message) if message[0] is not None else None
-            pairs = list(zip(givens or [], labels or []))
+    def follow(doc_id: int, rows: list[tuple], known: tuple, out: list[tuple]) -> tuple:
+        """What is known of an id after ``rows``; its changes go to ``out``."""
+        old, pairs, current = known
         arrived = [(int(received), None if sent is None else int(sent), channel, text)
                    for kind, sent, received, channel, text, _, _ in rows if kind == "msg"]
         first = _first_delivery(arrived + ([old] if old else [])) if arrived or old else None
         if emit_arrivals and old is None and first:
-            out.append((key[0], "arrival", first[1], first[0], first[2], first[3], None, None, None))
-        pairs += [(int(given), label) for kind, _, _, _, _, label, given in rows if kind == "fb"]
+            out.append((doc_id, "arrival", first[1], first[0], first[2], first[3], None, None, None))
+        pairs = pairs + [(int(given), label) for kind, _, _, _, _, label, given in rows if kind == "fb"]
         # With a time limit a later-found first delivery may let in other labels, so they all stay.
         pairs = sorted(set(pairs)) if max_delay_us is not None else [max(pairs)] if pairs else []
         new = best(pairs, first[1]) if first else None
         if new != current or (new is not None and old != first):
-            old_text = old[3] if old else None
-            out.append((key[0], "label", first[1], None, None, first[3], new, old_text, current))
-        state.update((*(first or (None,) * 4), [label for _, label in pairs], [given for given, _ in pairs], new))
+            out.append((doc_id, "label", first[1], None, None, first[3], new, old[3] if old else None, current))
+        return first, pairs, new
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, arrived, out = {}, defaultdict(list), []
+        if state.exists:
+            for doc_id, first, pairs, current in json.loads(state.get[0]):
+                known[doc_id] = tuple(first) if first else None, list(map(tuple, pairs)), current
+        if not state.hasTimedOut:
+            for frame in frames:
+                for doc_id, *row in frame["event"]:
+                    arrived[None if doc_id is None else int(doc_id)].append(row)
+        for doc_id, rows in arrived.items():
+            known[doc_id] = follow(doc_id, rows, known.get(doc_id, (None, [], None)), out)
+        deadlines = {}
         if max_delay_us is not None:
-            # Feedback may wait for its message as long as a message waits for feedback.
-            expire(state, max(pairs)[0] if first is None else first[0] if first[1] is None else first[1])
+            deadlines = {doc_id: deadline(first, pairs) for doc_id, (first, pairs, _) in known.items()}
+            known = {doc_id: found for doc_id, found in known.items() if deadlines[doc_id] > state.getCurrentWatermarkMs()}
+        if known:
+            state.update((json.dumps([(doc_id, *found) for doc_id, found in known.items()]),))
+            if max_delay_us is not None:
+                state.setTimeoutTimestamp(min(deadlines[doc_id] for doc_id in known))
+        elif state.exists:
+            state.remove()
         if out:
             yield pd.DataFrame(out, columns=["doc_id", "kind", "sent_us", "received_us", "channel",
                                              "text", "label", "prev_text", "prev_label"])
@@ -139,5 +156,6 @@ def track_labels(events: DataFrame, max_delay_us: int | None = None, require_sen
     fn = _label_tracker(max_delay_us, require_sent_at, emit_arrivals)
     timeout = GroupStateTimeout.NoTimeout if max_delay_us is None else GroupStateTimeout.EventTimeTimeout
     event = F.array(*[F.col(column).cast("string") for column in EVENT_COLUMNS]).alias("event")
-    packed = events.select("doc_id", event, *([] if max_delay_us is None else ["at"]))
-    return packed.groupBy("doc_id").applyInPandasWithState(fn, LABEL_CHANGE_SCHEMA, DOC_STATE_SCHEMA, "append", timeout)
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).alias("group")
+    packed = events.select(group, event, *([] if max_delay_us is None else ["at"]))
+    return packed.groupBy("group").applyInPandasWithState(fn, LABEL_CHANGE_SCHEMA, GROUP_STATE_SCHEMA, "append", timeout)

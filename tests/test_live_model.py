@@ -13,6 +13,7 @@ from lexiclass.session import work_dir
 from lexiclass.sources import commit_log
 from lexiclass.sources.model_store import load_model, save_model
 from lexiclass.streaming import jobs as J
+from lexiclass.streaming import state
 from lexiclass.streaming.live_model import compact, live_model
 from lexiclass.streaming.sources import read_stream
 
@@ -51,7 +52,7 @@ def job(spark):
     def step(i):
         spark.createDataFrame(table(MESSAGE_FILES[i]), MESSAGES).coalesce(1).write.parquet(f"{inbox}/messages/{i}.parquet")
         spark.createDataFrame(labels(FEEDBACK_FILES[i]), FEEDBACK).coalesce(1).write.parquet(f"{inbox}/feedback/{i}.parquet")
-        J.feedback_model_counts(spark, read_stream(spark, f"{inbox}/messages"), read_stream(spark, f"{inbox}/feedback"), out, checkpoint)
+        return J.feedback_model_counts(spark, read_stream(spark, f"{inbox}/messages"), read_stream(spark, f"{inbox}/feedback"), out, checkpoint)
 
     return corpus, model_path, out, step
 
@@ -92,3 +93,13 @@ def test_stopped_compaction_folds_nothing_and_a_rerun_folds_once(spark, job, mon
             compact(spark, model_path, out)
     assert commit_log.latest_attempt(spark, model_path) == before
     assert content(compact(spark, model_path, out)) == retrained(spark, corpus, 1)
+
+
+@pytest.mark.parametrize("groups", [1, 2])
+def test_ids_that_share_a_row_of_state_stay_apart(spark, job, monkeypatch, groups):
+    monkeypatch.setattr(state, "GROUPS", groups)
+    corpus, model_path, out, step = job
+    for i in range(3):
+        query = step(i)
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= groups
+        assert content(live_model(spark, model_path, out)) == retrained(spark, corpus, i + 1)
