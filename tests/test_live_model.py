@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta
 
 import pytest
@@ -103,3 +104,24 @@ def test_ids_that_share_a_row_of_state_stay_apart(spark, job, monkeypatch, group
         query = step(i)
         assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= groups
         assert content(live_model(spark, model_path, out)) == retrained(spark, corpus, i + 1)
+
+
+def test_ids_leave_a_shared_row_of_state_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(state, "GROUPS", 1)
+    inbox, model_path, out, checkpoint = (work_dir(spark, name) for name in ("inbox", "model", "labelled", "checkpoint"))
+    save_model(spark, model_path, T.fit(spark.createDataFrame([("x", "a", "red")], "doc_id string, label string, text string")))
+    # A message and its label every ten days, in two parts.
+    for part in (range(5), range(5, 10)):
+        days = [(i, START + timedelta(days=10 * i)) for i in part]
+        spark.createDataFrame([(i, day, day, "web", "red") for i, day in days], MESSAGES).coalesce(1).write.parquet(f"{inbox}/messages/{part[0]}.parquet")
+        spark.createDataFrame([(i, "a", day, "ann") for i, day in days], FEEDBACK).coalesce(1).write.parquet(f"{inbox}/feedback/{part[0]}.parquet")
+        J.feedback_accuracy(spark, read_stream(spark, f"{inbox}/messages"), read_stream(spark, f"{inbox}/feedback"), model_path, out, checkpoint)
+    assert sorted(row.doc_id for row in commit_log.read_log(spark, out, "labelled").collect()) == list(range(10))
+    # The last message came on day 90; those sent more than 37 days before that can get no more labels.
+    (row,) = spark.read.format("statestore").load(checkpoint).select(F.to_json("value").alias("value")).collect()
+    assert sorted(found[0] for found in json.loads(ids_of(json.loads(row.value)))) == [6, 7, 8, 9]
+
+
+def ids_of(value):
+    """The list of ids in a row of state, wherever Spark puts it."""
+    return value["ids"] if "ids" in value else next(ids_of(part) for part in value.values() if isinstance(part, dict))
